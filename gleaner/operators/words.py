@@ -114,6 +114,8 @@ def estimate_frequent_words(
         tokenize(lines.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS), "merger")
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+        # With a key, no tokens give no row; Spark can't combine zero sketches.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_listed}))", "n")
         .toDF("word", "est_n", "n_tokens")

@@ -15,8 +15,10 @@ STREAM_QUARANTINED_LINES = f"""{SALES}
 SELECT line_id, received_at, sent_at, line FROM lines WHERE price IS NULL
 """
 
+# The windows that the watermark passes on its way from the epoch to the latest sale.
 STREAM_CLOSED_WINDOW_LEADERS = f"""{SALES}
-SELECT * FROM leaders WHERE window_end * 1000 <= (SELECT epoch_ms(max(received_at)) FROM sales)
+SELECT * FROM leaders
+WHERE window_end > 0 AND window_end * 1000 <= (SELECT epoch_ms(max(received_at)) FROM sales)
 """
 
 STREAM_EVENT_TIME_GOLD = f"""{SALES}

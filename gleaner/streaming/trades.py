@@ -149,7 +149,8 @@ def closed_window_leaders(
     """Append each window's leaders once, when a sale ``max_delay`` past its end has been seen.
 
     Rows are never revised: the newest windows wait in Spark's state for the next run, and a sale
-    that comes after its window has closed is ignored.
+    that comes after its window has closed is ignored. Spark's watermark starts at the epoch, so
+    that includes sales dated before 1970.
     """
     leaders = MergeTable(feed.sparkSession, f"{output}/closed_leaders", _LEADERS_SCHEMA)
     sales = parse_sales(feed).withWatermark("received_at", max_delay)

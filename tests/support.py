@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleaner.sources.tables import SCHEMAS
 
+# Keeps small shuffles in several partitions, as large ones would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -51,6 +54,12 @@ def stored_rows(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def folder_lines(folder: Path) -> list[str]:
+    """The lines of a text output, in the order of its files."""
+    text = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
+    return text.split("\n")[:-1]
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``folder``."""
     connection = duckdb.connect()
