@@ -6,7 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gleaner.functions.text import ascii_lower
+from gleaner.functions.text import ascii_lower, lower
 
 EMPTY_LINE = "\r\n\r\n"
 # A record header of ISO 28500. The pattern means the same to Java and to Python.
@@ -30,7 +30,7 @@ def is_html(content_type: Column) -> Column:
 
 def media_type(content_type: Column) -> Column:
     """A content type up to its first ``;``, in lower case. Null if missing or empty."""
-    return F.when(content_type != "", F.lower(F.substring_index(content_type, ";", 1)))
+    return F.when(content_type != "", lower(F.substring_index(content_type, ";", 1)))
 
 
 def digest_matches(declared: Column, data: Column) -> Column:

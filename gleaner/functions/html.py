@@ -4,60 +4,71 @@ Pages are untrusted, so every pattern here runs in time linear in the page: wher
 mark is never closed, a second alternative consumes the rest so that it is not searched again.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import contains_any, decode_utf8
 
-# How a stylesheet link starts, and the file names under which Bootstrap is distributed.
+# How a stylesheet link starts and ends, and the file names under which Bootstrap is distributed.
 LINK_OPENING = """<link rel=(?:"stylesheet"|'stylesheet')"""
+LINK_CLOSING = "/>"
 BOOTSTRAP_FILES = ("bootstrap.css", "bootstrap.min.css")
 
-STRICT_LINK = f"({LINK_OPENING}.*/>)|{LINK_OPENING}.*"
+_LINK_TAG = r"(?i)<link[^>]*+>?"
 _SHEET_NAME = r"(?<![\w.-])[\w.-]++(?<=\.css)"
 _BOOTSTRAP_VERSION = r"bootstrap(?:[/@-]|(?:\.min)?\.css\?ver=)([0-9]++(?:\.[0-9]++)++)"
 
 
 @dataclass(frozen=True)
 class StylesheetRule:
-    """How to tell that a page loads a given stylesheet.
+    """How to tell from a page's payload that it loads a given stylesheet.
 
-    ``needles`` are texts of which a link must contain one. ``link_pattern`` is a Java pattern
-    whose first group is a link. By default a link runs from its opening through the last ``/>``
-    of that line, so tags on one line merge and tags closed by a bare ``>`` are missed.
+    A link runs from a match of the pattern ``opening`` through the last text ``closing`` on that
+    line, and must contain one of the ``needles``. So tags on one line merge, and by default tags
+    closed by a bare ``>`` are missed.
     """
 
     needles: Sequence[str] = BOOTSTRAP_FILES
-    link_pattern: str = STRICT_LINK
+    opening: str = LINK_OPENING
+    closing: str = LINK_CLOSING
 
-    def links(self, head: Column) -> Column:
-        """All stylesheet links, wanted or not, in page order."""
-        return F.array_remove(F.regexp_extract_all(head, F.lit(self.link_pattern), 1), "")
+    def links(self, payload: Column) -> Column:
+        """All stylesheet links in the page's head, wanted or not, in page order."""
+        pattern = f"{self.opening}(?:.*{re.escape(self.closing)}|.*)"
+        found = F.regexp_extract_all(page_head(payload), F.lit(pattern), 0)
+        return F.filter(found, lambda link: link.endswith(self.closing))
 
     def matches_link(self, link: Column) -> Column:
         """Whether one link loads the stylesheet."""
         return contains_any(link, self.needles)
 
-    def matches_head(self, head: Column) -> Column:
-        """Whether any link of a page's head loads the stylesheet."""
-        return self.matches_link(F.array_join(self.links(head), "\n"))
+    def matches_page(self, payload: Column) -> Column:
+        """Whether any link does. A plain search of the bytes rules out most pages first."""
+        mentioned = _raw_head(payload).contains(commonprefix(list(self.needles)))
+        linked = self.matches_link(F.array_join(self.links(payload), "\n"))
+        return F.when(mentioned, linked).otherwise(False)
 
-    def matches_tolerantly(self, html: Column) -> Column:
-        """Like ``matches_head``, but closer to a browser and given the whole page.
+    def matches_tolerantly(self, payload: Column) -> Column:
+        """Like ``matches_page``, but closer to a browser.
 
         Case, attribute order, quoting and line breaks don't matter, and comments don't count.
         """
-        live = F.regexp_replace(html, r"(?s)<!--.*?-->|(<!--.*)", "$1")
-        head = F.regexp_replace(live, r"(?is)<body.*", "")
-        return F.exists(
-            F.regexp_extract_all(head, F.lit(r"(?i)<link[^>]*+>?"), 0),
+        html = payload.cast("string")
+        uncommented = F.regexp_replace(html, r"(?s)<!--.*?-->|(<!--.*)", "$1")
+        live = F.when(_raw_head(payload).contains("<!--"), uncommented).otherwise(_raw_head(payload))
+        linked = F.exists(
+            F.regexp_extract_all(F.regexp_replace(live, "(?is)<body.*", ""), F.lit(_LINK_TAG), 0),
             lambda tag: tag.endswith(">")
             & tag.rlike("(?i)stylesheet")
             & contains_any(tag, self.needles, ignore_case=True),
         )
+        mentioned = contains_any(live, [commonprefix(list(self.needles))], ignore_case=True)
+        return F.when(mentioned, linked).otherwise(False)
 
 
 BOOTSTRAP = StylesheetRule()
@@ -70,7 +81,7 @@ def page_text(payload: Column) -> Column:
 
 def page_head(payload: Column) -> Column:
     """The text before the first ``<body``, or all of it. The body is never decoded."""
-    return page_text(F.substring_index(payload.cast("string"), "<body", 1))
+    return page_text(_raw_head(payload))
 
 
 def sheet_names(links: Column) -> Column:
@@ -83,3 +94,7 @@ def bootstrap_version(link: Column) -> Column:
     return F.coalesce(
         F.get(F.regexp_extract_all(link, F.lit(_BOOTSTRAP_VERSION), 1), 0), F.lit("unknown")
     )
+
+
+def _raw_head(payload: Column) -> Column:
+    return F.substring_index(payload.cast("string"), "<body", 1)

@@ -1,11 +1,14 @@
-"""Numbers written as text by people and by other systems. No input makes these raise."""
+"""Numbers written as text by people and by other systems. No input makes these raise.
+
+Text is matched before it is cast, because a cast that fails costs Spark an exception.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DUTCH_PREFIX = r"^-?[0-9.]*+(?:,[0-9]++)?"
-_DECIMAL = r"^ *+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *+\z"
-_WHOLE = r"^ *+([+-]?[0-9]++) *+\z"
+_DUTCH_PREFIX = r"^-?(?=\.*+,?[0-9])[0-9.]*+(?:,[0-9]++)?"
+_DECIMAL = r"^ *+[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_WHOLE = r"^ *+[+-]?[0-9]++ *+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -18,19 +21,19 @@ def dutch_number(text: Column) -> Column:
 
     ``1.234,5`` is 1234.5 and ``12 m`` is 12. Null and text that starts otherwise give 0.
     """
-    digits = F.replace(F.regexp_extract(text, _DUTCH_PREFIX, 0), F.lit("."), F.lit(""))
+    digits = F.replace(F.regexp_substr(text, F.lit(_DUTCH_PREFIX)), F.lit("."), F.lit(""))
     return F.coalesce(_commas_to_dots(digits).try_cast("double"), F.lit(0.0))
 
 
 def comma_decimal(text: Column) -> Column:
     """A finite decimal number with a comma or a dot and nothing but spaces around, else null."""
-    number = F.regexp_extract(_commas_to_dots(text), _DECIMAL, 1).try_cast("double")
-    return F.when(is_finite(number), number)
+    number = _commas_to_dots(text).try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
 def whole_number(text: Column) -> Column:
     """An optionally signed 32-bit integer with nothing but spaces around, else null."""
-    return F.regexp_extract(text, _WHOLE, 1).try_cast("int")
+    return F.when(text.rlike(_WHOLE), text.try_cast("int"))
 
 
 def wilson_interval(hits: Column, trials: Column, z: float) -> tuple[Column, Column]:

@@ -21,6 +21,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def lower(text: Column) -> Column:
+    """``F.lower`` for short text. Plain ASCII spares the JVM seconds of loading Unicode tables."""
+    return F.when(F.length(text) == F.octet_length(text), ascii_lower(text)).otherwise(F.lower(text))
+
+
 def contains_any(text: Column, needles: Sequence[str], ignore_case: bool = False) -> Column:
     """Whether any of the literal ``needles`` occurs. Only ASCII letters have a case to ignore."""
     if not needles:

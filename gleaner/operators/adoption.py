@@ -9,16 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.functions.headers import is_html
-from gleaner.functions.html import (
-    BOOTSTRAP,
-    StylesheetRule,
-    bootstrap_version,
-    page_head,
-    page_text,
-    sheet_names,
-)
+from gleaner.functions.html import BOOTSTRAP, StylesheetRule, bootstrap_version, sheet_names
 from gleaner.functions.numbers import wilson_interval
-from gleaner.operators.pages import link_rows, with_hosts, with_links
+from gleaner.operators.pages import matching_pages, with_hosts, with_links
 from gleaner.operators.ranking import top_k
 from gleaner.operators.records import damage_report, with_record_fields
 
@@ -42,7 +35,7 @@ def site_usage(pages: DataFrame, *by: str, rule: StylesheetRule = BOOTSTRAP) ->
 
 def flag_pages(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFrame:
     """Add ``uses_bootstrap`` to each page."""
-    return pages.withColumn("uses_bootstrap", rule.matches_head(page_head(F.col("payload"))))
+    return pages.withColumn("uses_bootstrap", rule.matches_page(F.col("payload")))
 
 
 def archived_pages(frames: DataFrame) -> DataFrame:
@@ -133,7 +126,7 @@ def detection_gap(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFra
         .groupBy("tld", "host")
         .agg(
             F.bool_or("uses_bootstrap").alias("strict"),
-            F.bool_or(rule.matches_tolerantly(page_text(F.col("payload")))).alias("tolerant"),
+            F.bool_or(rule.matches_tolerantly(F.col("payload"))).alias("tolerant"),
         )
         .groupBy("tld")
         .agg(
@@ -148,8 +141,8 @@ def detection_gap(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFra
 def sites_per_version(pages: DataFrame) -> DataFrame:
     """Per domain, the sites that link each version of Bootstrap."""
     return (
-        link_rows(pages)
-        .where("is_bootstrap")
+        matching_pages(pages)
+        .withColumn("link", F.explode("links"))
         .groupBy("tld", bootstrap_version(F.col("link")).alias("version"))
         .agg(F.count_distinct("host").alias("n_sites"))
     )

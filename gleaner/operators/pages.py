@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.headers import is_html
-from gleaner.functions.html import BOOTSTRAP, StylesheetRule, page_head
+from gleaner.functions.html import BOOTSTRAP, StylesheetRule
 from gleaner.functions.urls import canonical_host, host_tld, url_host
 
 
@@ -29,7 +29,7 @@ def in_countries(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """The rows whose ``tld`` is in the lookup.
 
     Best applied after aggregating: Spark checks the size of the lookup and, if it can be
-    broadcast, moves this filter down to the scan. If not, only the aggregates are shuffled.
+    broadcast, filters ahead of the aggregation. If not, only the aggregates are shuffled.
     """
     return rows.join(countries, "tld", "left_semi")
 
@@ -41,12 +41,12 @@ def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
 
 def with_links(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFrame:
     """Add ``links``, the array of stylesheet links in each page's head."""
-    return pages.withColumn("links", rule.links(page_head(F.col("payload"))))
+    return pages.withColumn("links", rule.links(F.col("payload")))
 
 
 def link_rows(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFrame:
     """One row per stylesheet link: adds ``link_no`` from 1, ``link`` and ``is_bootstrap``."""
-    links = F.posexplode(rule.links(page_head(F.col("payload")))).alias("link_no", "link")
+    links = F.posexplode(rule.links(F.col("payload"))).alias("link_no", "link")
     return pages.select("*", links).withColumns(
         {"link_no": F.col("link_no") + 1, "is_bootstrap": rule.matches_link(F.col("link"))}
     )
@@ -55,4 +55,5 @@ def link_rows(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFrame:
 def matching_pages(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFrame:
     """The pages that load the rule's stylesheet, with only those ``links`` that do."""
     wanted = F.filter("links", lambda link: rule.matches_link(link))
-    return with_links(pages, rule).withColumn("links", wanted).where(F.size("links") > 0)
+    matching = pages.where(rule.matches_page(F.col("payload")))
+    return with_links(matching, rule).withColumn("links", wanted)

@@ -26,9 +26,8 @@ def propagate_labels(sources: DataFrame, points: DataFrame, margin: float) -> Da
     points search on within itself. It ends when a step improves nothing. So the number of passes
     follows how often a path leaves a batch, not how long it is.
     """
-    state = finite_points(points).select(
-        "x", "y", F.lit(_UNREACHED).alias("hops"), F.lit("").alias("label")
-    )
+    unreached = {"hops": F.lit(_UNREACHED), "label": F.lit("")}
+    state = finite_points(points).select("x", "y").distinct().withColumns(unreached)
     frontier = sources.select("x", "y", F.lit(0).alias("hops"), "label")
     while True:
         stepped = _step(state, frontier, margin).orderBy(

@@ -49,7 +49,8 @@ def near_pairs(probes: DataFrame, targets: DataFrame, margin: float) -> DataFram
         .withColumn("cell_y", reached_cells("y"))
     )
     placed = _with_cells(targets, width).withColumnsRenamed({"x": "near_x", "y": "near_y"})
-    pairs = reaching.join(placed, ["cell_x", "cell_y"])
+    # Spark's size estimates overlook the copies, so it would broadcast too much if left to choose.
+    pairs = reaching.join(placed.hint("merge"), ["cell_x", "cell_y"])
     return pairs.where(axis_distance() < margin).drop("cell_x", "cell_y")
 
 

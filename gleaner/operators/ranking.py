@@ -13,6 +13,7 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
+_MASK_BITS = 64
 
 
 def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -66,26 +67,31 @@ def longest_runs(steps: DataFrame, key: str, step: str, chunk_steps: int = 10_00
 def first_free_positions(taken: DataFrame, key: str, k: int) -> DataFrame:
     """Per ``key``, the ``k`` least values of ``position`` (from 0) that it has no row for.
 
-    Positions are grouped in blocks of ``k``. The search ends at the first untouched block, which
-    is block 0 or follows a touched one, so no other blocks are made and no group outgrows ``k``.
+    A key's distinct positions are packed into one bit mask per block of 64. With n positions
+    taken, the answer lies among the first n + k. Mostly the first block has room enough, and
+    then it is the only one made.
     """
-    block = F.expr(f"position div {k}")
-
-    def entry(number: Column, position: Column) -> Column:
-        return F.struct(number.cast("bigint").alias("block"), position.alias("position"))
+    bits = taken.selectExpr(
+        key,
+        f"position div {_MASK_BITS} AS block",
+        f"shiftleft(1L, int(position % {_MASK_BITS})) AS mask",
+    )
+    first_mask = F.bit_or(F.when(F.col("block") == 0, F.col("mask")).otherwise(0))
+    firsts = materialize(bits.groupBy(key).agg(first_mask.alias("mask"), F.count("*").alias("n")))
+    has_room = F.bit_count("mask") + k <= _MASK_BITS
 
-    nothing = F.lit(None).cast("bigint")
-    entries = F.array(
-        entry(block, F.col("position")), entry(block + 1, nothing), entry(F.lit(0), nothing)
+    crowded = firsts.where(~has_room)
+    empty_blocks = crowded.selectExpr(
+        key, f"explode(sequence(0L, (n + {k}) div {_MASK_BITS})) AS block", "0L AS mask"
     )
-    open_blocks = (
-        taken.select(key, F.inline(entries))
+    blocks = (
+        bits.join(crowded, key, "left_semi")
+        .unionByName(empty_blocks)
         .groupBy(key, "block")
-        .agg(F.collect_set("position").alias("taken"))
-        .where(F.size("taken") < k)
-    )
-    first = F.col("block") * k
-    free = top_k(open_blocks, [key], ["block"], k).select(
-        key, F.explode(F.array_except(F.sequence(first, first + k - 1), "taken")).alias("position")
+        .agg(F.bit_or("mask").alias("mask"))
+        .unionByName(firsts.where(has_room).selectExpr(key, "0L AS block", "mask"))
     )
-    return top_k(free, [key], ["position"], k)
+    free_bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 0)"
+    free = blocks.selectExpr(key, "block", f"explode(slice({free_bits}, 1, {k})) AS bit")
+    positions = free.selectExpr(key, f"block * {_MASK_BITS} + bit AS position")
+    return top_k(positions, [key], ["position"], k)

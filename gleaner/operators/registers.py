@@ -4,7 +4,9 @@ Both become points with a position in RD New metres (``x``, ``y``) and in WGS 84
 (``lat``, ``lon``). Distances are always taken in metres.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,25 +67,32 @@ def artwork_points(export: DataFrame) -> DataFrame:
 
 def rejected_addresses(export: DataFrame) -> DataFrame:
     """The raw rows that ``address_points`` drops, with their ``faults``."""
-    axes = ("x_coord", "y_coord")
-    return _rejects(export, {axis: is_usable_coordinate(dutch_number(F.col(axis))) for axis in axes})
+    parsers = {"x_coord": dutch_number, "y_coord": dutch_number}
+    return _rejects(export, parsers, is_usable_coordinate)
 
 
 def rejected_artworks(export: DataFrame) -> DataFrame:
     """The raw rows that ``artwork_points`` drops, with their ``faults``."""
     parsers = {"bouwjaar": whole_number, "latitude": comma_decimal, "longitude": comma_decimal}
-    return _rejects(export, {name: parse(F.col(name)).isNotNull() for name, parse in parsers.items()})
+    return _rejects(export, parsers, F.isnotnull)
 
 
-def _rejects(export: DataFrame, usable: Mapping[str, Column]) -> DataFrame:
+def _rejects(export: DataFrame, parsers: Mapping[str, Callable], is_usable: Callable) -> DataFrame:
     """``faults`` is an array of ``bad_column``, ``reason`` and ``raw_value``."""
 
+    def is_bad(name: str) -> Column:
+        return ~is_usable(F.col("parsed")[name])
+
     def fault(name: str) -> Column:
         value = F.nullif(F.col(name), F.lit(""))
         reason = F.when(value.isNull(), "missing").otherwise("invalid")
-        return F.struct(
-            F.lit(name).alias("bad_column"), reason.alias("reason"), value.alias("raw_value")
-        )
-
-    faults = F.array_compact(F.array(*(F.when(~ok, fault(name)) for name, ok in usable.items())))
-    return evaluate_once(export, faults=faults).where(F.size("faults") > 0)
+        fields = F.lit(name).alias("bad_column"), reason.alias("reason"), value.alias("raw_value")
+        return F.when(is_bad(name), F.struct(*fields))
+
+    parsed = F.struct(*(parse(F.col(name)).alias(name) for name, parse in parsers.items()))
+    return (
+        evaluate_once(export, parsed=parsed)
+        .where(reduce(or_, map(is_bad, parsers)))
+        .withColumn("faults", F.array_compact(F.array(*map(fault, parsers))))
+        .drop("parsed")
+    )

@@ -29,9 +29,14 @@ def matched_pairs(artworks: DataFrame, addresses: DataFrame, margin: float = MAR
     ).select("artwork_id", "address_id", "naam", "bouwjaar", "street", "quarter")
 
 
-def placements(artworks: DataFrame, addresses: DataFrame, margin: float = MARGIN) -> DataFrame:
-    """One row per artwork and ``quarter`` in which it matches an address; null is a quarter."""
-    return place_on_outlines(artworks, quarter_outlines(addresses, margin), margin)
+def art_per_quarter(
+    artworks: DataFrame, addresses: DataFrame, *by: str, margin: float = MARGIN
+) -> DataFrame:
+    """Per ``by`` and ``quarter``: the ``n_artworks`` that match there and their least year, ``jaar``.
+
+    An artwork counts in every quarter in which it matches an address. Null is a quarter too.
+    """
+    return art_on_outlines(artworks, quarter_outlines(addresses, margin), *by, margin=margin)
 
 
 def quarter_outlines(addresses: DataFrame, margin: float = MARGIN) -> DataFrame:
@@ -39,44 +44,64 @@ def quarter_outlines(addresses: DataFrame, margin: float = MARGIN) -> DataFrame:
     return outline(addresses, margin, "quarter")
 
 
-def place_on_outlines(artworks: DataFrame, outlines: DataFrame, margin: float) -> DataFrame:
-    """``placements``, given ``quarter_outlines`` made for the same margin."""
-    matches = near_pairs(artworks, outlines, margin)
-    return matches.select("artwork_id", "naam", "bouwjaar", "quarter").distinct()
+def art_on_outlines(
+    artworks: DataFrame, outlines: DataFrame, *by: str, margin: float, broadcast: bool = False
+) -> DataFrame:
+    """``art_per_quarter``, given ``quarter_outlines`` made for the same margin.
+
+    With ``broadcast``, for artworks that are known to be few, the outlines aren't shuffled.
+    """
+    spots = artworks.groupBy("x", "y", *by).agg(
+        F.min("bouwjaar").alias("jaar"), F.count("*").alias("n_artworks")
+    )
+    placed = _in_quarters(F.broadcast(spots) if broadcast else spots, outlines, margin)
+    return add_art_counts(placed, *by)
 
 
-def earliest_years(placed: DataFrame, *by: str) -> DataFrame:
-    """Per ``by``, the least year of its placements, as ``jaar``."""
-    return placed.groupBy(*by).agg(F.min("bouwjaar").alias("jaar"))
+def add_art_counts(counts: DataFrame, *by: str) -> DataFrame:
+    """Combine rows of ``art_per_quarter`` that are about different artworks."""
+    return counts.groupBy(*by, "quarter").agg(
+        F.min("jaar").alias("jaar"), F.sum("n_artworks").alias("n_artworks")
+    )
 
 
-def rank_quarters_by_age(placed: DataFrame) -> DataFrame:
-    """All quarters with art, numbered from the one with the oldest artwork."""
-    ranked = number_rows(earliest_years(placed, "quarter"), ["jaar", "quarter"], "position")
+def rank_quarters_by_age(counts: DataFrame) -> DataFrame:
+    """Number the rows of ``art_per_quarter`` from the quarter with the oldest artwork."""
+    ranked = number_rows(counts.select("quarter", "jaar"), ["jaar", "quarter"], "position")
     return ranked.select("position", "quarter", "jaar")
 
 
-def oldest_artworks(placed: DataFrame) -> DataFrame:
+def oldest_artworks(
+    artworks: DataFrame, addresses: DataFrame, margin: float = WIDE_MARGIN
+) -> DataFrame:
     """Each quarter's oldest artwork, by least id among the ``n_tied`` of that year."""
-    years = placed.groupBy("quarter", "bouwjaar").agg(
-        F.min(F.struct("artwork_id", "naam")).alias("first"), F.count("*").alias("n_tied")
-    )
-    oldest = top_k(years, ["quarter"], ["bouwjaar"], 1)
-    return oldest.select("quarter", "first.*", "bouwjaar", "n_tied")
 
+    def oldest(rows: DataFrame, *by: str) -> DataFrame:
+        years = rows.groupBy(*by, "bouwjaar").agg(
+            F.min("first").alias("first"), F.sum("n_tied").alias("n_tied")
+        )
+        return top_k(years, by, ["bouwjaar"], 1).drop("rank")
 
-def quarters_without_art(addresses: DataFrame, placed: DataFrame) -> DataFrame:
-    """The quarters without a placement. A null quarter equals nothing, so it is always one."""
-    return (
-        addresses.select("quarter")
-        .distinct()
-        .join(placed.select("quarter").distinct(), "quarter", "left_anti")
-    )
+    works = artworks.withColumns({"first": F.struct("artwork_id", "naam"), "n_tied": F.lit(1)})
+    placed = _in_quarters(oldest(works, "x", "y"), quarter_outlines(addresses, margin), margin)
+    return oldest(placed, "quarter").select("quarter", "first.*", "bouwjaar", "n_tied")
+
+
+def quarters_without_art(
+    artworks: DataFrame, addresses: DataFrame, margin: float = MARGIN
+) -> DataFrame:
+    """The quarters without a match. A null quarter equals nothing, so it is always one of them."""
+    with_art = art_per_quarter(artworks, addresses, margin=margin)
+    return addresses.select("quarter").distinct().join(with_art, "quarter", "left_anti")
 
 
-def artworks_unmatched_by_name(artworks: DataFrame, placed: DataFrame) -> DataFrame:
-    """The artworks of which no namesake was placed. A null name equals nothing."""
-    unmatched = lookup_join(artworks, placed.select("naam").distinct(), "naam", "left_anti")
+def artworks_unmatched_by_name(
+    artworks: DataFrame, addresses: DataFrame, margin: float = MARGIN
+) -> DataFrame:
+    """The artworks of which no namesake has a match. A null name equals nothing."""
+    spots = artworks.select("x", "y", "naam").distinct()
+    matched = near_pairs(spots, outline(addresses, margin), margin).select("naam").distinct()
+    unmatched = lookup_join(artworks, matched, "naam", "left_anti")
     return unmatched.select("artwork_id", "naam", "bouwjaar")
 
 
@@ -97,7 +122,7 @@ def profile_quarters(
     """Per quarter, its addresses, those near art, its artworks and their years."""
     stacks = materialize(_stacks(addresses))
     near_art = near_pairs(outline(artworks, margin), stacks, margin).drop("x", "y").distinct()
-    years = placements(artworks, stacks, margin).groupBy("quarter", "bouwjaar").count()
+    years = art_per_quarter(artworks, stacks, "bouwjaar", margin=margin)
     facts = (
         stacks.groupBy("quarter")
         .agg(F.sum("n_addresses").alias("n_addresses"))
@@ -105,7 +130,7 @@ def profile_quarters(
             near_art.groupBy("quarter").agg(F.sum("n_addresses").alias("n_near_art")),
             allowMissingColumns=True,
         )
-        .unionByName(years.withColumnRenamed("count", "n_artworks"), allowMissingColumns=True)
+        .unionByName(years, allowMissingColumns=True)
     )
     counts = ("n_addresses", "n_near_art", "n_artworks")
     return (
@@ -158,6 +183,7 @@ def nearest_addresses(
     artworks: DataFrame, addresses: DataFrame, limit: float = NEAREST_LIMIT
 ) -> DataFrame:
     """Every artwork with its nearest address within ``limit`` metres, by least id on ties."""
+    artworks = materialize(artworks.select("artwork_id", "x", "y"))
     found = nearest(artworks, addresses.select("x", "y", "address_id", "street", "quarter"), limit)
     return artworks.join(found, ["x", "y"], "left").select(
         "artwork_id", "address_id", "street", "quarter", F.col("distance").alias("distance_m")
@@ -185,5 +211,10 @@ def fill_quarters(addresses: DataFrame, margin: float = WIDE_MARGIN) -> DataFram
     )
 
 
+def _in_quarters(spots: DataFrame, outlines: DataFrame, margin: float) -> DataFrame:
+    """Each of the distinct ``spots`` once for every quarter that it matches."""
+    return near_pairs(spots, outlines, margin).drop("near_x", "near_y").distinct()
+
+
 def _stacks(addresses: DataFrame) -> DataFrame:
     return addresses.groupBy("x", "y", "quarter").agg(F.count("*").alias("n_addresses"))

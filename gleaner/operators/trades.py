@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.functions.numbers import whole_number
 from gleaner.operators.layout import evaluate_once
 from gleaner.operators.ranking import longest_runs, top_k
 
@@ -34,12 +35,11 @@ def with_sale_fields(feed: DataFrame) -> DataFrame:
     can't overflow.
     """
     split = evaluate_once(feed, tokens=F.split("line", r"\s+", PRICE_TOKEN + 2))
-    price = F.get("tokens", PRICE_TOKEN)
     return evaluate_once(
         split,
         material=F.get("tokens", MATERIAL_TOKEN),
         item=F.get("tokens", ITEM_TOKEN),
-        price=F.when(price.rlike(r"^[+-]?[0-9]+\z"), price.try_cast("int").cast("bigint")),
+        price=whole_number(F.get("tokens", PRICE_TOKEN)).cast("bigint"),
     ).drop("tokens")
 
 

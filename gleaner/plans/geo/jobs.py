@@ -29,8 +29,7 @@ def register_views(
 
     Returns the matches. With ``cache`` all three stay in memory, for a session of many questions.
     """
-    placed = street_art.placements(artworks, addresses, margin)
-    matches = street_art.earliest_years(placed, "naam", "quarter")
+    matches = street_art.art_per_quarter(artworks, addresses, "naam", margin=margin).drop("n_artworks")
     for name, table in {"artworks": artworks, "addresses": addresses, "matches": matches}.items():
         _named(table.cache() if cache else table, name)
     return matches

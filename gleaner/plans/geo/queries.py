@@ -13,14 +13,14 @@ from gleaner.plans.geo.inputs import cleaned_registers
 from gleaner.sources.tables import read_table
 from gleaner.storage import scratch_folder
 
-# One null among the matches would make NOT IN return nothing, so nulls are set aside. The
-# coalesce calls never apply, but show Spark that no null is left: else it would broadcast the
-# subquery whatever its size.
+# The obvious NOT IN is a trap twice over: one null among the matches empties its result, and
+# Spark broadcasts its subquery whatever the size.
 QUARTERS_NOT_AMONG_MATCHES = """
     SELECT quarter
-    FROM (SELECT DISTINCT coalesce(quarter, '') AS quarter FROM addresses WHERE quarter IS NOT NULL)
-    WHERE quarter NOT IN
-        (SELECT DISTINCT coalesce(quarter, '') FROM matches WHERE quarter IS NOT NULL)
+    FROM (SELECT DISTINCT quarter FROM addresses WHERE quarter IS NOT NULL) AS named
+    WHERE NOT EXISTS (
+        SELECT * FROM (SELECT DISTINCT quarter FROM matches) WHERE quarter = named.quarter
+    )
 """
 
 
@@ -36,8 +36,7 @@ def artwork_quarter_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarters_without_artworks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quarters in which no artwork could be placed."""
-    artworks, addresses = cleaned_registers(spark, data_dir)
-    return street_art.quarters_without_art(addresses, street_art.placements(artworks, addresses))
+    return street_art.quarters_without_art(*cleaned_registers(spark, data_dir))
 
 
 def quarters_not_in(
@@ -49,21 +48,19 @@ def quarters_not_in(
 
 def quarters_by_oldest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the quarters by the year of their oldest artwork, at the wide margin."""
-    placed = street_art.placements(*cleaned_registers(spark, data_dir), street_art.WIDE_MARGIN)
-    return street_art.rank_quarters_by_age(placed)
+    artworks, addresses = cleaned_registers(spark, data_dir)
+    counts = street_art.art_per_quarter(artworks, addresses, margin=street_art.WIDE_MARGIN)
+    return street_art.rank_quarters_by_age(counts)
 
 
 def oldest_artwork_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the oldest artwork of each quarter, at the wide margin."""
-    placed = street_art.placements(*cleaned_registers(spark, data_dir), street_art.WIDE_MARGIN)
-    return street_art.oldest_artworks(placed)
+    return street_art.oldest_artworks(*cleaned_registers(spark, data_dir))
 
 
 def unmatched_artworks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the artworks whose name could not be tied to any address."""
-    artworks, addresses = cleaned_registers(spark, data_dir)
-    placed = street_art.placements(artworks, addresses)
-    return street_art.artworks_unmatched_by_name(artworks, placed)
+    return street_art.artworks_unmatched_by_name(*cleaned_registers(spark, data_dir))
 
 
 def unmatched_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:

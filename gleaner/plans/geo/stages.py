@@ -55,8 +55,8 @@ def artworks_in_metres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oldest_year_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the year of each quarter's oldest artwork at the wide margin, in no order."""
-    placed = street_art.placements(*cleaned_registers(spark, data_dir), street_art.WIDE_MARGIN)
-    return street_art.earliest_years(placed, "quarter")
+    points = cleaned_registers(spark, data_dir)
+    return street_art.art_per_quarter(*points, margin=street_art.WIDE_MARGIN).drop("n_artworks")
 
 
 def names_and_streets_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

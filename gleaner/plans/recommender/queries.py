@@ -13,7 +13,7 @@ from gleaner.plans.clicks.inputs import click_sets
 from gleaner.plans.clicks.jobs import load_function_index
 from gleaner.plans.recommender import jobs, tuning
 from gleaner.sources.tables import read_table
-from gleaner.storage import scratch_folder
+from gleaner.storage import materialize, scratch_folder
 
 
 def als_vacancies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def similar_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_vacancies_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend the ten most popular unseen vacancies: the model's yardstick and fallback."""
-    seen = _ratings(spark, data_dir, "job_clicks_train").select("user", "item")
+    seen = materialize(_ratings(spark, data_dir, "job_clicks_train").select("user", "item"))
     return recommendations.popular_items(seen).withColumnsRenamed(jobs.VACANCY_NAMES)
 
 

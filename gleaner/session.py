@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketch aggregates fall back to sorting beyond this many groups per task; Spark's is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Keeps streaming state, such as the hosts seen so far, off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.

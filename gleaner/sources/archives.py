@@ -45,7 +45,7 @@ def read_archives(spark: SparkSession, pattern: str, strict: bool = False) -> Da
 
     Spark lists the files and packs them into tasks by size; a task streams each of its files,
     so their size is not limited by memory. A damaged file is logged and read up to its damage.
-    With ``strict`` it fails the job instead.
+    With ``strict`` it fails the job instead. As always, Spark skips empty and hidden files.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
     return _frames(_file_uris(listing), strict)

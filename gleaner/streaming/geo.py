@@ -1,12 +1,13 @@
 """Placing newly registered artworks in quarters as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gleaner.operators.street_art import MARGIN, place_on_outlines, quarter_outlines
+from gleaner.operators.street_art import MARGIN, add_art_counts, art_on_outlines, quarter_outlines
 from gleaner.sources.merge_table import MergeTable
 from gleaner.storage import materialize
-from gleaner.streaming.runner import TO_THE_END, Schedule, run_batches
+from gleaner.streaming.runner import TO_THE_END, Schedule, computed_once, run_batches
+
+MAX_BROADCAST_ARTWORKS = 50_000
 
 
 def matches_table(spark: SparkSession, output: str) -> MergeTable:
@@ -15,9 +16,7 @@ def matches_table(spark: SparkSession, output: str) -> MergeTable:
         spark,
         f"{output}/matches",
         "naam string, quarter string, jaar int, n_artworks bigint",
-        lambda rows: rows.groupBy("naam", "quarter").agg(
-            F.min("jaar").alias("jaar"), F.sum("n_artworks").alias("n_artworks")
-        ),
+        lambda rows: add_art_counts(rows, "naam"),
     )
 
 
@@ -30,15 +29,16 @@ def track_matches(
 ) -> DataFrame:
     """Match a stream of cleaned artworks, each registered once, with fixed cleaned addresses.
 
-    The addresses are cleaned and thinned out once, not for every batch.
+    The addresses are cleaned and thinned out once, and a small batch is broadcast to them.
     """
     matches = matches_table(artworks.sparkSession, output)
     outlines = materialize(quarter_outlines(addresses, margin))
 
     def place_batch(batch: DataFrame, number: int) -> None:
-        placed = place_on_outlines(batch, outlines, margin)
-        rows = placed.selectExpr("naam", "quarter", "bouwjaar AS jaar", "1L AS n_artworks")
-        matches.merge(rows, number)
+        with computed_once(batch) as arrivals:
+            few = arrivals.count() <= MAX_BROADCAST_ARTWORKS
+            counts = art_on_outlines(arrivals, outlines, "naam", margin=margin, broadcast=few)
+            matches.merge(counts, number)
 
     run_batches(artworks, place_batch, output, schedule)
     return matches.read()

@@ -76,13 +76,13 @@ def test_strict_links(check):
 
 
 def test_another_stylesheet_and_link_pattern(check):
-    rule = html.StylesheetRule(["bulma.css"], "(<link [^>]*>)")
-    check(rule.matches_head, {"<link href=bulma.css>": True, "<link href=bulmaxcss>": False})
+    rule = html.StylesheetRule(["bulma.css"], opening="<link ", closing=">")
+    check(rule.matches_page, {"<link href=bulma.css>": True, "<link href=bulmaxcss>": False})
 
 
 def test_marks_that_never_close_do_not_make_a_search_quadratic(check):
     page = '<!-- <link rel="stylesheet" bootstrap.css ' * 100_000
-    check(html.BOOTSTRAP.matches_head, {page: False})
+    check(html.BOOTSTRAP.matches_page, {page: False})
     check(html.BOOTSTRAP.matches_tolerantly, {page: False})
 
 
