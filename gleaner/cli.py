@@ -48,7 +48,9 @@ def follow_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the Bootstrap ratios current while archive files arrive."""
     frames, countries = stream_archives(spark, args.archives), read_countries(spark, args.countries)
     schedule, rule = Schedule(seconds=args.seconds), StylesheetRule(args.needles)
-    return crawl_streams.track_ratios(frames, countries, args.output, schedule, args.min_sites, rule)
+    return crawl_streams.track_ratios(
+        frames, countries, args.output, schedule, args.min_sites, rule
+    )
 
 
 def load_archives(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -70,7 +72,7 @@ def sequence_files(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def art_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the views addresses, artworks and matches, made from two CSV exports."""
-    addresses = geo_jobs.load_addresses(spark, args.addresses)
+    addresses = geo_jobs.load_addresses(spark, args.addresses, multiline=not args.splittable)
     return geo_jobs.ask(geo_jobs.load_artworks(spark, args.artworks), addresses, args.question)
 
 
@@ -162,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on a damaged file")
     add(check_archives, "archives output", result)
     add(sequence_files, "files", result)
-    add(art_sql, "addresses artworks question", result)
+    art = add(art_sql, "addresses artworks question", result)
+    art.add_argument("--splittable", action="store_true", help="no address has a line break")
     add(word_count, "input output", result)
     add(keyword_count, "input output", keywords, result)
     add(keyword_totals, "counts", keywords, result)

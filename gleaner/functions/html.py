@@ -60,7 +60,8 @@ class StylesheetRule:
         """
         html = payload.cast("string")
         uncommented = F.regexp_replace(html, r"(?s)<!--.*?-->|(<!--.*)", "$1")
-        live = F.when(_raw_head(payload).contains("<!--"), uncommented).otherwise(_raw_head(payload))
+        head = _raw_head(payload)
+        live = F.when(head.contains("<!--"), uncommented).otherwise(head)
         linked = F.exists(
             F.regexp_extract_all(F.regexp_replace(live, "(?is)<body.*", ""), F.lit(_LINK_TAG), 0),
             lambda tag: tag.endswith(">")

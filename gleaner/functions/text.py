@@ -23,7 +23,8 @@ def ascii_lower(text: Column) -> Column:
 
 def lower(text: Column) -> Column:
     """``F.lower`` for short text. Plain ASCII spares the JVM seconds of loading Unicode tables."""
-    return F.when(F.length(text) == F.octet_length(text), ascii_lower(text)).otherwise(F.lower(text))
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, ascii_lower(text)).otherwise(F.lower(text))
 
 
 def contains_any(text: Column, needles: Sequence[str], ignore_case: bool = False) -> Column:

@@ -88,7 +88,7 @@ def fit_function_index(clicks: DataFrame) -> DataFrame:
 
 
 def apply_function_index(clicks: DataFrame, index: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``function_index``. Clicks whose function has none are skipped, or raise if ``strict``."""
+    """Add ``function_index``. Clicks that can't get one are skipped, or raise if ``strict``."""
     if strict and (unknown := clicks.join(index, "function_name", "left_anti").first()):
         raise ValueError(f"The job function {unknown.function_name!r} is not in the index")
     return clicks.join(index.select("function_name", "function_index"), "function_name")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,13 +89,14 @@ def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook roots under lower roots and flatten the trees, until no link spans two trees."""
     if not (batches := list(batches)):
         return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-    links = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+    nodes = ends.unique().sort()
+    links = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
     while links.size:
         np.minimum.at(root, links.max(axis=0), links.min(axis=0))
         while not np.array_equal(higher := root[root], root):
             root = higher
         links = root[links]
         links = links[:, links[0] != links[1]]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

@@ -88,6 +88,9 @@ def outline(points: DataFrame, margin: float, *labels: str) -> DataFrame:
     The reach of a position always covers a corner of each cell that it enters. So a point is
     redundant if, towards each corner, its cell has another with the same labels. Of n points
     scattered over a cell about 4 ln n remain, which keeps joins between crowded cells linear.
+
+    A cell's points meet in one task only after being reduced to one row per ``x``, which for
+    coordinates in millimetres leaves some thousands, however many points there were.
     """
     width = CELL_WIDTH * margin
     columns = (

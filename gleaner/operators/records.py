@@ -37,7 +37,7 @@ def with_record_fields(frames: DataFrame) -> DataFrame:
     is_http = header_value(warc_header, "Content-Type").startswith("application/http")
     measured = evaluate_once(
         frames,
-        http_header_bytes=F.when(is_http & (lead_bytes < block_bytes), lead_bytes + len(EMPTY_LINE)),
+        http_header_bytes=F.when(is_http & (lead_bytes < block_bytes), lead_bytes + len(EMPTY_LINE))
     )
 
     http_header_bytes = F.col("http_header_bytes")

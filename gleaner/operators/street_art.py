@@ -32,7 +32,7 @@ def matched_pairs(artworks: DataFrame, addresses: DataFrame, margin: float = MAR
 def art_per_quarter(
     artworks: DataFrame, addresses: DataFrame, *by: str, margin: float = MARGIN
 ) -> DataFrame:
-    """Per ``by`` and ``quarter``: the ``n_artworks`` that match there and their least year, ``jaar``.
+    """Per ``by`` and ``quarter``, the ``n_artworks`` matched there and their least year ``jaar``.
 
     An artwork counts in every quarter in which it matches an address. Null is a quarter too.
     """

@@ -16,6 +16,7 @@ from gleaner.operators.records import (
 )
 from gleaner.sources.archives import read_archives
 from gleaner.sources.sequence_files import read_sequence_files
+from gleaner.sources.tables import replace_table
 from gleaner.storage import materialize, require_apart
 
 
@@ -35,22 +36,18 @@ def load_archives(
 ) -> LoadedArchives:
     """Store the ``columns`` of every readable record, by default its headers and its payload.
 
-    One pass writes the partitions ``kind=record`` and ``kind=damage`` of ``output/entries``.
-    With ``strict``, a damaged file fails the job instead.
+    The archives are read once, into ``output/entries``, where a damaged file has one extra row
+    with a ``damage`` report. These reports are also listed in ``output/damaged_files``. With
+    ``strict``, a damaged file fails the job instead.
     """
-    path = f"{output}/entries"
-    require_apart(spark, pattern, path)
+    path, reports = f"{output}/entries", f"{output}/damaged_files"
+    require_apart(spark, pattern, path, reports)
     frames = read_archives(spark, pattern, strict).where("header IS NOT NULL OR damage IS NOT NULL")
-    kind = F.when(F.col("damage").isNull(), "record").otherwise("damage")
-    entries = with_record_fields(frames).select(
-        *columns, damage_report().alias("damage"), kind.alias("kind")
-    )
-    entries.write.mode("overwrite").partitionBy("kind").parquet(path)
-    stored = spark.read.schema(entries.schema).parquet(path)
-    return LoadedArchives(
-        stored.where("kind = 'record'").select(*columns),
-        stored.where("kind = 'damage'").select("damage.*"),
-    )
+    entries = with_record_fields(frames).select(*columns, damage_report().alias("damage"))
+    stored = replace_table(entries, path)
+    damaged = stored.where("damage.reason IS NOT NULL").select("damage.*")
+    damaged.write.mode("overwrite").json(reports)
+    return LoadedArchives(stored.where("damage.reason IS NULL").select(*columns), damaged)
 
 
 def summarize_archives(
@@ -62,12 +59,11 @@ def summarize_archives(
 
 def inventory(records: DataFrame) -> DataFrame:
     """Loaded records with the size and SHA-256 of each payload in place of its bytes."""
-    return records.drop("warc_header", "http_header").withColumns(
-        {
-            "payload_bytes": F.octet_length("payload").cast("bigint"),
-            "payload_sha256": F.sha2("payload", 256),
-        }
-    ).drop("payload")
+    return (
+        records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+        .withColumn("payload_sha256", F.sha2("payload", 256))
+        .drop("warc_header", "http_header", "payload")
+    )
 
 
 def sequence_file_records(spark: SparkSession, pattern: str) -> DataFrame:
@@ -82,7 +78,7 @@ def summarize_sequence_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def quarantine_damaged(frames: DataFrame, output: str) -> DataFrame:
-    """List the damaged files with their reasons in ``output/quarantine``; return all files' health."""
+    """List the damaged files and why in ``output/quarantine``. Returns every file's health."""
     health = materialize(file_health(frames))
     health.where("damaged").drop("damaged").write.mode("overwrite").json(f"{output}/quarantine")
     return health

@@ -49,7 +49,7 @@ def store_crawl_counts(records: DataFrame, countries: DataFrame, output: str) ->
 
 
 def store_crawl_sketches(records: DataFrame, countries: DataFrame, output: str) -> DataFrame:
-    """Store the site sketches per domain of the crawls in ``records``; return those of all crawls."""
+    """Store the site sketches of the crawls in ``records``; return those of all crawls."""
     sketches = in_countries(site_history.site_sketches(html_pages(records)), countries)
     return _replace_crawls(sketches, f"{output}/sketches_by_crawl")
 
@@ -71,7 +71,8 @@ def merge_crawls(records: DataFrame, countries: DataFrame, output: str) -> DataF
     seen = materialize(in_countries(site_history.sightings(html_pages(records)), countries))
     for (crawl,) in sorted(seen.select("last_crawl").distinct().collect()):
         table.merge(seen.where(F.col("last_crawl") == crawl))
-    return table.read().withColumn("crawls", F.size("crawls")).withColumnRenamed("crawls", "n_crawls")
+    sites = table.read().withColumnRenamed("crawls", "n_crawls")
+    return sites.withColumn("n_crawls", F.size("n_crawls"))
 
 
 def extract_lookup(pages: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def stylesheet_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def sites_per_tld(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pages, sites and Bootstrap sites of every domain, country or not."""
     records, countries = crawl_tables(spark, data_dir)
-    domains = with_country(adoption.domain_usage(adoption.site_usage(html_pages(records))), countries)
+    sites = adoption.site_usage(html_pages(records))
+    domains = with_country(adoption.domain_usage(sites), countries)
     return domains.select("tld", "country", "n_pages", "n_sites", "n_bootstrap")
 
 

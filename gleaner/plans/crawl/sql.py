@@ -124,7 +124,8 @@ BOOTSTRAP_DETECTION_GAP = rf"""{_PAGES}, tags AS (
         translate(html, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
         split_part(regexp_replace(lowered, '(?s)<!--.*?-->', '', 'g'), '<body', 1) AS live_head,
         [tag FOR tag IN regexp_extract_all(live_head, '<link[^>]*>')
-            IF contains(tag, 'stylesheet') AND regexp_matches(tag, 'bootstrap(\.min)?\.css')] AS hits
+            IF contains(tag, 'stylesheet') AND regexp_matches(tag, 'bootstrap(\.min)?\.css')
+        ] AS hits
     FROM country_pages
 )
 SELECT tld, count(*) AS n_sites, count(*) FILTER (s AND t) AS n_both,
@@ -161,7 +162,8 @@ FROM (
 """
 
 EXACT_SITES_PER_TLD_AND_CRAWL = f"""{_PAGES}
-SELECT tld, crawl, count(DISTINCT host) AS n_sites, count(DISTINCT host) FILTER (uses) AS n_bootstrap
+SELECT tld, crawl, count(DISTINCT host) AS n_sites,
+    count(DISTINCT host) FILTER (uses) AS n_bootstrap
 FROM country_pages GROUP BY GROUPING SETS ((tld, crawl), (tld))
 """
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleaner.operators import registers, street_art
 from gleaner.sources.delimited import read_csv
+from gleaner.sources.tables import replace_table
 
 # Cleaning decides what these mean; inference would accept a year such as "1973.0".
 ARTWORK_TEXT_COLUMNS = ("naam", "bouwjaar", "latitude", "longitude")
@@ -23,13 +24,17 @@ def load_artworks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def register_views(
-    artworks: DataFrame, addresses: DataFrame, margin: float = street_art.MARGIN, cache: bool = False
+    artworks: DataFrame,
+    addresses: DataFrame,
+    margin: float = street_art.MARGIN,
+    cache: bool = False,
 ) -> DataFrame:
     """Name the cleaned tables and their ``matches`` (``naam``, ``quarter``, ``jaar``) for SQL.
 
     Returns the matches. With ``cache`` all three stay in memory, for a session of many questions.
     """
-    matches = street_art.art_per_quarter(artworks, addresses, "naam", margin=margin).drop("n_artworks")
+    counts = street_art.art_per_quarter(artworks, addresses, "naam", margin=margin)
+    matches = counts.drop("n_artworks")
     for name, table in {"artworks": artworks, "addresses": addresses, "matches": matches}.items():
         _named(table.cache() if cache else table, name)
     return matches
@@ -45,9 +50,7 @@ def quarantine_rejects(addresses: DataFrame, artworks: DataFrame, output: str) -
     """Store the raw rows that cleaning drops under ``output``, and list each value at fault."""
 
     def quarantine(rejects: DataFrame, source: str) -> DataFrame:
-        path = f"{output}/{source}_rejects"
-        rejects.write.mode("overwrite").parquet(path)
-        stored = rejects.sparkSession.read.schema(rejects.schema).parquet(path)
+        stored = replace_table(rejects, f"{output}/{source}_rejects")
         row_id = F.col(f"{source}_id").cast("bigint").alias("row_id")
         return stored.select(F.lit(source).alias("source"), row_id, F.inline("faults"))
 

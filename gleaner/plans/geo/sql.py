@@ -42,7 +42,7 @@ WITH RECURSIVE parsed_addresses AS (
     FROM parsed_addresses WHERE x <> 0 AND y <> 0 AND isfinite(x) AND isfinite(y)
 ), parsed_artworks AS (
     SELECT artwork_id, nullif(naam, '') AS naam,
-        if(regexp_full_match(bouwjaar, ' *[+-]?\d+ *'), try_cast(bouwjaar AS INT), NULL) AS bouwjaar,
+        try_cast(regexp_extract(bouwjaar, '^ *[+-]?\d+ *$') AS INT) AS bouwjaar,
         {_decimal("latitude")} AS lat, {_decimal("longitude")} AS lon
     FROM street_artworks
 ), artworks AS (

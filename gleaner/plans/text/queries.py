@@ -10,7 +10,8 @@ from gleaner.sources.tables import read_table
 
 def keyword_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling in which the two names occur, with its count."""
-    return words.variants_of_keywords(words.count_words(read_table(spark, data_dir, "corpus_lines")))
+    lines = read_table(spark, data_dir, "corpus_lines")
+    return words.variants_of_keywords(words.count_words(lines))
 
 
 def keyword_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 WORDS = r"""
 WITH tokens AS (
-    SELECT *, translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
+    SELECT *,
+        translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
         CASE WHEN contains(lowered, 'romeo') THEN 'romeo'
             WHEN contains(lowered, 'julia') THEN 'julia' END AS credit
     FROM (

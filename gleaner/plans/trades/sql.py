@@ -3,7 +3,7 @@
 SALES = r"""
 WITH lines AS (
     SELECT *, regexp_split_to_array(line, '[ \t\n\x0B\f\r]+') AS tokens,
-        if(regexp_full_match(tokens[6], '[+-]?\d+'), try_cast(tokens[6] AS INT), NULL)::BIGINT AS price
+        try_cast(regexp_extract(tokens[6], '^[+-]?\d+$') AS INT)::BIGINT AS price
     FROM trade_feed
 ), sales AS (
     SELECT line_id, received_at, sent_at, tokens[1] AS material, tokens[2] AS item, price
@@ -41,7 +41,8 @@ MATERIAL_LEAD_SUMMARY = f"""{SALES}, runs AS (
     SELECT material, rank, count(*) AS length
     FROM (
         SELECT *,
-            window_end - 5 * row_number() OVER (PARTITION BY material, rank ORDER BY window_end) AS run
+            window_end - 5 * row_number() OVER (PARTITION BY material, rank ORDER BY window_end)
+                AS run
         FROM leaders
     )
     GROUP BY material, rank, run

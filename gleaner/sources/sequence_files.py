@@ -1,10 +1,11 @@
 """Hadoop SequenceFiles with long keys and text values."""
 
-from collections.abc import Iterable, Iterator
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gleaner.sources.tables import SCHEMAS
+MAX_BROADCAST_SPLITS = 1_000_000
+_SPLITS_SCHEMA = pa.schema({"split": pa.int64(), "seq_file": pa.string()})
 
 
 def read_sequence_files(
@@ -14,22 +15,20 @@ def read_sequence_files(
 
     Large files are split at their sync marks. Spark reads this format only as an RDD.
     """
-    context = spark.sparkContext
-    pairs = context.sequenceFile(
+    pairs = spark.sparkContext.sequenceFile(
         pattern,
         "org.apache.hadoop.io.LongWritable",
         "org.apache.hadoop.io.Text",
         minSplits=min_splits,
     )
-    # A Python task can't see its split, so it is told: one short name for each planned task.
-    names = context.broadcast(
-        [split.inputSplit().value().getPath().getName() for split in pairs._jrdd.partitions()]
-    )
-
-    def add_name(split: int, rows: Iterable[tuple[int, str]]) -> Iterator[tuple[str, int, str]]:
-        name = names.value[split]
-        return ((name, key, text) for key, text in rows)
-
-    return spark.createDataFrame(
-        pairs.mapPartitionsWithIndex(add_name), SCHEMAS["warc_sequence_pairs"], verifySchema=False
+    numbered = spark.createDataFrame(
+        pairs.mapPartitionsWithIndex(lambda split, rows: ((split, *row) for row in rows)),
+        "split bigint, record_key bigint, record_text string",
+        verifySchema=False,
     )
+    # A Python task knows only the number of its split. The file behind it is known to the plan.
+    names = [split.inputSplit().value().getPath().getName() for split in pairs._jrdd.partitions()]
+    splits = spark.createDataFrame(pa.table([range(len(names)), names], schema=_SPLITS_SCHEMA))
+    if len(names) <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return numbered.join(splits, "split").select("seq_file", "record_key", "record_text")

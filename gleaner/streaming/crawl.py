@@ -15,7 +15,8 @@ def ratios_table(spark: SparkSession, output: str) -> MergeTable:
     return MergeTable(
         spark,
         f"{output}/ratios",
-        "tld string, country string, n_sites bigint, n_bootstrap bigint, ratio double, batch bigint",
+        "tld string, country string, n_sites bigint, n_bootstrap bigint, ratio double, "
+        "batch bigint",
         lambda rows: keep_greatest(rows, ["tld"], "batch"),
     )
 

@@ -9,7 +9,7 @@ from pathlib import Path
 from tests.support import add_rows, at
 from tests.warc import BOOTSTRAP_LINK, record, response, sha1_label, sites
 
-COUNTRIES = {"xa": "Île d'Alpha", "xb": 'Beta, "The"', "xc": "Île d'Alpha", "жз": "Zed", "xn": "None"}
+COUNTRIES = {"xa": "Île d'A", "xb": 'Beta, "The"', "xc": "Île d'A", "жз": "Zed", "xn": "None"}
 
 URLS = [
     None, "", "dns:a.xa", "http:/a.xa", "http://", "http://.../", "http://a.xa", "http://a.xa./x",
@@ -53,11 +53,17 @@ ODD_RECORDS = [
     record(b"HTTP/1.1 200 OK\r\nno end", "Content-Type: application/http", version="1.1"),
     record(b"a\r\n\r\nb", "warc-type:Response ", "WARC-TYPE: x", "content-type: text/html"),
     record(b"GET / HTTP/1.1\r\n\r\n", "WARC-Target-URI:", "Content-Type: application/http"),
-    record("é é\xa0b\fb\vb".encode() + b"\xff", "WARC-Type: conversion", "WARC-Target-URI: x://a.xc"),
+    record(
+        "é é\xa0b\fb\vb".encode() + b"\xff", "WARC-Type: conversion", "WARC-Target-URI: x://a.xc"
+    ),
     record(b"b a c d e f g h i j k l b", "WARC-Type: conversion", "WARC-Target-URI: x://a.xa./"),
     response("http://é.жз/%zz", response("http://inner.xa/", "é"), content_type="Text/HTML ; x"),
-    response("dns:a.xa#b", "x", f"WARC-Payload-Digest: {sha1_label(b'x').lower()}", content_type=""),
-    response("http://a.xa/", "x", f"WARC-Block-Digest: {sha1_label(b'x')}", "WARC-Payload-Digest: md5:0"),
+    response(
+        "dns:a.xa#b", "x", f"WARC-Payload-Digest: {sha1_label(b'x').lower()}", content_type=""
+    ),
+    response(
+        "http://a.xa/", "x", f"WARC-Block-Digest: {sha1_label(b'x')}", "WARC-Payload-Digest: md5:0"
+    ),
     response("http://a.xa/" + "p" * 9000, "x"),
     response("http://a.xa/ b", "x", content_type="a/b\r\nContent-Type: c/d\r\nPad: " + "p" * 33000),
 ]
@@ -133,14 +139,18 @@ def _archives() -> list[dict]:
         "trailing.warc.gz": gzip.compress(whole) + bytes(4),
         "trailing.warc.bz2": bz2.compress(whole) + b"junk",
     } | {f"broken{i}": ODD_RECORDS[0] + broken + whole for i, broken in enumerate(BROKEN_RECORDS)}
-    return [{"file_path": name, "landed_at": at(0), "content": data} for name, data in files.items()]
+    return [{"file_path": name, "landed_at": at(0), "content": files[name]} for name in files]
 
 
 def _sequence_pairs() -> list[dict]:
     last = ODD_RECORDS[-1]
     values = [*ODD_RECORDS, *BROKEN_RECORDS, b"", b"", last + b"junk", last[:-1], last[1:]]
     return [
-        {"seq_file": f"_é {i % 2}", "record_key": i % 3 - 1, "record_text": v.decode(errors="replace")}
+        {
+            "seq_file": f"_é {i % 2}",
+            "record_key": i % 3 - 1,
+            "record_text": v.decode(errors="replace"),
+        }
         for i, v in enumerate(values)
     ]
 
@@ -150,10 +160,14 @@ def _crawl_records() -> list[dict]:
     rows = [{"url": url, "payload": pick(PAGES)} for url in URLS * 3]
     rows += [{"url": f"http://page{i}.xb/", "payload": page} for i, page in enumerate(PAGES)]
     rows += [{"url": f"http://s{i % 105}.xa/", "payload": pick(PAGES)} for i in range(260)]
-    rows += [{"url": "http://t.xa/", "content_type": kind, "payload": pick(PAGES)} for kind in CONTENT_TYPES]
+    rows += [
+        {"url": "http://t.xa/", "content_type": kind, "payload": pick(PAGES)}
+        for kind in CONTENT_TYPES
+    ]
     rows += [{"url": "http://revisited.xa/", "warc_type": "revisit"}]
     redirects = [(f"http://r{i}.xa/", f"https://r{i + 1}.xa") for i in range(20)] + [
-        ("http://b.xa/", "http://B.xa/"), ("http://B.xa/", "http://b.xa/"), ("http://c/", "http://c/x"),
+        ("http://b.xa/", "http://B.xa/"), ("http://B.xa/", "http://b.xa/"),
+        ("http://c/", "http://c/x"),
         ("http://d/", "/relative/e/f"), ("http://d/", None), ("http://d/", "http://"),
         ("HTTP://d/", "http://e/"), ("http://\uffff/", "http://\U0001f600/"),
     ]
@@ -163,7 +177,9 @@ def _crawl_records() -> list[dict]:
     ]
     usual = {"warc_type": "response", "content_type": "text/html"}
     rows = [
-        usual | {"record_id": i, "crawl": pick(["01", "1", "2024/06"]), "fetched_at": at(i % 17)} | row
+        usual
+        | {"record_id": i, "crawl": pick(["01", "1", "2024/06"]), "fetched_at": at(i % 17)}
+        | row
         for i, row in enumerate(rows)
     ]
     return rows + rows[::7]
@@ -172,7 +188,8 @@ def _crawl_records() -> list[dict]:
 def _addresses() -> list[dict]:
     pick = random.Random(0).choice
     texts = [
-        None, "", "0,0", "-0", "-", ".", ",", ",5", "-,5", "5,", "+5", " 5", "1.234,5", "1.5", "12 m",
+        None, "", "0,0", "-0", "-", ".", ",", ",5", "-,5", "5,", "+5", " 5",
+        "1.234,5", "1.5", "12 m",
         "1,2,3", "1e5", "٣", "9" * 30, "9" * 400, "-155000",
     ]
     points = [(text, "463000") for text in texts] + [("155000", None), ("x", "")]
@@ -188,21 +205,31 @@ def _addresses() -> list[dict]:
         {"x_coord": str(160000 + 19 * i), "y_coord": str(463000 + 19 * i), "wijk_oms": ends.get(i)}
         for i in [*range(13), 20]
     ]
-    return [{"address_id": -i, "straat": pick([None, "", " #Laan"])} | row for i, row in enumerate(rows)]
+    streets = [None, "", " #Laan"]
+    return [{"address_id": -i, "straat": pick(streets)} | row for i, row in enumerate(rows)]
 
 
 def _artworks() -> list[dict]:
     pick = random.Random(0).choice
     origin = {"latitude": "52,15517440", "longitude": " 5.38720621 ", "bouwjaar": "1960"}
-    years = [None, "", " ", "ca. 1960", "1973.0", " +7 ", "-0", "9999", "2147483648", "1960\t", "1960"]
-    degrees = [None, "", "NaN", "Infinity", "1e999", "52d", "0x1p3", "1,2,3", "0", ",5", "5,", "521,552E-1"]
+    years = [
+        None, "", " ", "ca. 1960", "1973.0", " +7 ", "-0", "9999", "2147483648", "1960\t", "1960"
+    ]
+    degrees = [
+        None, "", "NaN", "Infinity", "1e999", "52d", "0x1p3", "1,2,3", "0", ",5", "5,", "521,552E-1"
+    ]
     rows = [origin | {"bouwjaar": year} for year in years]
     rows += [origin | {"latitude": text} for text in degrees]
-    rows += [origin | {"latitude": text, "longitude": text} for text in ["0", "0,0", "?", "1e9", "1e9"]]
-    rows += [origin | {"latitude": f"52,{15530 + 15 * i}", "bouwjaar": str(1990 - i)} for i in range(20)]
+    rows += [
+        origin | {"latitude": text, "longitude": text} for text in ["0", "0,0", "?", "1e9", "1e9"]
+    ]
+    rows += [
+        origin | {"latitude": f"52,{15530 + 15 * i}", "bouwjaar": str(1990 - i)} for i in range(20)
+    ]
     names = [None, "", "007", "Zuil", "zuil", 'Twee\r\n"regels", \\']
     return [
-        {"artwork_id": 2**40 - i, "naam": pick([*names, f"Beeld {i}"]), "omschrijving": pick(names)} | row
+        {"artwork_id": 2**40 - i, "naam": pick([*names, f"Beeld {i}"]), "omschrijving": pick(names)}
+        | row
         for i, row in enumerate(rows)
     ]
 

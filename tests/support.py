@@ -66,7 +66,8 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(name)
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(files).to_view(name)
     return connection
 
 

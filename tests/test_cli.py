@@ -31,7 +31,8 @@ def test_archive_commands(run, inbox, tmp_path):
     ratio = ("nl", "Netherlands", 4, 1, 0.25)
     assert run("ratio-report", inbox, tmp_path / "report", "--min-sites", 4) == [(1, *ratio)]
     assert folder_lines(tmp_path / "report" / "ranking") == ['"Netherlands" \t "0.25"']
-    followed = run("follow-archives", inbox, tmp_path / "live", "--min-sites", 4, "--needles", "x.css")
+    options = "--min-sites", 4, "--needles", "x.css"
+    followed = run("follow-archives", inbox, tmp_path / "live", *options)
     assert followed == [("nl", "Netherlands", 4, 0, 0.0)]
     assert len(run("load-archives", inbox, tmp_path / "records", "--summary")) == 4
     assert [row[1] for row in run("check-archives", inbox, tmp_path / "health")] == [4]

@@ -109,7 +109,7 @@ def list_tables(tmp_path):
         (5, 9, None),
         (6, 9, content(decoy, f"<li class=x>{content(item('.xd', 'Nested'))}</li>", decoy)),
     ]
-    rows = [{"page_id": number, "fetched_at": at(time), "html": page} for number, time, page in pages]
+    rows = [{"page_id": i, "fetched_at": at(time), "html": page} for i, time, page in pages]
     add_rows(tmp_path, "tld_list_pages", rows)
     stored = {"xa": "China", "xc": "gamma", "xz": "Zed"}
     add_rows(tmp_path, "country_tlds", [{"tld": k, "country": v} for k, v in stored.items()])
@@ -125,18 +125,22 @@ def test_lookup_is_extracted_and_stored_for_the_crawl_jobs(spark, list_tables, t
     assert rows_of(queries.country_lookup_build(spark, list_tables, output)) == expected
     assert rows_of(read_table(spark, output, "country_tlds")) == [row[:2] for row in expected]
     pairs = set(rows_of(stages.lookup_from_html_lists(spark, list_tables)))
-    assert pairs == {row[:2] for row in expected} | {("xa", n) for n in ["Alpha", "Earlier on page", "Older"]}
+    superseded = {("xa", name) for name in ["Alpha", "Earlier on page", "Older"]}
+    assert pairs == {row[:2] for row in expected} | superseded
 
 
 def test_lookup_of_the_generated_pages(spark):
     """On these pages the entries are exactly the items whose links have a target."""
     folder = data_dir("sf0.01")
-    pages = sorted(stored_rows(folder, "tld_list_pages"), key=lambda p: (p["fetched_at"], p["page_id"]))
+    pages = stored_rows(folder, "tld_list_pages")
+    pages.sort(key=lambda page: (page["fetched_at"], page["page_id"]))
+    entry = re.compile('<li(?: class="")?><a href.*?>(.*?)</a>.*?<a.*?>(.*?)</a>')
     names, listed_on = {}, {}
     for page in (page for page in pages if "mw-parser-output" in (page["html"] or "")):
-        for code, name in re.findall('<li(?: class="")?><a href.*?>(.*?)</a>.*?<a.*?>(.*?)</a>', page["html"]):
+        for code, markup in entry.findall(page["html"]):
             tld = code.replace(".", "")
-            names[tld] = html.unescape(re.sub("<.*?>", "", name)).removeprefix("People's Republic of ")
+            name = html.unescape(re.sub("<.*?>", "", markup))
+            names[tld] = "China" if name == "People's Republic of China" else name
             listed_on.setdefault(tld, set()).add(page["page_id"])
     expected = [(tld, names[tld], len(listed_on[tld])) for tld in names]
     assert_same_rows(rows_of(queries.country_lookup_build(spark, folder)), expected)

@@ -20,7 +20,8 @@ from tests.support import connect, rows_of
 
 
 def assert_site_estimates(estimates, folder):
-    exact = {row[:2]: row[2:] for row in connect(folder).sql(EXACT_SITES_PER_TLD_AND_CRAWL).fetchall()}
+    counts = connect(folder).sql(EXACT_SITES_PER_TLD_AND_CRAWL).fetchall()
+    exact = {row[:2]: row[2:] for row in counts}
     rows = rows_of(estimates)
     assert len(rows) == len(exact)
     for tld, crawl, est_sites, est_bootstrap in rows:

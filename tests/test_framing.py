@@ -67,7 +67,8 @@ def test_reading_stops_at_the_first_malformed_record(broken):
 def test_records_before_corrupt_compressed_data_are_recovered(n_records):
     blocks = [random.Random(i).randbytes(500) for i in range(n_records)]
     packer = zlib.compressobj(wbits=31)
-    unfinished = packer.compress(b"".join(map(record, blocks[1:]))) + packer.flush(zlib.Z_FULL_FLUSH)
+    unfinished = packer.compress(b"".join(map(record, blocks[1:])))
+    unfinished += packer.flush(zlib.Z_FULL_FLUSH)
     content = gzip.compress(record(blocks[0])) + unfinished + b"\xff" * 9
     assert read("a.gz", content) == (blocks, "compressed data is invalid")
 

@@ -21,12 +21,17 @@ def check(spark):
 
 
 def test_a_domain_keeps_the_case_and_port_of_its_host(check):
-    cases = {"http://a.nl./x": "nl", "http://a.nl:80/": "nl:80", "http://A.NL/": "NL", "dns:a.nl": ""}
+    cases = {"http://a.nl./x": "nl", "http://a.nl:80/": "nl:80", "http://A.NL/": "NL", "dns:nl": ""}
     check(lambda url: urls.host_tld(urls.url_host(url)), cases | {None: ""})
 
 
 def test_canonical_host(check):
-    cases = {"u:p@WWW.A.nl.:80": "a.nl", "www.www.a.nl": "www.a.nl", "a.nl?x=@b": "a.nl", "É.nl": "É.nl"}
+    cases = {
+        "u:p@WWW.A.nl.:80": "a.nl",
+        "www.www.a.nl": "www.a.nl",
+        "a.nl?x=@b": "a.nl",
+        "É.nl": "É.nl",
+    }
     check(urls.canonical_host, cases)
 
 
@@ -70,7 +75,10 @@ def test_strict_links(check):
         '<link rel="stylesheet" href="a.css">': [],
         '<link rel="stylesheet"\nhref="a.css"/>': [],
         f"{BOOTSTRAP_LINK}<br/> tail": [f"{BOOTSTRAP_LINK}<br/>"],
-        f'<link rel="stylesheet">\n{BOOTSTRAP_LINK}\r{single_quoted}': [BOOTSTRAP_LINK, single_quoted],
+        f'<link rel="stylesheet">\n{BOOTSTRAP_LINK}\r{single_quoted}': [
+            BOOTSTRAP_LINK,
+            single_quoted,
+        ],
     }
     check(html.BOOTSTRAP.links, cases)
 
@@ -114,7 +122,8 @@ def test_dutch_numbers_take_a_prefix_and_decimals_the_whole_text(check):
 def test_keywords_ignore_the_case_of_ascii_letters_only(check):
     cases = {"JuliaRomeo": ["romeo", "julia"], "Bromeoth,": ["romeo"], "Roméo": [], "JULİA": []}
     check(lambda word: text.keywords_in(word, ["romeo", "julia"]), cases)
-    check(lambda word: text.first_keyword_in(word, ["a.b", "a"]), {"A.B": "a.b", "axb": "a", "": None})
+    firsts = {"A.B": "a.b", "axb": "a", "": None}
+    check(lambda word: text.first_keyword_in(word, ["a.b", "a"]), firsts)
 
 
 @pytest.mark.parametrize(

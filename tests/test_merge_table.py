@@ -10,7 +10,8 @@ from tests.support import rows_of
 
 
 def words(spark, *values):
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias("word"), F.expr("1L n"))
+    word = F.explode(F.lit(list(values))).alias("word")
+    return spark.range(1, numPartitions=1).select(word, F.expr("1L AS n"))
 
 
 def test_a_table_without_merges_is_empty(spark, tmp_path):

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from gleaner.operators import street_art
 from gleaner.operators.layout import lookup_join, spread, thin_duplicates
@@ -79,9 +78,10 @@ def test_stacks_that_would_give_billions_of_pairs(spark):
     point = spark.range(n).selectExpr("id", "sign(id + 1D) AS x", "sign(id + 1D) AS y")
     artworks = point.selectExpr("id AS artwork_id", "'Zuil' AS naam", "1900 AS bouwjaar", "x", "y")
     addresses = point.selectExpr(
-        "id AS address_id", "'Laan' AS street", "if(id % 2 = 0, string(id), NULL) AS quarter", "x", "y"
+        "id AS address_id", "'Laan' AS street", "if(id % 2 = 0, string(id), NULL) quarter", "x", "y"
     )
-    assert rows_of(street_art.match_rates(artworks, addresses, [5])) == [(5, n * n, n, 0, n, n // 2)]
+    rates = street_art.match_rates(artworks, addresses, [5])
+    assert rows_of(rates) == [(5, n * n, n, 0, n, n // 2)]
     for result, column, value in [
         (street_art.oldest_artworks(artworks, addresses), "n_tied", n),
         (street_art.nearest_addresses(artworks, addresses), "address_id", 0),
@@ -99,5 +99,5 @@ def test_only_small_scans_are_spread(spark):
 
 
 def test_thinning_leaves_one_copy_per_batch(spark):
-    rows = spark.range(0, 2000, numPartitions=2).select(F.when(F.col("id") % 2 == 0, "hot").alias("k"))
+    rows = spark.range(0, 2000, numPartitions=2).selectExpr("if(id % 2 = 0, 'hot', NULL) AS key")
     assert rows_of(thin_duplicates(rows)) == [(None,), (None,), ("hot",), ("hot",)]

@@ -68,7 +68,8 @@ def test_batches_and_restarts_change_nothing(run_in_pieces, odd_tables, job, tab
 def test_artwork_matches_survive_a_restart(spark, run_in_pieces, odd_tables):
     addresses = address_points(read_table(spark, odd_tables, "city_addresses"))
     matches = run_in_pieces(
-        lambda raw, *rest: geo.track_matches(artwork_points(raw), addresses, *rest), "street_artworks"
+        lambda raw, *rest: geo.track_matches(artwork_points(raw), addresses, *rest),
+        "street_artworks",
     )
     assert_matches_sql(matches, sql.STREAM_ARTWORK_MATCHES, odd_tables)
 
@@ -114,7 +115,7 @@ def test_closed_windows_are_emitted_once_and_open_ones_wait(spark, tmp_path):
 
 
 def test_ratios_are_published_as_archives_arrive(spark, tmp_path):
-    countries = spark.createDataFrame([("xa", "Alpha"), ("xb", "Beta")], "tld string, country string")
+    countries = spark.createDataFrame([("xa", "Alpha"), ("xb", "Beta")], ["tld", "country"])
     inbox, output = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
 

@@ -38,7 +38,8 @@ def test_counts_are_written_unquoted_and_each_job_replaces_the_output(spark, cor
 
 
 def test_both_ways_of_counting_agree_when_no_word_holds_both_names(spark, tmp_path):
-    spellings = {"JULIA.": 107, "Julia": 34, "Julia's": 12, "ROMEO.": 163, "Romeo": 115, "Romeo!": 35}
+    spellings = {"JULIA.": 107, "Julia": 34, "Julia's": 12}
+    spellings |= {"ROMEO.": 163, "Romeo": 115, "Romeo!": 35}
     (tmp_path / "play.txt").write_text("".join(f"{w} and\n" * n for w, n in spellings.items()))
     text, counts, keywords = (str(tmp_path / name) for name in ("play.txt", "counts", "keywords"))
     jobs.write_word_counts(spark, text, counts)

@@ -74,9 +74,12 @@ def parse_records(data: bytes) -> list[Record]:
         length = _fields(data[offset:gap]).get("content-length", "")
         if version not in (b"WARC/1.0", b"WARC/1.1") or not all(b":" in line for line in lines):
             break
-        if not re.fullmatch("[0-9]+", length) or not data.startswith(b"\r\n\r\n", gap + 4 + int(length)):
+        if not re.fullmatch("[0-9]+", length):
             break
-        records.append(Record(offset, data[offset : gap + 4], data[gap + 4 : gap + 4 + int(length)]))
+        end = gap + 4 + int(length)
+        if data[end : end + 4] != b"\r\n\r\n":
+            break
+        records.append(Record(offset, data[offset : gap + 4], data[gap + 4 : end]))
         offset = records[-1].end
     return records
 
