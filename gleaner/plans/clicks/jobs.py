@@ -6,7 +6,10 @@ from gleaner.operators.clicks import fit_function_index
 
 
 def store_function_index(train: DataFrame, output: str) -> DataFrame:
-    """Fit the index on the training clicks, store it under ``output`` and return it."""
+    """Fit the index on the training clicks, store it under ``output`` and return it.
+
+    Spark knows the size of the stored index, so while it is small, applying it shuffles no click.
+    """
     fit_function_index(train).write.mode("overwrite").parquet(f"{output}/function_index")
     return load_function_index(train.sparkSession, output)
 

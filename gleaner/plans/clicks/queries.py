@@ -30,17 +30,15 @@ def function_index(spark: SparkSession, data_dir: str, output: str | None = None
 
 def indexed_clicks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Recode both click sets and apply the one function index fitted on the training clicks."""
-    train, validation = click_sets(spark, data_dir)
-    recoded = clicks.recode(clicks.label_sets(train, validation))
-    indexed = clicks.apply_function_index(recoded, clicks.fit_function_index(train), strict)
+    recoded = clicks.recode(clicks.label_sets(*click_sets(spark, data_dir)))
+    indexed = clicks.apply_function_index(recoded, function_index(spark, data_dir), strict)
     return indexed.select("click_set", "click_id", *clicks.PAIR, "function_index", "ecom_action")
 
 
 def implicit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the actions into one rating per candidate and job function, for each click set."""
-    train, validation = click_sets(spark, data_dir)
-    both = clicks.label_sets(train, validation)
-    return clicks.function_ratings(both, clicks.fit_function_index(train), "click_set")
+    both = clicks.label_sets(*click_sets(spark, data_dir))
+    return clicks.function_ratings(both, function_index(spark, data_dir), "click_set")
 
 
 def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

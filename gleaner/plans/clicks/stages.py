@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleaner.operators import clicks
 from gleaner.plans.clicks.inputs import click_sets
+from gleaner.plans.clicks.queries import function_index
 from gleaner.sources.tables import read_table
 
 
@@ -20,6 +21,6 @@ def function_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indexed_validation_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the validation clicks the index of their function, skipping unknown functions."""
-    train, validation = click_sets(spark, data_dir)
-    indexed = clicks.apply_function_index(validation, clicks.fit_function_index(train))
+    validation = read_table(spark, data_dir, "job_clicks_val")
+    indexed = clicks.apply_function_index(validation, function_index(spark, data_dir))
     return indexed.select("click_id", "function_name", "function_index")

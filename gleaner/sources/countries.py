@@ -1,5 +1,6 @@
 """Country lookups: tables with one row per ``tld`` that give its ``country``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gleaner.sources.tables import SCHEMAS
@@ -80,4 +81,6 @@ def built_in_countries(spark: SparkSession) -> DataFrame:
         if code.lower() not in UNLISTED_CODES
     } | NAMES
     native = {tld: names[code] for code, tlds in NATIVE_SCRIPT_TLDS.items() for tld in tlds}
-    return spark.createDataFrame(sorted((names | native).items()), SCHEMAS["country_tlds"])
+    lookup = names | native
+    # From Arrow, Spark knows the table's size and so broadcasts it; from a list it would not.
+    return spark.createDataFrame(pa.table({"tld": list(lookup), "country": list(lookup.values())}))

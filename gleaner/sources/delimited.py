@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+# A quote is escaped by doubling it. Without the last option, Spark drops NULs in quoted values.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_csv(
     spark: SparkSession,
@@ -20,7 +23,7 @@ def read_csv(
     inference would turn the name ``007`` into 7. Files whose quoted values may hold line breaks
     can't be split; pass ``multiline=False`` to read one large file with many tasks.
     """
-    options = {"header": True, "escape": '"', "multiLine": multiline}
+    options = CSV_DIALECT | {"multiLine": multiline}
     if not infer_types:
         return spark.read.csv(path, **options)
     fields = [

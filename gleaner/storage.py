@@ -14,11 +14,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="gleaner-"))
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current and (shared is None or _lies_inside(spark, current, shared)):
+        return current
+    if shared is None and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="gleaner-"))
     return context.getCheckpointDir()
 
 
@@ -46,10 +47,11 @@ def hadoop_path(spark: SparkSession, location: str):
 
 def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
     """Refuse any of the ``outputs`` whose replacement would take ``source`` with it."""
-
-    def as_folder(location: str) -> str:
-        return hadoop_path(spark, location)[1].toString().rstrip("/") + "/"
-
     for output in outputs:
-        if as_folder(source).startswith(as_folder(output)):
+        if _lies_inside(spark, source, output):
             raise ValueError(f"The input {source} lies inside the output folder {output}")
+
+
+def _lies_inside(spark: SparkSession, location: str, folder: str) -> bool:
+    inner, outer = (hadoop_path(spark, p)[1].toString().rstrip("/") for p in (location, folder))
+    return f"{inner}/".startswith(f"{outer}/")

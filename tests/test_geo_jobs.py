@@ -1,5 +1,8 @@
 """Reading the registers' exports, naming them for SQL and quarantining their bad rows."""
 
+import csv
+import random
+
 import pytest
 
 from gleaner.plans.geo import jobs, queries
@@ -34,6 +37,19 @@ def test_types_are_inferred_only_on_request(spark, exports):
     assert rows_of(inferred)[0][:4] == ("007", 'Two\nlines, "quoted"', 3, 1973.0)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_quoted_text_is_read_back_unchanged(spark, tmp_path, line_end):
+    rng = random.Random(0)
+    pieces = ['"', ",", "\\", " ", "\t", "\n", "#", "é", "\0", "a"]
+    rows = [
+        (f"{i:04}", *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2)))
+        for i in range(3000)
+    ]
+    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "a", "b"), *rows])
+    assert rows_of(read_csv(spark, str(tmp_path))) == rows
+
+
 def test_exports_without_ids_are_cleaned_and_named(spark, exports):
     jobs.load_addresses(spark, exports[0], multiline=False)
     jobs.load_artworks(spark, exports[1])

@@ -150,3 +150,12 @@ def test_a_socket_source_has_the_columns_of_a_folder_source(spark, tmp_path):
     # The stream is never started, so nothing connects to this made-up address.
     socket = stream_lines(spark, "socket://feed.example:9999")
     assert socket.isStreaming and socket.dtypes == stream_lines(spark, str(tmp_path)).dtypes
+
+
+def test_a_run_whose_time_is_up_in_the_middle_of_the_input_is_resumed(spark, tmp_path):
+    for number in range(12):
+        add_rows(tmp_path, "corpus_lines", [{"line": f"every {number:02}"}])
+    lines = stream_table(spark, str(tmp_path), "corpus_lines", files_per_batch=1)
+    text.track_word_counts(lines, str(tmp_path / "out"), Schedule(interval=None, seconds=1))
+    counts = text.track_word_counts(lines, str(tmp_path / "out"), BACKFILL)
+    assert rows_of(counts) == [(f"{number:02}", 1) for number in range(12)] + [("every", 12)]
