@@ -29,7 +29,8 @@ from gleaner.streaming.runner import TIMED_RUN_SECONDS, Schedule
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print or save the table that it returns."""
     args = _parser().parse_args(arguments)
-    result = args.run(build_session(f"gleaner {args.command}"), args)
+    overrides = dict(setting.split("=", 1) for setting in args.conf)
+    result = args.run(build_session(f"gleaner {args.command}", overrides), args)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -59,6 +60,11 @@ def load_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     return load(spark, args.archives, args.output, strict=args.strict).records
 
 
+def import_crawl(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store archive files as one crawl of the table that the crawl queries read."""
+    return archive_jobs.import_crawl(spark, args.archives, args.label, args.data_dir)
+
+
 def check_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the damaged archive files, with a reason each."""
     health = archive_jobs.quarantine_damaged(read_archives(spark, args.archives), args.output)
@@ -147,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     parser = argparse.ArgumentParser(prog="gleaner", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
 
     def add(run: Callable, positionals: str, *parents) -> argparse.ArgumentParser:
@@ -162,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add(load_archives, "archives output", result)
     load.add_argument("--summary", action="store_true", help="keep only URL, length and type")
     load.add_argument("--strict", action="store_true", help="fail on a damaged file")
+    add(import_crawl, "archives label data_dir", result)
     add(check_archives, "archives output", result)
     add(sequence_files, "files", result)
     art = add(art_sql, "addresses artworks question", result)

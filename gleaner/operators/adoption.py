@@ -48,6 +48,15 @@ def archived_pages(frames: DataFrame) -> DataFrame:
     return with_hosts(records.where(is_html(F.col("content_type")) | F.col("damage").isNotNull()))
 
 
+def merge_moved_sites(sites: DataFrame, groups: DataFrame) -> DataFrame:
+    """Count the hosts of one domain that have the same ``group_host`` as a single site."""
+    return (
+        sites.join(groups, "host", "left")
+        .groupBy("tld", F.coalesce("group_host", "host").alias("host"))
+        .agg(F.bool_or("uses_bootstrap").alias("uses_bootstrap"), F.sum("n_pages").alias("n_pages"))
+    )
+
+
 def domain_usage(sites: DataFrame, *by: str) -> DataFrame:
     """Per ``tld`` and ``by``: ``n_pages``, ``n_sites`` and the sites in use, ``n_bootstrap``."""
     return sites.groupBy("tld", *by).agg(

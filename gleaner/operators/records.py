@@ -94,6 +94,27 @@ def records_from_values(rows: DataFrame, value: str = "record_text") -> DataFram
     return with_record_fields(frames.drop("block_bytes"))
 
 
+def as_crawl_records(records: DataFrame, crawl: Column) -> DataFrame:
+    """Records in the form of the table ``crawl_records``, with the label ``crawl``.
+
+    ``record_id`` is a hash of the record's file and offset, so it is the same in every run.
+    """
+    warc_header, http_header = F.col("warc_header"), F.col("http_header")
+    status = F.regexp_extract_all(http_header, F.lit(r"^HTTP/[0-9.]+ +([0-9]{3})\b"), 1)
+    return records.select(
+        F.xxhash64("file_path", "record_offset").alias("record_id"),
+        crawl.alias("crawl"),
+        "warc_type",
+        F.try_to_timestamp(header_value(warc_header, "WARC-Date")).alias("fetched_at"),
+        "url",
+        header_value(warc_header, "WARC-IP-Address").alias("ip_address"),
+        F.get(status, 0).cast("int").alias("http_status"),
+        "content_type",
+        header_value(http_header, "Location").alias("redirect_to"),
+        "payload",
+    )
+
+
 def audit_integrity(records: DataFrame) -> DataFrame:
     """Check each record's two digests, target URI and header sizes. Null means not declared."""
 

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from gleaner.operators.records import (
     RECORD_COLUMNS,
     SUMMARY_COLUMNS,
+    as_crawl_records,
     damage_report,
     file_health,
+    readable_records,
     records_from_values,
     with_record_fields,
 )
 from gleaner.sources.archives import read_archives
 from gleaner.sources.sequence_files import read_sequence_files
-from gleaner.sources.tables import replace_table
+from gleaner.sources.tables import replace_crawls, replace_table
 from gleaner.storage import materialize, require_apart
 
 
@@ -57,6 +59,16 @@ def summarize_archives(
     return load_archives(spark, pattern, output, SUMMARY_COLUMNS, strict)
 
 
+def import_crawl(spark: SparkSession, pattern: str, crawl: str, data_dir: str) -> DataFrame:
+    """Store archives as the crawl labelled ``crawl`` of the table ``crawl_records``.
+
+    The table is partitioned by crawl, and importing a label again replaces only that crawl.
+    Damaged files are logged and read up to their damage. Returns the whole table.
+    """
+    records = as_crawl_records(readable_records(read_archives(spark, pattern)), F.lit(crawl))
+    return replace_crawls(records, f"{data_dir}/crawl_records.parquet")
+
+
 def inventory(records: DataFrame) -> DataFrame:
     """Loaded records with the size and SHA-256 of each payload in place of its bytes."""
     return (

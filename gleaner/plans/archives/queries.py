@@ -1,10 +1,11 @@
 """Questions about the archives that the table ``warc_files`` holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleaner.operators.crawl_contents import top_words_per_country
 from gleaner.operators.layout import spread
-from gleaner.operators.records import audit_integrity, readable_records
+from gleaner.operators.records import as_crawl_records, audit_integrity, readable_records
 from gleaner.plans.archives.jobs import quarantine_damaged
 from gleaner.sources.archives import unpack_archives
 from gleaner.sources.tables import read_table
@@ -28,5 +29,11 @@ def crawl_top_words_per_country(spark: SparkSession, data_dir: str) -> DataFrame
     return top_words_per_country(records, read_table(spark, data_dir, "country_tlds"))
 
 
+def archived_crawl_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the archives into rows of crawl_records, each labelled by its file's top folder."""
+    records = readable_records(_frames(spark, data_dir))
+    return as_crawl_records(records, F.substring_index("file_path", "/", 1))
+
+
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_archives(spread(read_table(spark, data_dir, "warc_files")))

@@ -10,6 +10,7 @@ from gleaner.sources.archives import read_archives
 from gleaner.sources.countries import built_in_countries
 from gleaner.sources.delimited import write_quoted_ranking
 from gleaner.sources.merge_table import MergeTable
+from gleaner.sources.tables import replace_crawls
 from gleaner.storage import materialize, require_apart
 
 
@@ -45,13 +46,13 @@ def write_ratio_report(
 def store_crawl_counts(records: DataFrame, countries: DataFrame, output: str) -> DataFrame:
     """Store the site counts per domain of the crawls in ``records``; return those of all crawls."""
     sites = in_countries(adoption.site_usage(html_pages(records), "crawl"), countries)
-    return _replace_crawls(adoption.domain_usage(sites, "crawl"), f"{output}/counts_by_crawl")
+    return replace_crawls(adoption.domain_usage(sites, "crawl"), f"{output}/counts_by_crawl")
 
 
 def store_crawl_sketches(records: DataFrame, countries: DataFrame, output: str) -> DataFrame:
     """Store the site sketches of the crawls in ``records``; return those of all crawls."""
     sketches = in_countries(site_history.site_sketches(html_pages(records)), countries)
-    return _replace_crawls(sketches, f"{output}/sketches_by_crawl")
+    return replace_crawls(sketches, f"{output}/sketches_by_crawl")
 
 
 def sites_table(spark: SparkSession, output: str) -> MergeTable:
@@ -86,11 +87,3 @@ def store_lookup(lookup: DataFrame, output: str) -> DataFrame:
     country_lists.require_unique_tlds(lookup)
     lookup.write.mode("overwrite").parquet(f"{output}/country_tlds.parquet")
     return lookup
-
-
-def _replace_crawls(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite only the partitions of the crawls in ``rows``, and read the whole table."""
-    writer = rows.write.partitionBy("crawl").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
-    # Spark reads an empty partition value back as null.
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).fillna({"crawl": ""})

@@ -68,6 +68,16 @@ def bootstrap_ratio_normalized_hosts(
     return adoption.country_ratios(adoption.domain_usage(sites), countries, min_sites)
 
 
+def bootstrap_ratio_merged_redirects(
+    spark: SparkSession, data_dir: str, min_sites: int = adoption.MIN_SITES
+) -> DataFrame:
+    """Give each country domain's ratio with hosts tied by permanent redirects counted once."""
+    records, countries = crawl_tables(spark, data_dir)
+    groups = crawl_contents.redirect_groups(records)
+    sites = adoption.merge_moved_sites(country_sites(records, countries), groups)
+    return adoption.country_ratios(adoption.domain_usage(sites), countries, min_sites)
+
+
 def bootstrap_ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every country domain's ratio a 95% interval, so that small ones needn't be cut off."""
     sites = country_sites(*crawl_tables(spark, data_dir))

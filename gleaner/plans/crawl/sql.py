@@ -194,6 +194,14 @@ WITH RECURSIVE redirects AS (
 SELECT host, min(other) AS group_host, count(*) AS group_size FROM reached GROUP BY host
 """
 
+BOOTSTRAP_RATIO_MERGED_REDIRECTS = f"""{_PAGES}
+SELECT tld, country, count(DISTINCT coalesce(group_host, host)) AS n_sites,
+    count(DISTINCT coalesce(group_host, host)) FILTER (uses) AS n_bootstrap,
+    n_bootstrap / n_sites AS ratio
+FROM country_pages LEFT JOIN ({SITE_REDIRECT_GROUPS}) USING (host)
+GROUP BY tld, country HAVING n_sites >= 100
+"""
+
 RESPONSE_SIZES = """
 SELECT crawl, content_type, lower(split_part(nullif(content_type, ''), ';', 1)) AS mime,
     octet_length(payload) AS size

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators import recommendations
-from gleaner.operators.factorization import FactorModel, fit_factors, fold_in_users
+from gleaner.operators.factorization import TrainingSet, fold_in_users
 from gleaner.plans.clicks.inputs import click_sets
 from gleaner.plans.clicks.jobs import load_function_index
 from gleaner.plans.recommender import jobs, tuning
@@ -58,14 +58,14 @@ def recommend_functions(spark: SparkSession, data_dir: str, output: str | None =
 
 def recommend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give recruiters ten promising candidates for every vacancy who haven't clicked it yet."""
-    ratings = _ratings(spark, data_dir, "job_clicks_train")
-    lists = recommendations.users_for_items(fit_factors(ratings), ratings)
+    training = _training_set(spark, data_dir)
+    lists = recommendations.users_for_items(training.fit(), training.pairs)
     return lists.withColumnsRenamed(jobs.VACANCY_NAMES)
 
 
 def similar_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every vacancy the five whose factors point most nearly the same way."""
-    similar = recommendations.similar_items(_vacancy_model(spark, data_dir))
+    similar = recommendations.similar_items(_training_set(spark, data_dir).fit())
     return similar.toDF("vacancy_number", "rank", "similar_vacancy", "similarity")
 
 
@@ -77,10 +77,9 @@ def popular_vacancies_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_validation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every pair of the validation clicks, marking those that the model doesn't know."""
-    pairs = _ratings(spark, data_dir, "job_clicks_val")
+    model = _training_set(spark, data_dir).fit()
     return (
-        _vacancy_model(spark, data_dir)
-        .score(pairs, "user", "item")
+        model.score(_ratings(spark, data_dir, "job_clicks_val"), "user", "item")
         .select("user", "item", "rating", F.col("score").isNotNull().alias("known"), "score")
         .withColumnsRenamed(jobs.VACANCY_NAMES)
     )
@@ -88,23 +87,30 @@ def score_validation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_candidate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give candidates who arrived after training their own factors, beside the vacancies' own."""
-    model = _vacancy_model(spark, data_dir)
-    known = model.users.select(F.col("id").alias("user"))
-    arrivals = _ratings(spark, data_dir, "job_clicks_val").join(known, "user", "left_anti")
+    model = _training_set(spark, data_dir).fit()
+    arrivals = model.of_unknown_users(_ratings(spark, data_dir, "job_clicks_val"))
     return model.items.select(F.lit("vacancy").alias("side"), "*").union(
         fold_in_users(arrivals, model.items).select(F.lit("candidate"), "*")
     )
 
 
+def recommend_for_new_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give candidates who arrived after training ten unseen vacancies, without a new fit."""
+    model = _training_set(spark, data_dir).fit()
+    arrivals = model.of_unknown_users(_ratings(spark, data_dir, "job_clicks_val"))
+    newcomers = materialize(fold_in_users(arrivals, model.items))
+    lists = recommendations.items_for_users(newcomers, model.items, arrivals)
+    return lists.withColumnsRenamed(jobs.VACANCY_NAMES)
+
+
 def recommender_evaluation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Grade each candidate's list on the validation clicks, against listing what is popular."""
-    return jobs.evaluate_against_popularity(
-        _vacancy_model(spark, data_dir),
-        *click_sets(spark, data_dir),
-        output or scratch_folder(spark, "evaluation"),
-    )
+    output = output or scratch_folder(spark, "evaluation")
+    training = _training_set(spark, data_dir)
+    validation = read_table(spark, data_dir, "job_clicks_val")
+    return jobs.evaluate_against_popularity(training.fit(), training.pairs, validation, output)
 
 
 def als_parameter_search(
@@ -119,5 +125,5 @@ def _ratings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return jobs.vacancy_ratings(read_table(spark, data_dir, table))
 
 
-def _vacancy_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    return fit_factors(_ratings(spark, data_dir, "job_clicks_train"))
+def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    return TrainingSet(_ratings(spark, data_dir, "job_clicks_train"))

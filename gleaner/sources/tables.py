@@ -46,6 +46,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_crawls(rows: DataFrame, path: str) -> DataFrame:
+    """In a table partitioned by ``crawl``, replace the crawls that ``rows`` has. Returns it all."""
+    writer = rows.write.partitionBy("crawl").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    # Spark reads an empty partition value back as null.
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).fillna({"crawl": ""})
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:

@@ -38,6 +38,14 @@ def test_archive_commands(run, inbox, tmp_path):
     assert [row[1] for row in run("check-archives", inbox, tmp_path / "health")] == [4]
 
 
+def test_imported_crawls_can_be_queried_and_imported_again(run, inbox, tmp_path):
+    for label, n_sites in [("2025-01", 2), ("2025-02", 9), ("2025-02", 3)]:
+        (inbox / "a.warc").write_bytes(sites("nl", 0, n_sites))
+        run("import-crawl", inbox, label, tmp_path)
+    profile = run("query", "mime_type_profile", tmp_path)
+    assert [(row[0], row[2]) for row in profile] == [("2025-01", 2), ("2025-02", 3)]
+
+
 def test_sequence_files_command(spark, run, tmp_path):
     pairs = spark.sparkContext.parallelize([(2**40, response("http://a.xa/", "é").decode())], 1)
     pairs.saveAsSequenceFile(str(tmp_path / "seq"))

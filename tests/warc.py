@@ -59,7 +59,8 @@ class Record:
         lead, gap, rest = self.block.partition(b"\r\n\r\n")
         is_http = gap and self.fields.get("content-type", "").startswith("application/http")
         self.http_header, self.payload = (lead + gap, rest) if is_http else (b"", self.block)
-        self.content_type = _fields(self.http_header).get("content-type")
+        self.http_fields = _fields(self.http_header)
+        self.content_type = self.http_fields.get("content-type")
         mime = self.content_type.split(";")[0].lower() if self.content_type else None
         self.summary = (self.url, len(self.payload) if is_http else None, mime)
         self.host = ((self.url or "").split("/") + ["", ""])[2]
