@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleaner.operators.layout import lookup_join
 from gleaner.operators.proximity import finite_points, grid_cell, near_pairs, outline
-from gleaner.storage import materialize
+from gleaner.storage import materialize, materialize_as_table
 
 TASK_EDGES = 500_000
 
@@ -29,16 +29,17 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     edges = materialize(_distinct_links(edges))
     contractions = []
     while edges.count() > task_edges:
-        leaders = materialize(_choose_leaders(edges, salt=len(contractions)))
+        leaders = materialize_as_table(_choose_leaders(edges, salt=len(contractions)))
         contractions.append(leaders)
         for end, other in (("a", "b"), ("b", "a")):
             renamed = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = renamed.select(other, F.col("leader").alias(end))
-        edges = materialize(_distinct_links(edges))
+        edges = materialize_as_table(_distinct_links(edges))
 
     labels = edges.coalesce(1).mapInArrow(_label_nodes, edges.toDF("node", "component").schema)
     for leaders in reversed(contractions):
-        labels = lookup_join(leaders, labels.toDF("leader", "component"), "leader", "left").select(
+        of_leaders = materialize_as_table(labels).withColumnRenamed("node", "leader")
+        labels = leaders.join(of_leaders, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return labels

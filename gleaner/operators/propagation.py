@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.operators.proximity import finite_points, grid_cell, near_pairs, outline
-from gleaner.storage import materialize
+from gleaner.storage import materialize_as_table
 
 _UNREACHED = 2**31 - 1
 # Points are ordered along strips this many margins wide, so that a batch covers a compact area.
@@ -33,7 +33,7 @@ def propagate_labels(sources: DataFrame, points: DataFrame, margin: float) -> Da
         stepped = _step(state, frontier, margin).orderBy(
             grid_cell(F.col("y"), _STRIP_WIDTH * margin), "x", "y"
         )
-        searched = materialize(
+        searched = materialize_as_table(
             stepped.mapInArrow(
                 lambda batches: (_search_batch(batch, margin) for batch in batches), stepped.schema
             )
@@ -59,6 +59,8 @@ def _step(state: DataFrame, frontier: DataFrame, margin: float) -> DataFrame:
 
 def _search_batch(batch: pa.RecordBatch, margin: float) -> pa.RecordBatch:
     """Dijkstra's search from the improved points of a batch over its other points."""
+    if not batch["improved"].true_count:
+        return batch
     columns = batch.to_pydict()
     x, y, hops, label, improved = columns.values()
     unsettled = defaultdict(list)

@@ -29,6 +29,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state of a loop: a little slower, but Spark learns its size.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies estimates. In a
+    loop their digits would double with every pass, until planning takes longer than the work.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'pass')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
     folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -52,6 +52,12 @@ def components_of(nodes, links):
     return groups_of(label.items())
 
 
+def assert_estimates_do_not_compound(result):
+    """A size estimate whose digits multiply with every pass would stall long searches."""
+    estimate = result._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(estimate)) < 40
+
+
 @pytest.mark.parametrize("margin", [2.5, 10.0])
 def test_grid_join_finds_each_near_pair_once(spark, margin):
     left, right = scatter(1, 200, 40) + FAR_OFF, scatter(2, 300, 40) + FAR_OFF + [(0.0, -0.0)] * 90
@@ -92,8 +98,10 @@ def test_components_of_chains_stars_and_loops(spark, task_edges):
     links += [("hub", f"spoke{i}") for i in range(300)] + [("hub", "spoke0"), ("spoke0", "hub")]
     links += [tuple(f"n{i}" for i in rng.sample(range(300), 2)) for _ in range(170)]
     edges = spark.createDataFrame([*links, ("alone", "alone")], "a string, b string")
-    found = rows_of(connected_components(edges, task_edges))
-    assert groups_of(found) == components_of({node for link in links for node in link}, links)
+    found = connected_components(edges, task_edges)
+    nodes = {node for link in links for node in link}
+    assert groups_of(rows_of(found)) == components_of(nodes, links)
+    assert_estimates_do_not_compound(found)
 
 
 @pytest.mark.parametrize("margin", [4.0, 5.0])
@@ -119,4 +127,6 @@ def test_labels_spread_by_fewest_hops_then_by_name(spark, layout):
 
     labelled = spark.createDataFrame(sources, "x double, y double, label string")
     with settings(spark, layout):
-        assert_same_rows(rows_of(propagate_labels(labelled, table(spark, points), 5.0)), expected)
+        reached = propagate_labels(labelled, table(spark, points), 5.0)
+    assert_same_rows(rows_of(reached), expected)
+    assert_estimates_do_not_compound(reached)
