@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gleaner.functions.headers import EMPTY_LINE
+from gleaner.sources.feeds import FILES_PER_BATCH, arriving_files
 from gleaner.sources.framing import DamagedArchive, read_frames
-from gleaner.sources.tables import FILES_PER_BATCH
 
 BATCH_BYTES = 8 << 20
 
@@ -55,12 +55,8 @@ def stream_archives(
     spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Like ``read_archives``, as a stream that takes up each new file once."""
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema(_LISTING_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(pattern)
-    )
+    reader = arriving_files(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
+    listing = reader.option("recursiveFileLookup", True).load(pattern)
     return _frames(_file_uris(listing), strict=False)
 
 

@@ -1,11 +1,19 @@
-"""Live sources of text lines."""
+"""Live sources: folders that files arrive in, and sockets."""
 
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from gleaner.sources.tables import FILES_PER_BATCH
+FILES_PER_BATCH = 1000
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes up each file once, at most ``files_per_batch`` at a time."""
+    # By default Spark silently ignores a file that is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_lines(
@@ -20,5 +28,5 @@ def stream_lines(
     if address.scheme == "socket":
         reader = spark.readStream.format("socket").option("includeTimestamp", True)
         return reader.load(host=address.hostname, port=address.port).toDF("line", "received_at")
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
+    lines = arriving_files(spark, files_per_batch).text(source)
     return lines.select(F.col("value").alias("line"), F.current_timestamp().alias("received_at"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleaner.sources.feeds import FILES_PER_BATCH, arriving_files
+
 _CLICKS = (
     "click_id bigint, clicked_at timestamp, candidate_number bigint, vacancy_number bigint, "
     "function_name string, ecom_action int"
@@ -32,8 +34,6 @@ SCHEMAS = {
     "job_clicks_val": _CLICKS,
 }
 
-FILES_PER_BATCH = 1000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
@@ -60,7 +60,4 @@ def stream_table(
     """Follow one table as a stream: its present files, then any that are added."""
     # The stream source takes a plain path for a folder. A pattern can match a single file too.
     pattern = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return arriving_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)

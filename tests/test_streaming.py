@@ -1,5 +1,6 @@
 """Streams give the same tables whatever their batches, and whenever they are stopped."""
 
+import os
 import random
 import time
 
@@ -146,6 +147,18 @@ def test_a_timed_run_waits_for_input_until_its_time_is_up(spark, tmp_path):
     assert rows_of(counts) == [] and not spark.streams.active
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    inbox, output = tmp_path / "lines", str(tmp_path / "out")
+    inbox.mkdir()
+    (inbox / "new.txt").write_text("new\n")
+    text.track_word_counts(stream_lines(spark, str(inbox)), output, BACKFILL)
+    (inbox / "old.txt").write_text("old\n")
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(inbox / "old.txt", (a_year_ago, a_year_ago))
+    counts = text.track_word_counts(stream_lines(spark, str(inbox)), output, BACKFILL)
+    assert rows_of(counts) == [("new", 1), ("old", 1)]
+
+
 def test_a_socket_source_has_the_columns_of_a_folder_source(spark, tmp_path):
     # The stream is never started, so nothing connects to this made-up address.
     socket = stream_lines(spark, "socket://feed.example:9999")
