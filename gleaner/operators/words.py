@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.text import contains_any, first_keyword_in, keywords_in, tokens, word_base
+from gleaner.operators.layout import evaluate_once
 
 KEYWORDS = ("romeo", "julia")
 # 2^16 buckets: a standard error of 0.4% in at most 64 KB per sketch.
@@ -24,6 +25,11 @@ def count_words(lines: DataFrame, *by: str) -> DataFrame:
     return tokenize(lines, *by).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
+def lines_with_keywords(lines: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
+    """The only lines that are worth splitting when just the keywords are counted."""
+    return lines.where(contains_any(F.col("line"), keywords, ignore_case=True))
+
+
 def variants_of_keywords(counts: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """The counted words that hold a ``keyword``, once for each keyword that they hold."""
     word = F.col("word")
@@ -44,7 +50,7 @@ def total_keywords(counts: DataFrame, keywords: Sequence[str] = KEYWORDS) -> Dat
 def count_first_matches(lines: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Count keywords in one pass, crediting each token to the first listed one that it holds."""
     return (
-        tokenize(lines.where(contains_any(F.col("line"), keywords, ignore_case=True)))
+        tokenize(lines_with_keywords(lines, keywords))
         .select(first_keyword_in(F.col("word"), keywords).alias("keyword"))
         .dropna()
         .groupBy("keyword")
@@ -76,7 +82,7 @@ def first_matches_per_file(lines: DataFrame, keywords: Sequence[str] = KEYWORDS)
 def group_variants(counts: DataFrame) -> DataFrame:
     """Merge counted words that differ only in ASCII case and surrounding punctuation."""
     return (
-        counts.withColumn("base", word_base(F.col("word")))
+        evaluate_once(counts, base=word_base(F.col("word")))
         .where(F.col("base") != "")
         .groupBy("base")
         .agg(

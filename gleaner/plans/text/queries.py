@@ -10,7 +10,7 @@ from gleaner.sources.tables import read_table
 
 def keyword_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every spelling in which the two names occur, with its count."""
-    lines = read_table(spark, data_dir, "corpus_lines")
+    lines = words.lines_with_keywords(read_table(spark, data_dir, "corpus_lines"))
     return words.variants_of_keywords(words.count_words(lines))
 
 

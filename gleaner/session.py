@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small, cached stream batch have few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketch aggregates fall back to sorting beyond this many groups per task; Spark's is 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Keeps streaming state, such as the hosts seen so far, off the heap.

@@ -40,7 +40,7 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -53,7 +53,7 @@ class MergeTable:
         """The table after its last complete merge. Filters on keys reach the Parquet scans."""
         parts = self._parts()
         rows = self._scan(parts)
-        return self._combine(rows) if len(parts) > 1 else rows
+        return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def merge(self, rows: DataFrame, number: int | None = None) -> bool:
         """Apply ``rows`` as merge ``number``, by default the next. False if it was done before."""
@@ -71,7 +71,8 @@ class MergeTable:
             rows = self._scan(folded).unionByName(rows)
         first = folded[0].first if folded else number
         path = f"{self._path}/merges-{first}-{number}-level{level}-{uuid.uuid4().hex}"
-        writer = self._combine(rows).write
+        # Either way a shuffle comes last, so adaptive execution picks the number of files.
+        writer = (self._combine(rows) if self._combine else rows.hint("rebalance")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._written_here.add(path)
         if folded:

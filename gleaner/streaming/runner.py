@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gleaner.sources.merge_table import MergeTable
 
@@ -27,7 +27,7 @@ class Schedule:
 
     @classmethod
     def timed(cls, seconds: float = TIMED_RUN_SECONDS) -> "Schedule":
-        """Run for a set time, whether or not input is left."""
+        """Run for a set time, and to the end of the batch then under way."""
         return cls(seconds=seconds)
 
 
@@ -53,6 +53,7 @@ def run_stream(writer: DataStreamWriter, output: str, schedule: Schedule = TO_TH
             query.processAllAvailable()
         else:
             query.awaitTermination(schedule.seconds)
+            _finish_batch(query)
     finally:
         query.stop()
 
@@ -83,3 +84,16 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
+
+
+def _finish_batch(query: StreamingQuery) -> None:
+    """Wait for the running batch. Stopping it would be safe, but the next run would redo it."""
+
+    def last_finished() -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    before = last_finished()
+    while query.status["isTriggerActive"] and last_finished() == before:
+        if query.awaitTermination(0.02):
+            return

@@ -56,3 +56,10 @@ def test_folding_keeps_the_rows_and_removes_only_this_runs_folders(spark, tmp_pa
     assert dict(rows_of(table.read())) == expected
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 3
     assert earlier.exists() and len(list(tmp_path.glob("*/merges-*"))) <= 6
+
+
+def test_without_a_rule_rows_are_appended_in_few_files(spark, tmp_path):
+    table = merge_table.MergeTable(spark, str(tmp_path), "id bigint")
+    table.merge(spark.range(20, numPartitions=20))
+    table.merge(spark.range(20, numPartitions=20))
+    assert (table.read().count(), len(table.read().inputFiles())) == (40, 2)

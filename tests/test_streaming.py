@@ -169,6 +169,7 @@ def test_a_run_whose_time_is_up_in_the_middle_of_the_input_is_resumed(spark, tmp
     for number in range(12):
         add_rows(tmp_path, "corpus_lines", [{"line": f"every {number:02}"}])
     lines = stream_table(spark, str(tmp_path), "corpus_lines", files_per_batch=1)
-    text.track_word_counts(lines, str(tmp_path / "out"), Schedule(interval=None, seconds=1))
+    begun = text.track_word_counts(lines, str(tmp_path / "out"), Schedule(interval=None, seconds=1))
+    assert not begun.isEmpty()
     counts = text.track_word_counts(lines, str(tmp_path / "out"), BACKFILL)
     assert rows_of(counts) == [(f"{number:02}", 1) for number in range(12)] + [("every", 12)]
