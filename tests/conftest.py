@@ -1,5 +1,7 @@
 """One Spark session and two folders of tables for all tests."""
 
+from contextlib import chdir
+
 import pytest
 
 from gleaner.session import build_session
@@ -9,16 +11,15 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    overrides = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started elsewhere, so that tasks can't import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("tests", overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 
