@@ -6,45 +6,60 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.operators.layout import lookup_join
 from gleaner.operators.proximity import finite_points, grid_cell, near_pairs, outline
 from gleaner.storage import materialize, materialize_as_table
 
-TASK_EDGES = 500_000
+CHUNK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Label each ``node`` of the links ``(a, b)`` with a ``component``: one of its nodes.
 
     Direction and repeats don't matter, and links from a node to itself are ignored.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every
-    node merges into whichever of itself and its neighbours hashes lowest. That takes a number
-    of passes logarithmic in the size, even for long chains, and hubs cost only a partial
-    aggregate. Once at most ``task_edges`` links remain, one task finishes them.
+    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020) until
+    no link is left. In each pass every task connects its own links, ``chunk_edges`` at a time,
+    and a node merges into the lowest-hashing node that it reaches in any chunk. That takes a
+    number of passes logarithmic in the size, even for long chains, and hubs cost only a partial
+    aggregate.
     """
     edges = materialize(_distinct_links(edges))
     contractions = []
-    while edges.count() > task_edges:
-        leaders = materialize_as_table(_choose_leaders(edges, salt=len(contractions)))
+    while not contractions or not edges.isEmpty():
+        leaders = materialize_as_table(_choose_leaders(edges, len(contractions), chunk_edges))
         contractions.append(leaders)
         for end, other in (("a", "b"), ("b", "a")):
             renamed = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = renamed.select(other, F.col("leader").alias(end))
         edges = materialize_as_table(_distinct_links(edges))
 
-    labels = edges.coalesce(1).mapInArrow(_label_nodes, edges.toDF("node", "component").schema)
+    labels = contractions.pop().toDF("node", "component")
     for leaders in reversed(contractions):
-        of_leaders = materialize_as_table(labels).withColumnRenamed("node", "leader")
-        labels = leaders.join(of_leaders, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        of_leaders = leaders.join(labels.toDF("leader", "component"), "leader", "left")
+        component = F.coalesce("component", "leader").alias("component")
+        labels = materialize_as_table(of_leaders.select("node", component))
     return labels
 
 
+def lowest_reachable(n_nodes: int, links: np.ndarray) -> np.ndarray:
+    """Within one task: for each node, the lowest that the ``2 x n`` array of links connects it to.
+
+    Roots are hooked under lower roots and the trees flattened, until no link spans two trees.
+    """
+    root = np.arange(n_nodes)
+    while links.size:
+        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        links = root[links]
+        links = links[:, links[0] != links[1]]
+    return root
+
+
 def point_clusters(points: DataFrame, point_id: str, margin: float) -> DataFrame:
     """Add a ``component`` that is equal for points connected by chains of near neighbours.
 
@@ -72,32 +87,32 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        )
-    )
+def _choose_leaders(edges: DataFrame, salt: int, chunk_edges: int) -> DataFrame:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            for start in range(0, len(batch), chunk_edges):
+                chunk.append(batch.slice(start, chunk_edges))
+                if sum(map(len, chunk)) >= chunk_edges:
+                    yield _chunk_leaders(pa.concat_batches(chunk))
+                    chunk = []
+        if chunk:
+            yield _chunk_leaders(pa.concat_batches(chunk))
+
+    def salted_hash(node: str) -> Column:
+        return F.xxhash64(F.lit(salt), node).alias(f"{node}_hash")
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
+        edges.select("a", "b", salted_hash("a"), salted_hash("b"))
+        .mapInArrow(connect, edges.toDF("node", "leader").schema)
         .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("leader"))
+        .agg(F.min_by("leader", salted_hash("leader")).alias("leader"))
     )
 
 
-def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook roots under lower roots and flatten the trees, until no link spans two trees."""
-    if not (batches := list(batches)):
-        return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-    nodes = ends.unique().sort()
-    links = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
-    while links.size:
-        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        links = root[links]
-        links = links[:, links[0] != links[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+def _chunk_leaders(links: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([links["a"], links["b"]])
+    hashes = pa.concat_arrays([links["a_hash"], links["b_hash"]])
+    nodes = ends.take(pc.sort_indices(hashes)).unique()
+    root = lowest_reachable(len(nodes), pc.index_in(ends, nodes).to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": nodes, "leader": nodes.take(root)})

@@ -91,14 +91,14 @@ def test_nearest_point_in_crowds_and_in_open_country(spark):
     assert_same_rows(rows_of(nearest(table(spark, probes), table(spark, targets), 250.0)), expected)
 
 
-@pytest.mark.parametrize("task_edges", [40, 10_000])
-def test_components_of_chains_stars_and_loops(spark, task_edges):
+@pytest.mark.parametrize("chunk_edges", [40, 10_000])
+def test_components_of_chains_stars_and_loops(spark, chunk_edges):
     rng = random.Random(0)
     links = [(f"chain{i}", f"chain{i + 1}") for i in range(400)]
     links += [("hub", f"spoke{i}") for i in range(300)] + [("hub", "spoke0"), ("spoke0", "hub")]
     links += [tuple(f"n{i}" for i in rng.sample(range(300), 2)) for _ in range(170)]
     edges = spark.createDataFrame([*links, ("alone", "alone")], "a string, b string")
-    found = connected_components(edges, task_edges)
+    found = connected_components(edges, chunk_edges)
     nodes = {node for link in links for node in link}
     assert groups_of(rows_of(found)) == components_of(nodes, links)
     assert_estimates_do_not_compound(found)
