@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,6 +41,20 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize_as_table``, for steps with large shuffles, whose files Spark then frees.
+
+    It otherwise keeps them on the executors' disks until their plan is garbage-collected.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize_as_table(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
     folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
