@@ -5,10 +5,61 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import decontamination, secret_scan, token_counts
+from gleaner.llm import (
+    decontamination,
+    embedding_dedup,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+    tokenizing,
+    toxicity,
+)
 from gleaner.llm.corpus import read_corpus_table
+from gleaner.llm.spans import total_length
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+PACKING_VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
+SEQUENCE_TOKENS = 4096
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.98 or more within its label, and its group."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicate_vectors(vectors, within="label")
+
+
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words in repeated 35-word windows, and a digest of the other words."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeated_words(docs).select(
+        "doc_id",
+        "n_words",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_byte_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes in repeated 400-byte strings, and a digest of the other bytes."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return suffix_dedup.remove_repeated_bytes(docs).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group at a similarity of 0.85 or more on three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicates(docs, shingle_words=3, threshold=0.85)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +97,25 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality by each co-trained view and by both, and whether it is kept."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.score_quality(docs, labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability of each kind of toxicity and of any, and the verdict."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_chain(spark, data_dir))
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every piece of every document in sequences of at most 4096 tokens."""
+    return sequence_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +124,20 @@ def document_token_counts(
     return token_counts.count_tokens(read_corpus_table(spark, data_dir, "documents"), scores)
 
 
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
+    """The chain that the labelled documents of a folder teach."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    categories = [*toxicity.CATEGORY_WORDS, "toxic"]
+    return toxicity.fit_chain(docs, toxicity.category_labels(docs, labels), categories)
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack ``docs``, with a checksum in place of each piece's ids."""
+    vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
+    pieces = tokenizing.token_pieces(docs, vocabulary, END_ID, SEQUENCE_TOKENS, by_word=True)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
