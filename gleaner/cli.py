@@ -11,15 +11,18 @@ from gleaner.functions.html import BOOTSTRAP_FILES, StylesheetRule
 from gleaner.operators.adoption import MIN_SITES
 from gleaner.operators.words import KEYWORDS
 from gleaner.plans.archives import jobs as archive_jobs
+from gleaner.plans.archives import sequence_jobs
 from gleaner.plans.catalog import all_queries
 from gleaner.plans.crawl import jobs as crawl_jobs
 from gleaner.plans.geo import jobs as geo_jobs
 from gleaner.plans.recommender import jobs as recommender_jobs
 from gleaner.plans.text import jobs as text_jobs
 from gleaner.session import build_session
+from gleaner.sources import blocks
 from gleaner.sources.archives import read_archives, stream_archives
 from gleaner.sources.countries import read_countries
 from gleaner.sources.feeds import stream_lines
+from gleaner.sources.merge_table import MergeTable
 from gleaner.streaming import crawl as crawl_streams
 from gleaner.streaming import text as text_streams
 from gleaner.streaming import trades as trade_streams
@@ -47,7 +50,8 @@ def ratio_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def follow_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the Bootstrap ratios current while archive files arrive."""
-    frames, countries = stream_archives(spark, args.archives), read_countries(spark, args.countries)
+    frames = stream_archives(spark, args.archives, keep=blocks.page_heads)
+    countries = read_countries(spark, args.countries)
     schedule, rule = Schedule(seconds=args.seconds), StylesheetRule(args.needles)
     return crawl_streams.track_ratios(
         frames, countries, args.output, schedule, args.min_sites, rule
@@ -67,19 +71,28 @@ def import_crawl(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def check_archives(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the damaged archive files, with a reason each."""
-    health = archive_jobs.quarantine_damaged(read_archives(spark, args.archives), args.output)
-    return health.where("damaged")
+    frames = read_archives(spark, args.archives, keep=blocks.no_blocks)
+    return archive_jobs.quarantine_damaged(frames, args.output).where("damaged")
+
+
+def convert_archives(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store archive files as SequenceFiles, which many tasks can read at once."""
+    records = sequence_jobs.convert_archives(spark, args.archives, args.output)
+    return records.select("file_path", "seq_file", "record_key", "url")
 
 
 def sequence_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Summarise the archive records that SequenceFiles hold."""
-    return archive_jobs.summarize_sequence_files(spark, args.files)
+    """Summarise or audit the archive records that SequenceFiles hold."""
+    if args.audit:
+        return sequence_jobs.audit_sequence_files(spark, args.files)
+    return sequence_jobs.summarize_sequence_files(spark, args.files)
 
 
 def art_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL over the views addresses, artworks and matches, made from two CSV exports."""
     addresses = geo_jobs.load_addresses(spark, args.addresses, multiline=not args.splittable)
-    return geo_jobs.ask(geo_jobs.load_artworks(spark, args.artworks), addresses, args.question)
+    artworks = geo_jobs.load_artworks(spark, args.artworks, multiline=not args.splittable)
+    return geo_jobs.ask(artworks, addresses, args.question)
 
 
 def word_count(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -116,6 +129,12 @@ def top_materials(spark: SparkSession, args: Namespace) -> DataFrame:
     return trade_streams.track_leaders(feed, args.output, schedule, echo=True)
 
 
+def obsolete_folders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders of a stream's table that earlier runs left behind and that can go."""
+    folders = MergeTable(spark, args.table, schema="").obsolete_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and save the vacancy model from a Parquet click log."""
     return recommender_jobs.train_vacancy_model(spark.read.parquet(args.clicks), args.model).factors
@@ -173,15 +192,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on a damaged file")
     add(import_crawl, "archives label data_dir", result)
     add(check_archives, "archives output", result)
-    add(sequence_files, "files", result)
+    add(convert_archives, "archives output", result)
+    pairs = add(sequence_files, "files", result)
+    pairs.add_argument("--audit", action="store_true", help="check digests, URIs and header sizes")
     art = add(art_sql, "addresses artworks question", result)
-    art.add_argument("--splittable", action="store_true", help="no address has a line break")
+    art.add_argument("--splittable", action="store_true", help="no value has a line break")
     add(word_count, "input output", result)
     add(keyword_count, "input output", keywords, result)
     add(keyword_totals, "counts", keywords, result)
     add(follow_words, "source output", timed, result)
     add(follow_sales, "source output", timed, result)
     add(top_materials, "source output", timed, result)
+    add(obsolete_folders, "table", result)
     add(train, "clicks model", result)
     add(recommend, "model clicks output", result)
     _add_queries(add(query, ""), result)

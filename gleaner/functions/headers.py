@@ -33,9 +33,9 @@ def media_type(content_type: Column) -> Column:
     return F.when(content_type != "", lower(F.substring_index(content_type, ";", 1)))
 
 
-def digest_matches(declared: Column, data: Column) -> Column:
-    """Whether ``declared`` is the base-32 SHA-1 of ``data``. Null unless labelled ``sha1:``."""
-    computed = F.concat(F.lit(_SHA1_LABEL), _hex_to_base32(F.sha1(data)))
+def digest_matches(declared: Column, sha1: Column) -> Column:
+    """Whether ``declared`` is this hex digest in base 32. Null unless labelled ``sha1:``."""
+    computed = F.concat(F.lit(_SHA1_LABEL), _hex_to_base32(sha1))
     return F.when(declared.startswith(_SHA1_LABEL), ascii_lower(declared)) == computed
 
 

@@ -38,14 +38,15 @@ def flag_pages(pages: DataFrame, rule: StylesheetRule = BOOTSTRAP) -> DataFrame:
     return pages.withColumn("uses_bootstrap", rule.matches_page(F.col("payload")))
 
 
-def archived_pages(frames: DataFrame) -> DataFrame:
-    """The HTML pages in archive frames, plus one row per damaged file.
+def archived_pages(frames: DataFrame, countries: DataFrame) -> DataFrame:
+    """The HTML pages of country domains in archive frames, plus one row per damaged file.
 
     Only the latter have a ``damage`` report. Carrying them along lets one pass over the archives
     give both a result and the list of files that it could not read to their end.
     """
     records = with_record_fields(frames).withColumn("damage", damage_report())
-    return with_hosts(records.where(is_html(F.col("content_type")) | F.col("damage").isNotNull()))
+    pages = with_hosts(records.where(is_html(F.col("content_type")) | F.col("damage").isNotNull()))
+    return pages.join(countries, "tld", "left").where("country IS NOT NULL OR damage IS NOT NULL")
 
 
 def merge_moved_sites(sites: DataFrame, groups: DataFrame) -> DataFrame:

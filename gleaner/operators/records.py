@@ -32,12 +32,12 @@ def with_record_fields(frames: DataFrame) -> DataFrame:
     an HTTP header, the ``payload`` is the whole block, and its ``length`` and ``mime`` are null.
     """
     warc_header = decode_utf8(F.col("header"))
-    block_bytes = F.octet_length("block")
+    kept_bytes = F.octet_length("block")
     lead_bytes = F.octet_length(F.substring_index(F.col("block").cast("string"), EMPTY_LINE, 1))
     is_http = header_value(warc_header, "Content-Type").startswith("application/http")
     measured = evaluate_once(
         frames,
-        http_header_bytes=F.when(is_http & (lead_bytes < block_bytes), lead_bytes + len(EMPTY_LINE))
+        http_header_bytes=F.when(is_http & (lead_bytes < kept_bytes), lead_bytes + len(EMPTY_LINE)),
     )
 
     http_header_bytes = F.col("http_header_bytes")
@@ -52,7 +52,7 @@ def with_record_fields(frames: DataFrame) -> DataFrame:
             "content_type": content_type,
             "mime": media_type(content_type),
             "payload": F.substr("block", F.coalesce(http_header_bytes, F.lit(0)) + 1),
-            "length": (block_bytes - http_header_bytes).cast("bigint"),
+            "length": (F.col("block_bytes") - http_header_bytes).cast("bigint"),
         }
     )
 
@@ -70,28 +70,31 @@ def damage_report() -> Column:
     return F.when(F.col("damage").isNotNull(), report)
 
 
-def records_from_values(rows: DataFrame, value: str = "record_text") -> DataFrame:
-    """Add the fields of the record that each text ``value`` starts with, and ``readable``.
+def records_from_values(rows: DataFrame, value: str = "record") -> DataFrame:
+    """Add the fields of the record that each binary ``value`` starts with, and ``readable``.
 
     The fields are null unless that record is complete and well-formed.
     """
-    headed = evaluate_once(rows, header=F.regexp_extract(value, f"^{WARC_HEADER}", 0))
-    declared = header_value(F.col("header"), "Content-Length")
+    data = F.col(value)
+    lead_bytes = F.octet_length(F.substring_index(data.cast("string"), EMPTY_LINE, 1))
+    headed = evaluate_once(rows, header=F.substring(data, F.lit(1), lead_bytes + len(EMPTY_LINE)))
+    well_formed = F.regexp_extract(decode_utf8(F.col("header")), f"^{WARC_HEADER}", 0)
+    declared = header_value(well_formed, "Content-Length")
     measured = evaluate_once(
         headed, block_bytes=F.regexp_extract(declared, r"^[0-9]+\z", 0).try_cast("int")
     )
 
-    data, block_start = F.col(value).cast("binary"), F.octet_length("header") + 1
+    block_start = F.octet_length("header") + 1
     closing = F.substring(data, F.try_add(block_start, "block_bytes"), F.lit(len(EMPTY_LINE)))
     readable = closing.eqNullSafe(F.lit(EMPTY_LINE.encode()))
     frames = measured.withColumns(
         {
             "readable": readable,
-            "header": F.when(readable, F.col("header").cast("binary")),
+            "header": F.when(readable, F.col("header")),
             "block": F.when(readable, F.substring(data, block_start, F.col("block_bytes"))),
         }
     )
-    return with_record_fields(frames.drop("block_bytes"))
+    return with_record_fields(frames)
 
 
 def as_crawl_records(records: DataFrame, crawl: Column) -> DataFrame:
@@ -115,20 +118,27 @@ def as_crawl_records(records: DataFrame, crawl: Column) -> DataFrame:
     )
 
 
-def audit_integrity(records: DataFrame) -> DataFrame:
-    """Check each record's two digests, target URI and header sizes. Null means not declared."""
+def with_digests(records: DataFrame) -> DataFrame:
+    """Add ``block_sha1`` and ``payload_sha1`` to whole records, as the archive reader can."""
+    return records.withColumns({"block_sha1": F.sha1("block"), "payload_sha1": F.sha1("payload")})
 
-    def digest_ok(field: str, data: str) -> Column:
-        return digest_matches(header_value(F.col("warc_header"), field), F.col(data))
+
+def audit_integrity(records: DataFrame, *kept: str | Column) -> DataFrame:
+    """Beside the ``kept`` columns, check each record's two digests, target URI and header sizes.
+
+    The records must have their computed digests. Null means not declared, or not readable.
+    """
+
+    def digest_ok(field: str, computed: str) -> Column:
+        return digest_matches(header_value(F.col("warc_header"), field), F.col(computed))
 
     sizes_ok = (F.octet_length("header") <= MAX_RECORD_HEADER_BYTES) & (
         F.coalesce("http_header_bytes", F.lit(0)) <= MAX_HTTP_HEADER_BYTES
     )
     return records.select(
-        "file_path",
-        "record_offset",
-        digest_ok("WARC-Block-Digest", "block").alias("block_digest_ok"),
-        digest_ok("WARC-Payload-Digest", "payload").alias("payload_digest_ok"),
+        *kept,
+        digest_ok("WARC-Block-Digest", "block_sha1").alias("block_digest_ok"),
+        digest_ok("WARC-Payload-Digest", "payload_sha1").alias("payload_digest_ok"),
         is_uri(F.col("url")).alias("uri_ok"),
         sizes_ok.alias("header_size_ok"),
     )

@@ -13,11 +13,10 @@ from gleaner.operators.records import (
     damage_report,
     file_health,
     readable_records,
-    records_from_values,
     with_record_fields,
 )
+from gleaner.sources import blocks
 from gleaner.sources.archives import read_archives
-from gleaner.sources.sequence_files import read_sequence_files
 from gleaner.sources.tables import replace_crawls, replace_table
 from gleaner.storage import materialize, require_apart
 
@@ -35,16 +34,18 @@ def load_archives(
     output: str,
     columns: Sequence[str] = RECORD_COLUMNS,
     strict: bool = False,
+    keep: blocks.Keep = blocks.whole_blocks,
 ) -> LoadedArchives:
     """Store the ``columns`` of every readable record, by default its headers and its payload.
 
     The archives are read once, into ``output/entries``, where a damaged file has one extra row
     with a ``damage`` report. These reports are also listed in ``output/damaged_files``. With
-    ``strict``, a damaged file fails the job instead.
+    ``strict``, a damaged file fails the job instead. ``keep`` must cover the ``columns``.
     """
     path, reports = f"{output}/entries", f"{output}/damaged_files"
     require_apart(spark, pattern, path, reports)
-    frames = read_archives(spark, pattern, strict).where("header IS NOT NULL OR damage IS NOT NULL")
+    frames = read_archives(spark, pattern, strict, keep)
+    frames = frames.where("header IS NOT NULL OR damage IS NOT NULL")
     entries = with_record_fields(frames).select(*columns, damage_report().alias("damage"))
     stored = replace_table(entries, path)
     damaged = stored.where("damage.reason IS NOT NULL").select("damage.*")
@@ -56,7 +57,7 @@ def summarize_archives(
     spark: SparkSession, pattern: str, output: str, strict: bool = False
 ) -> LoadedArchives:
     """Like ``load_archives``, keeping only each record's URL, payload length and media type."""
-    return load_archives(spark, pattern, output, SUMMARY_COLUMNS, strict)
+    return load_archives(spark, pattern, output, SUMMARY_COLUMNS, strict, blocks.http_headers)
 
 
 def import_crawl(spark: SparkSession, pattern: str, crawl: str, data_dir: str) -> DataFrame:
@@ -78,17 +79,6 @@ def inventory(records: DataFrame) -> DataFrame:
     )
 
 
-def sequence_file_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """The record in each value of some SequenceFiles, with its file, key and ``readable``."""
-    return records_from_values(read_sequence_files(spark, pattern))
-
-
-def summarize_sequence_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each stored pair's file and key, with its record's URL, payload length and media type."""
-    records = sequence_file_records(spark, pattern)
-    return records.select("seq_file", "record_key", "readable", *SUMMARY_COLUMNS)
-
-
 def quarantine_damaged(frames: DataFrame, output: str) -> DataFrame:
     """List the damaged files and why in ``output/quarantine``. Returns every file's health."""
     health = materialize(file_health(frames))

@@ -7,6 +7,7 @@ from gleaner.operators.crawl_contents import top_words_per_country
 from gleaner.operators.layout import spread
 from gleaner.operators.records import as_crawl_records, audit_integrity, readable_records
 from gleaner.plans.archives.jobs import quarantine_damaged
+from gleaner.sources import blocks
 from gleaner.sources.archives import unpack_archives
 from gleaner.sources.tables import read_table
 from gleaner.storage import scratch_folder
@@ -14,26 +15,30 @@ from gleaner.storage import scratch_folder
 
 def warc_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the digests, the target URI and the header sizes of every readable record."""
-    return audit_integrity(readable_records(_frames(spark, data_dir)))
+    frames = _frames(spark, data_dir, blocks.http_headers, digests=True)
+    return audit_integrity(readable_records(frames), "file_path", "record_offset")
 
 
 def warc_file_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell how much of each archive can be read, and list the damaged ones for quarantine."""
     output = output or scratch_folder(spark, "file-health")
-    return quarantine_damaged(_frames(spark, data_dir), output).drop("reason")
+    return quarantine_damaged(_frames(spark, data_dir, blocks.no_blocks), output).drop("reason")
 
 
 def crawl_top_words_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each country's ten commonest words in the crawl's plain-text records."""
-    records = readable_records(_frames(spark, data_dir))
+    records = readable_records(_frames(spark, data_dir, blocks.plain_texts))
     return top_words_per_country(records, read_table(spark, data_dir, "country_tlds"))
 
 
 def archived_crawl_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the archives into rows of crawl_records, each labelled by its file's top folder."""
-    records = readable_records(_frames(spark, data_dir))
+    records = readable_records(_frames(spark, data_dir, blocks.whole_blocks))
     return as_crawl_records(records, F.substring_index("file_path", "/", 1))
 
 
-def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unpack_archives(spread(read_table(spark, data_dir, "warc_files")))
+def _frames(
+    spark: SparkSession, data_dir: str, keep: blocks.Keep, digests: bool = False
+) -> DataFrame:
+    files = spread(read_table(spark, data_dir, "warc_files"))
+    return unpack_archives(files, keep=keep, digests=digests)

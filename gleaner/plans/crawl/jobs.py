@@ -7,6 +7,7 @@ from gleaner.functions.html import BOOTSTRAP, StylesheetRule
 from gleaner.operators import adoption, country_lists, site_history
 from gleaner.operators.pages import html_pages, in_countries
 from gleaner.sources.archives import read_archives
+from gleaner.sources.blocks import page_heads
 from gleaner.sources.countries import built_in_countries
 from gleaner.sources.delimited import write_quoted_ranking
 from gleaner.sources.merge_table import MergeTable
@@ -32,7 +33,7 @@ def write_ratio_report(
     if countries is None:
         countries = built_in_countries(spark)
 
-    pages = adoption.archived_pages(read_archives(spark, pattern))
+    pages = adoption.archived_pages(read_archives(spark, pattern, keep=page_heads), countries)
     sites = adoption.site_usage(pages, "damage", rule=rule)
     domains = materialize(adoption.domain_usage(sites, "damage"))
     domains.where("damage IS NOT NULL").select("damage.*").write.mode("overwrite").json(damaged)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gleaner.operators.registers import address_points, artwork_points
 from gleaner.sources.archives import unpack_archives
+from gleaner.sources.blocks import page_heads
+from gleaner.sources.feeds import FILES_PER_BATCH
 from gleaner.sources.tables import read_table, stream_table
 from gleaner.storage import scratch_folder
 from gleaner.streaming import clicks, crawl, geo, text, trades
-from gleaner.streaming.runner import BACKFILL
+from gleaner.streaming.runner import BACKFILL, TIMED_RUN_SECONDS, Schedule
 
 
 def stream_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,14 +46,32 @@ def stream_top_materials(
 
 
 def stream_closed_window_leaders(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append the three leading materials of each window once the feed has moved past its end."""
-    # A stored table's files are in no order of time, so the watermark must see all at once.
-    feed = stream_table(spark, data_dir, "trade_feed", files_per_batch=None)
+    """Publish the three leading materials of each window once the feed has moved past its end."""
+    feed = stream_table(spark, data_dir, "trade_feed", files_per_batch)
     return trades.closed_window_leaders(feed, _folder(spark, output), BACKFILL)
 
 
+def stream_leaders_by_batch(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    seconds: int = TIMED_RUN_SECONDS,
+) -> DataFrame:
+    """List the leaders that each batch reports, in runs of a set time until the feed is used up."""
+    feed = stream_table(spark, data_dir, "trade_feed", files_per_batch)
+    output = _folder(spark, output)
+    while True:
+        log, finished = trades.log_leaders(feed, output, Schedule.timed(seconds, until_idle=True))
+        if finished:
+            return log
+
+
 def stream_event_time_gold(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -72,7 +92,7 @@ def stream_bootstrap_ratio(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the Bootstrap ratios current as archives arrive, so a crash doesn't cost the crawl."""
-    frames = unpack_archives(stream_table(spark, data_dir, "warc_files"))
+    frames = unpack_archives(stream_table(spark, data_dir, "warc_files"), keep=page_heads)
     countries = read_table(spark, data_dir, "country_tlds")
     return crawl.track_ratios(frames, countries, _folder(spark, output), BACKFILL)
 

@@ -8,6 +8,7 @@ from gleaner.plans.trades.sql import SALES
 STREAM_TRANSACTIONS = f"{SALES} SELECT * EXCLUDE (sent_at) FROM sales"
 STREAM_SLIDING_SUM = f"{SALES} SELECT * FROM window_totals"
 STREAM_TOP_MATERIALS = f"{SALES} SELECT * FROM leaders"
+STREAM_CLOSED_WINDOW_LEADERS = STREAM_TOP_MATERIALS
 STREAM_WORD_COUNT = f"{WORDS} SELECT word, n FROM counts"
 STREAM_ARTWORK_MATCHES = f"{POINTS} SELECT * FROM matches"
 
@@ -15,12 +16,6 @@ STREAM_QUARANTINED_LINES = f"""{SALES}
 SELECT line_id, received_at, sent_at, line FROM lines WHERE price IS NULL
 """
 
-# The windows that the watermark passes on its way from the epoch to the latest sale.
-STREAM_CLOSED_WINDOW_LEADERS = f"""{SALES}
-SELECT * FROM leaders
-WHERE window_end > 0 AND window_end * 1000 <= (SELECT epoch_ms(max(received_at)) FROM sales)
-"""
-
 STREAM_EVENT_TIME_GOLD = f"""{SALES}
 SELECT floor(epoch_us(sent_at) / 5e6)::BIGINT * 5 + ahead AS window_end, material,
     sum(price)::BIGINT AS gold, count(*) AS n_sold

@@ -1,27 +1,31 @@
 """WARC, WAT and WET files, plain or compressed, as a table of frames.
 
 A frame is a record cut out of its file: ``file_path``, ``record_offset`` (in the uncompressed
-file), and its ``header`` and ``block`` as bytes. Every file ends with one closing frame, which
-has no header. Its offset is the number of readable bytes, and its ``damage`` says why reading
-stopped early, or is null. ``gleaner.operators.records`` turns frames into records.
+file), its ``header``, as much of its ``block`` as the job keeps, and the whole block's size
+``block_bytes``. Every file ends with one closing frame, which has no header. Its offset is the
+number of readable bytes, and its ``damage`` says why reading stopped early, or is null.
+``gleaner.operators.records`` turns frames into records.
 """
 
 import io
 import logging
-from collections.abc import Iterable, Iterator
+import posixpath
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
 from typing import BinaryIO
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gleaner.functions.headers import EMPTY_LINE
+from gleaner.sources.blocks import Keep, whole_blocks
 from gleaner.sources.feeds import FILES_PER_BATCH, arriving_files
-from gleaner.sources.framing import DamagedArchive, read_frames
+from gleaner.sources.framing import DamagedArchive, Frame, read_frames
+from gleaner.sources.stores import arrow_location, arrow_reaches, store_settings
+from gleaner.storage import glob_escape, hadoop_path
 
 BATCH_BYTES = 8 << 20
 
@@ -31,93 +35,115 @@ _FRAME_SCHEMA = pa.schema(
         "record_offset": pa.int64(),
         "header": pa.binary(),
         "block": pa.binary(),
+        "block_bytes": pa.int64(),
+        "block_sha1": pa.string(),
+        "payload_sha1": pa.string(),
         "damage": pa.string(),
     }
 )
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_ARCHIVES = "[_.]*.{warc,wat,wet,gz,bz2}"
 _READ_BUFFER_BYTES = 8 << 20
-# Hadoop's names for file systems that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_archives(spark: SparkSession, pattern: str, strict: bool = False) -> DataFrame:
-    """The frames of all files that a path pattern matches, or that lie under a folder.
-
-    Spark lists the files and packs them into tasks by size; a task streams each of its files,
-    so their size is not limited by memory. A damaged file is logged and read up to its damage.
-    With ``strict`` it fails the job instead. As always, Spark skips empty and hidden files.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    return _frames(_file_uris(listing), strict)
+def read_archives(
+    spark: SparkSession, pattern: str, strict: bool = False, keep: Keep = whole_blocks
+) -> DataFrame:
+    """The frames of all files that a path pattern matches, or that lie under a folder."""
+    return unpack_archives(list_archives(spark, pattern), strict, keep)
 
 
 def stream_archives(
-    spark: SparkSession, pattern: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    pattern: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    keep: Keep = whole_blocks,
 ) -> DataFrame:
     """Like ``read_archives``, as a stream that takes up each new file once."""
     reader = arriving_files(spark, files_per_batch).format("binaryFile").schema(_LISTING_SCHEMA)
     listing = reader.option("recursiveFileLookup", True).load(pattern)
-    return _frames(_file_uris(listing), strict=False)
+    return unpack_archives(_to_open(listing, pattern), keep=keep)
 
 
-def unpack_archives(files: DataFrame, strict: bool = False) -> DataFrame:
-    """The frames of archives that a table or stream holds as ``file_path`` and ``content``."""
-    return _frames(files.select("file_path", "content"), strict)
+def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
+    """A row for each file, packed into tasks by size, for ``unpack_archives``.
 
-
-def arrow_location(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path through which a task reaches a Hadoop URI."""
-    parts = urlsplit(uri)
-    if parts.scheme in ("", "file"):
-        return pyarrow.fs.LocalFileSystem(), unquote(parts.path)
-    scheme = _ARROW_SCHEMES.get(parts.scheme, parts.scheme)
-    return pyarrow.fs.FileSystem.from_uri(scheme + uri.removeprefix(parts.scheme))
+    As always, Spark skips empty files and those named ``_*`` or ``.*``, which mark unfinished
+    work. Archives so named that lie beside others are logged.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    for folder in sorted({unquote(posixpath.dirname(file)) for file in listing.inputFiles()}):
+        filesystem, hidden = hadoop_path(spark, f"{glob_escape(folder)}/{_HIDDEN_ARCHIVES}")
+        for status in filesystem.globStatus(hidden) or ():
+            logging.getLogger(__name__).warning("%s is hidden and is not read", status.getPath())
+    return _to_open(listing, pattern)
 
 
-def _file_uris(listing: DataFrame) -> DataFrame:
-    """Leaving out ``content`` keeps Spark from loading the files."""
-    return listing.select(F.col("_metadata.file_path").alias("file_path"))
+def unpack_archives(
+    files: DataFrame, strict: bool = False, keep: Keep = whole_blocks, digests: bool = False
+) -> DataFrame:
+    """The frames of the archives that rows name as ``file_path``, and may hold as ``content``.
 
+    A task streams each of its files, so neither their size nor a record's is limited by memory.
+    ``keep`` chooses the part of each block that is delivered, and ``digests`` adds the SHA-1 of
+    the whole block and of its payload. A damaged file is logged and read up to its damage. With
+    ``strict`` it fails the job instead. So does, always, a kept part that is too large for a row.
+    """
+    settings = store_settings(files.sparkSession)
 
-def _frames(files: DataFrame, strict: bool) -> DataFrame:
     def frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _to_batches(
             frame
             for batch in batches
             for row, name in enumerate(batch["file_path"].to_pylist())
-            for frame in _file_frames(name, _open(batch, row), strict)
+            for frame in _file_frames(name, _open(batch, row, settings), strict, keep, digests)
         )
 
-    return files.mapInArrow(frame_batches, from_arrow_schema(_FRAME_SCHEMA))
+    needed = files.select([name for name in ("file_path", "content") if name in files.columns])
+    frames = needed.mapInArrow(frame_batches, from_arrow_schema(_FRAME_SCHEMA))
+    return frames if digests else frames.drop("block_sha1", "payload_sha1")
+
+
+def _to_open(listing: DataFrame, pattern: str) -> DataFrame:
+    """Leaving out ``content`` keeps Spark from loading the files, so that tasks can stream them.
+
+    From a store that only Hadoop reaches, Spark loads each file whole, and fails beyond 2 GiB.
+    """
+    spark, file_path = listing.sparkSession, F.col("_metadata.file_path").alias("file_path")
+    if arrow_reaches(hadoop_path(spark, pattern)[1].toString(), store_settings(spark)):
+        return listing.select(file_path)
+    return listing.select(file_path, "content")
 
 
-def _open(files: pa.RecordBatch, row: int) -> BinaryIO:
+def _open(files: pa.RecordBatch, row: int, settings: Mapping[str, str]) -> BinaryIO:
     if "content" in files.schema.names:
         return pa.BufferReader(files["content"][row].as_buffer())
-    filesystem, path = arrow_location(files["file_path"][row].as_py())
+    filesystem, path = arrow_location(files["file_path"][row].as_py(), settings)
     return io.BufferedReader(filesystem.open_input_file(path), _READ_BUFFER_BYTES)
 
 
-def _file_frames(name: str, raw: BinaryIO, strict: bool) -> Iterator[tuple]:
+def _file_frames(
+    name: str, raw: BinaryIO, strict: bool, keep: Keep, digests: bool
+) -> Iterator[tuple]:
     offset, damage = 0, None
     with closing(raw):
         try:
-            for header, block in read_frames(name, raw):
-                yield name, offset, header, block, None
-                offset += len(header) + len(block) + len(EMPTY_LINE)
+            for frame in read_frames(name, raw, keep, digests):
+                yield name, offset, *frame, None
+                offset += len(frame.header) + frame.block_bytes + len(EMPTY_LINE)
         except DamagedArchive as error:
             damage = str(error)
             message = f"{name} is damaged at byte {offset}: {damage}"
             if strict:
                 raise DamagedArchive(message) from error
             logging.getLogger(__name__).warning(message)
-    yield name, offset, None, None, damage
+    yield name, offset, *[None] * len(Frame._fields), damage
 
 
 def _to_batches(frames: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for frame in frames:
-        name, _, header, block, _ = frame
+        name, _, header, block, *_ = frame
         pending.append(frame)
         size += len(name) + (len(header) + len(block) if header else 0)
         if size >= BATCH_BYTES:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamReader
 FILES_PER_BATCH = 1000
 
 
-def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A stream reader that takes up each file once, at most ``files_per_batch`` at a time."""
     # By default Spark silently ignores a file that is dated a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_lines(

@@ -1,26 +1,30 @@
 """Cuts the bytes of one archive into records. Runs inside Spark tasks.
 
 Only a record's own ``Content-Length`` says where the next one starts, so this step is
-sequential. Everything else about a record is read by column expressions.
+sequential. Blocks of any size stream through in pieces, and only the part that a job asks for is
+held; see ``gleaner.sources.blocks``. Everything else about a record is read by column expressions.
 """
 
 import bz2
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
-from typing import BinaryIO
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
-from gleaner.functions.headers import EMPTY_LINE, WARC_HEADER
+from gleaner.functions.headers import WARC_HEADER
+from gleaner.sources.blocks import EMPTY_LINE, Digests, Keep, header_field, whole_blocks
 
 CHUNK_BYTES = 1 << 15
-# What still fits in one Arrow batch and one Spark row, with room to spare.
-MAX_RECORD_BYTES = 1 << 30
+PIECE_BYTES = 1 << 20
+# Spark and Arrow address a row with 32 bits; this leaves room for the rest of its batch.
+ROW_BYTES = (1 << 31) - (1 << 25)
 
-_EMPTY_LINE = EMPTY_LINE.encode()
 _MAGIC = b"WARC/"
 _HEADER = re.compile(WARC_HEADER.encode())
-_CONTENT_LENGTH = re.compile(rb"\r\n(?i:content-length):([^\r]*)")
+_CONTENT_LENGTH = header_field("content-length")
 _DECODERS = {".gz": partial(zlib.decompressobj, zlib.MAX_WBITS | 16), ".bz2": bz2.BZ2Decompressor}
 
 
@@ -28,85 +32,145 @@ class DamagedArchive(Exception):
     """An archive can't be read beyond this point. The message says why."""
 
 
-def read_frames(name: str, raw: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
-    """Yield ``(header, block)`` per record, holding little more than one record in memory.
+class RecordTooLarge(Exception):
+    """A job asked for more of a sound record than a row can hold. Unlike damage, this fails it."""
 
-    The ending of ``name`` selects gzip, bzip2 or no compression. ``DamagedArchive`` is raised
-    at the first fault, after every record before it has been delivered.
-    """
-    new_decoder = _DECODERS.get(name[name.rfind(".") :])
-    if new_decoder:
-        return _split_records(_decompress(raw, new_decoder))
-    return _split_records(iter(partial(raw.read, CHUNK_BYTES), b""))
 
+class Frame(NamedTuple):
+    """A record's header, what was kept of its block, and facts about the whole block."""
 
-def _split_records(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
-    buffer = bytearray()
+    header: bytes
+    block: bytes
+    block_bytes: int
+    block_sha1: str | None = None
+    payload_sha1: str | None = None
 
-    def fill(size: int) -> bool:
-        while len(buffer) < size:
-            if (chunk := next(chunks, None)) is None:
-                return False
-            buffer.extend(chunk)
-        return True
 
-    while fill(len(_MAGIC)) or buffer:
-        if not buffer.startswith(_MAGIC):
+def read_frames(
+    name: str, raw: BinaryIO, keep: Keep = whole_blocks, digests: bool = False
+) -> Iterator[Frame]:
+    """Yield a frame per record, holding no more than one piece besides what ``keep`` keeps.
+
+    The ending of ``name`` selects gzip, bzip2 or no compression. ``DamagedArchive`` is raised
+    at the first fault, after every record before it has been delivered.
+    """
+    new_decoder = _DECODERS.get(name[name.rfind(".") :])
+    plain = iter(partial(raw.read, CHUNK_BYTES), b"")
+    archive = _Archive(_decompress(raw, new_decoder) if new_decoder else plain)
+    while header := archive.next_header():
+        length = _block_length(header)
+        pieces = archive.next_block(length)
+        if digests:
+            hashes = Digests(header)
+            pieces = map(hashes.update, pieces)
+        kept, room = [], ROW_BYTES - len(header)
+        for piece in keep(header, pieces):
+            if (room := room - len(piece)) < 0:
+                kept.clear()
+                break
+            kept.append(piece)
+        # Only reading to its end tells a large record from a damaged length.
+        for _ in pieces:
+            pass
+        if room < 0:
+            raise RecordTooLarge(f"{name} has a record of {length:.0f} bytes, too many for one row")
+        yield Frame(header, b"".join(kept), int(length), *(hashes.hex() if digests else ()))
+
+
+class _Archive:
+    """The uncompressed bytes of an archive, taken as a header and a block in turn."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._buffer = chunks, bytearray()
+
+    def next_header(self) -> bytes | None:
+        if not (self._fill(len(_MAGIC)) or self._buffer):
+            return None
+        if not self._buffer.startswith(_MAGIC):
             raise DamagedArchive("no record starts here")
         searched = 0
-        while (found := buffer.find(_EMPTY_LINE, searched)) < 0:
-            searched = len(buffer) - len(_EMPTY_LINE)
-            if searched > MAX_RECORD_BYTES or not fill(len(buffer) + 1):
+        while (found := self._buffer.find(EMPTY_LINE, searched)) < 0:
+            searched = len(self._buffer) - len(EMPTY_LINE)
+            if searched > ROW_BYTES:
+                raise RecordTooLarge("A record header is too long for one row")
+            if not self._fill(len(self._buffer) + 1):
                 raise DamagedArchive("record header is cut short")
-        header = bytes(buffer[: found + len(_EMPTY_LINE)])
-        block_end = len(header) + _block_length(header)
-        if not fill(block_end + len(_EMPTY_LINE)):
+        return self._take(found + len(EMPTY_LINE))
+
+    def next_block(self, length: float) -> Iterator[bytes]:
+        while length and self._fill(1):
+            piece = self._take(int(min(length, PIECE_BYTES)))
+            length -= len(piece)
+            yield piece
+        if not self._fill(len(EMPTY_LINE)):
             raise DamagedArchive("record block is cut short")
-        if not buffer.startswith(_EMPTY_LINE, block_end):
+        if self._take(len(EMPTY_LINE)) != EMPTY_LINE:
             raise DamagedArchive("record does not end where its length says")
-        yield header, bytes(memoryview(buffer)[len(header) : block_end])
-        del buffer[: block_end + len(_EMPTY_LINE)]
 
+    def _fill(self, size: int) -> bool:
+        while len(self._buffer) < size:
+            if (chunk := next(self._chunks, None)) is None:
+                return False
+            self._buffer += chunk
+        return True
 
-def _block_length(header: bytes) -> int:
+    def _take(self, at_most: int) -> bytes:
+        taken = bytes(memoryview(self._buffer)[:at_most])
+        del self._buffer[:at_most]
+        return taken
+
+
+def _block_length(header: bytes) -> float:
     if not _HEADER.fullmatch(header):
         raise DamagedArchive("record header is malformed")
-    field = _CONTENT_LENGTH.search(header)
-    digits = field[1].strip(b" \t") if field else b""
-    if not digits.isdigit():
+    if not (digits := _CONTENT_LENGTH(header)).isdigit():
         raise DamagedArchive("record length is missing or not a number")
-    # Unlike int, float takes any number of digits, and it is exact far beyond the limit.
-    if (length := float(digits)) > MAX_RECORD_BYTES:
-        raise DamagedArchive("record length is too large")
-    return int(length)
+    # Unlike int, float takes any number of digits, and it is exact up to petabytes.
+    return float(digits)
 
 
 def _decompress(raw: BinaryIO, new_decoder: Callable) -> Iterator[bytes]:
     """Decode a file of one or more compressed members."""
-    decoder, member_start, position = new_decoder(), 0, 0
+    decoder, member_start, position, delivered = new_decoder(), 0, 0, 0
     pending = b""
     while pending := pending or raw.read(CHUNK_BYTES):
         try:
-            decoded = decoder.decompress(pending)
-        except (zlib.error, OSError) as error:
-            yield from _salvage(raw, new_decoder(), member_start, position)
-            raise DamagedArchive("compressed data is invalid") from error
-        yield decoded
+            for piece in _decode(decoder, pending):
+                delivered += len(piece)
+                yield piece
+        except DamagedArchive:
+            yield from _salvage(raw, new_decoder(), member_start, position, delivered)
+            raise
         position += len(pending) - len(decoder.unused_data)
         pending = decoder.unused_data
         if decoder.eof:
-            decoder, member_start = new_decoder(), position
+            decoder, member_start, delivered = new_decoder(), position, 0
     if position > member_start:
         raise DamagedArchive("compressed data is cut short")
 
 
-def _salvage(raw: BinaryIO, decoder, member_start: int, chunk_start: int) -> Iterator[bytes]:
-    """Recover the output that a decoder drops when a chunk fails part of the way through."""
-    raw.seek(member_start)
-    for start in range(member_start, chunk_start, CHUNK_BYTES):
-        decoder.decompress(raw.read(min(CHUNK_BYTES, chunk_start - start)))
-    for byte in raw.read(CHUNK_BYTES):
+def _decode(decoder, chunk: bytes) -> Iterator[bytes]:
+    """What a chunk decodes to, in pieces: a few compressed bytes can stand for gigabytes."""
+    while True:
         try:
-            yield decoder.decompress(bytes([byte]))
-        except (zlib.error, OSError):
+            piece = decoder.decompress(chunk, PIECE_BYTES)
+        except (zlib.error, OSError) as error:
+            raise DamagedArchive("compressed data is invalid") from error
+        yield piece
+        if decoder.eof or len(piece) < PIECE_BYTES:
             return
+        chunk = getattr(decoder, "unconsumed_tail", b"")
+
+
+def _salvage(
+    raw: BinaryIO, decoder, member_start: int, chunk_start: int, delivered: int
+) -> Iterator[bytes]:
+    """Recover the output that a decoder drops when a chunk fails part of the way through."""
+    raw.seek(member_start)
+    starts = range(member_start, chunk_start, CHUNK_BYTES)
+    sizes = chain((min(CHUNK_BYTES, chunk_start - start) for start in starts), [1] * CHUNK_BYTES)
+    with suppress(DamagedArchive):
+        for size in sizes:
+            for piece in _decode(decoder, raw.read(size)):
+                yield piece[delivered:]
+                delivered = max(0, delivered - len(piece))

@@ -1,34 +1,67 @@
-"""Hadoop SequenceFiles with long keys and text values."""
+"""Hadoop SequenceFiles with long keys and text values, whose bytes need not be UTF-8.
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+Spark's own conversion of ``Text`` replaces invalid bytes. So pairs are read and written in their
+stored form: a key is eight big-endian bytes, and a value follows its variable-length size.
+"""
+
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_SPLITS = 1_000_000
-_SPLITS_SCHEMA = pa.schema({"split": pa.int64(), "seq_file": pa.string()})
+from gleaner.storage import hadoop_settings
+
+# A size starts with one byte. One of 0x88 to 0x8F isn't the size itself, but says that this
+# number minus that byte are to follow.
+_SIZE_MARK = 0x90
+_RAW_BYTES = "org.apache.hadoop.io.BytesWritable"
+_STORED_CLASSES = {
+    "mapreduce.output.seqbinaryoutputformat.key.class": "org.apache.hadoop.io.LongWritable",
+    "mapreduce.output.seqbinaryoutputformat.value.class": "org.apache.hadoop.io.Text",
+}
 
 
-def read_sequence_files(
-    spark: SparkSession, pattern: str, min_splits: int | None = None
-) -> DataFrame:
-    """Every stored pair once, as ``seq_file`` (the file's name), ``record_key``, ``record_text``.
+def read_sequence_files(spark: SparkSession, pattern: str, min_splits: int = 1) -> DataFrame:
+    """Every stored pair once, as ``seq_file`` (the file's name), ``record_key`` and ``record``.
 
-    Large files are split at their sync marks. Spark reads this format only as an RDD.
+    Large files are split at their sync marks. Spark reads this format only as an RDD, which is
+    turned into a DataFrame inside the JVM, so no record passes through Python.
     """
-    pairs = spark.sparkContext.sequenceFile(
-        pattern,
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
-        minSplits=min_splits,
+    jvm = spark._jvm
+    raw_bytes = jvm.Class.forName(_RAW_BYTES)
+    raw_format = jvm.Class.forName("org.apache.hadoop.mapred.SequenceFileAsBinaryInputFormat")
+    job = jvm.org.apache.hadoop.mapred.JobConf(hadoop_settings(spark))
+    jvm.org.apache.hadoop.mapred.FileInputFormat.setInputPaths(job, pattern)
+    pairs = spark._jsc.hadoopRDD(job, raw_format, raw_bytes, raw_bytes, min_splits)
+    encoders = jvm.org.apache.spark.sql.Encoders
+    encoder = encoders.tuple(encoders.bean(raw_bytes), encoders.bean(raw_bytes))
+    stored = DataFrame(spark._jsparkSession.createDataset(pairs.rdd(), encoder).toDF(), spark)
+
+    def number(data: str, n_bytes: int) -> Column:
+        return F.conv(F.hex(F.substring(data, 1, n_bytes)), 16, -10).cast("bigint")
+
+    mark = number("_2.bytes", 1)
+    size_bytes = F.when(mark < 0x80, 1).otherwise(_SIZE_MARK - mark + 1).cast("int")
+    return stored.select(
+        F.substring_index(F.input_file_name(), "/", -1).alias("seq_file"),
+        number("_1.bytes", 8).alias("record_key"),
+        F.substring("_2.bytes", size_bytes + 1, F.col("_2.length") - size_bytes).alias("record"),
     )
-    numbered = spark.createDataFrame(
-        pairs.mapPartitionsWithIndex(lambda split, rows: ((split, *row) for row in rows)),
-        "split bigint, record_key bigint, record_text string",
-        verifySchema=False,
+
+
+def stored_pair(key: Column, value: Column) -> tuple[Column, Column]:
+    """A long and a binary value in the form that ``write_sequence_files`` takes."""
+
+    def big_endian(number: Column, n_bytes: int) -> Column:
+        return F.unhex(F.lpad(F.hex(number), 2 * n_bytes, "0"))
+
+    size = F.lit(bytes([_SIZE_MARK - 4])), big_endian(F.octet_length(value), 4)
+    return big_endian(key, 8), F.concat(*size, value)
+
+
+def write_sequence_files(spark: SparkSession, pairs: RDD, folder: str) -> None:
+    """Write partition ``n`` of ``stored_pair``s as the file ``part-r-n`` of a new folder."""
+    file_settings = {k: v for k, v in spark.conf.getAll.items() if k.startswith(("fs.", "dfs."))}
+    raw_format = "org.apache.hadoop.mapreduce.lib.output.SequenceFileAsBinaryOutputFormat"
+    pairs.saveAsNewAPIHadoopFile(
+        folder, raw_format, _RAW_BYTES, _RAW_BYTES, conf=file_settings | _STORED_CLASSES
     )
-    # A Python task knows only the number of its split. The file behind it is known to the plan.
-    names = [split.inputSplit().value().getPath().getName() for split in pairs._jrdd.partitions()]
-    splits = spark.createDataFrame(pa.table([range(len(names)), names], schema=_SPLITS_SCHEMA))
-    if len(names) <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    return numbered.join(splits, "split").select("seq_file", "record_key", "record_text")

@@ -55,7 +55,7 @@ def replace_crawls(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow one table as a stream: its present files, then any that are added."""
     # The stream source takes a plain path for a folder. A pattern can match a single file too.

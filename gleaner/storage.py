@@ -1,5 +1,6 @@
 """Intermediate results on storage that every executor reaches and that outlives any of them."""
 
+import re
 import tempfile
 import uuid
 
@@ -64,10 +65,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop ``Configuration`` with which the session reads and writes files."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def glob_escape(location: str) -> str:
+    """A Hadoop path pattern that matches just this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop ``FileSystem`` and qualified ``Path`` of a location, as Spark resolves it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    filesystem = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    filesystem = path.getFileSystem(hadoop_settings(spark))
     return filesystem, filesystem.makeQualified(path)
 
 

@@ -70,10 +70,6 @@ def track_ratios(
 def _new_evidence(frames: DataFrame, countries: DataFrame, rule: StylesheetRule) -> DataFrame:
     """A row when a host is first seen, another (``of_use``) at its first use, one per damage."""
     of_use = F.explode(F.array_distinct(F.array(F.lit(False), "uses_bootstrap")))
-    evidence = (
-        flag_pages(archived_pages(frames), rule)
-        .join(countries, "tld", "left")
-        .where("country IS NOT NULL OR damage IS NOT NULL")
-        .select("tld", "host", "damage.*", of_use.alias("of_use"))
-    )
+    pages = flag_pages(archived_pages(frames, countries), rule)
+    evidence = pages.select("tld", "host", "damage.*", of_use.alias("of_use"))
     return thin_duplicates(evidence).dropDuplicates()

@@ -19,16 +19,18 @@ class Schedule:
     """When batches start and when the stream stops.
 
     Batches start every ``interval``, or back to back if it is None. The stream stops after
-    ``seconds``, which may be infinite, or at the end of its input if that is None.
+    ``seconds``, which may be infinite, or at the end of its input if that is None. With
+    ``until_idle`` batches run back to back, and it stops at whichever of the two comes first.
     """
 
     interval: str | None = BATCH_INTERVAL
     seconds: float | None = None
+    until_idle: bool = False
 
     @classmethod
-    def timed(cls, seconds: float = TIMED_RUN_SECONDS) -> "Schedule":
+    def timed(cls, seconds: float = TIMED_RUN_SECONDS, until_idle: bool = False) -> "Schedule":
         """Run for a set time, and to the end of the batch then under way."""
-        return cls(seconds=seconds)
+        return cls(seconds=seconds, until_idle=until_idle)
 
 
 TO_THE_END = Schedule()
@@ -36,37 +38,41 @@ TO_THE_END = Schedule()
 BACKFILL = Schedule(interval=None)
 
 
-def run_stream(writer: DataStreamWriter, output: str, schedule: Schedule = TO_THE_END) -> None:
+def run_stream(writer: DataStreamWriter, output: str, schedule: Schedule = TO_THE_END) -> bool:
     """Run a stream by its ``schedule``, resuming from the checkpoint under ``output``.
 
-    A job's checkpoint lies beside its tables because the two are only valid together.
+    A job's checkpoint lies beside its tables because the two are only valid together. Returns
+    whether it was the end of the input that stopped the stream.
     """
-    if schedule == BACKFILL:
+    drains = schedule == BACKFILL or schedule.until_idle
+    if drains:
         writer = writer.trigger(availableNow=True)
     elif schedule.interval:
         writer = writer.trigger(processingTime=schedule.interval)
     query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
-        if schedule == BACKFILL or schedule.seconds == math.inf:
-            query.awaitTermination()
-        elif schedule.seconds is None:
+        if schedule.seconds is None and not drains:
             query.processAllAvailable()
-        else:
-            query.awaitTermination(schedule.seconds)
+        elif schedule.seconds in (None, math.inf):
+            query.awaitTermination()
+        elif not query.awaitTermination(schedule.seconds):
             _finish_batch(query)
+            return False
+        return True
     finally:
         query.stop()
 
 
 def run_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], output: str, schedule: Schedule
-) -> None:
-    """Pass each batch's new or updated rows and its number to ``handle``.
+) -> bool:
+    """Like ``run_stream``, passing each batch's new or updated rows and its number to ``handle``.
 
     After a crash Spark repeats the last batch under the same number, which ``handle`` must
     tolerate. Merging into a ``MergeTable`` by that number does.
     """
-    run_stream(stream.writeStream.outputMode("update").foreachBatch(handle), output, schedule)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return run_stream(writer, output, schedule)
 
 
 def merge_stateful(table: MergeTable, batch: DataFrame, number: int) -> None:

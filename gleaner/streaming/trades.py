@@ -2,10 +2,12 @@
 
 A watermark would drop lines that are stored out of order, and without one Spark's state would
 grow forever. So the window jobs keep their totals in tables, to which a line can add however
-late it is. ``closed_window_leaders`` is the watermarked form, for feeds that arrive in order.
+late it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators.trades import (
@@ -28,7 +30,9 @@ from gleaner.streaming.runner import (
 )
 
 MAX_CLOCK_GAP_SECONDS = 30
+ID_BUCKET_SECONDS = 600
 
+_NEVER = -(2**63)
 _LEADERS_SCHEMA = "window_end bigint, rank int, material string, gold bigint"
 _SALES_SCHEMA = (
     "line_id bigint, received_at timestamp, sent_at timestamp, "
@@ -118,47 +122,75 @@ def track_leaders(
     """Keep the ``k`` materials with most gold in each sliding window over ``received_at``.
 
     Each batch ranks the windows that it added to, so a window is reported as soon as it has a
-    sale and revised while more come in. With ``echo`` the newest revisions are also printed.
+    sale and revised while more come in. With ``echo`` every revision is also printed.
     """
-    totals = window_totals_table(feed.sparkSession, output)
     leaders = leaders_table(feed.sparkSession, output)
 
-    def rank_batch(sales: DataFrame, number: int) -> None:
-        with computed_once(window_totals(sales, windows=windows)) as additions:
-            totals.merge(additions, number)
-            touched = _within_range_of(totals.read(), additions, "window_end").join(
-                additions.select("window_end").distinct(), "window_end", "left_semi"
-            )
-            ranking = window_leaders(touched, k)
-            leaders.merge(ranking.withColumn("batch", F.lit(number).cast("bigint")), number)
-            if echo:
-                ranking.orderBy(F.desc("window_end"), "rank").show(truncate=False)
-
-    run_batches(_timed_prices(feed), rank_batch, output, schedule)
+    def publish(ranking: DataFrame, number: int) -> None:
+        leaders.merge(ranking, number)
+        for row in ranking.orderBy("window_end", "rank").toLocalIterator() if echo else ():
+            print(*row[:-1], sep="|")
+
+    _rank_batches(feed, publish, output, schedule, windows, k)
     return leaders.read().drop("batch")
 
 
+def log_leaders(
+    feed: DataFrame,
+    output: str,
+    schedule: Schedule = Schedule.timed(),
+    windows: SlidingWindows = SlidingWindows(),
+    k: int = LEADERS,
+) -> tuple[DataFrame, bool]:
+    """Like ``track_leaders``, for a set time, keeping what every ``batch`` reported.
+
+    Returns that log, and whether the input ran out. If not, calling again carries on.
+    """
+    log = MergeTable(feed.sparkSession, f"{output}/leaders_log", f"{_LEADERS_SCHEMA}, batch bigint")
+    finished = _rank_batches(feed, log.merge, output, schedule, windows, k)
+    return log.read(), finished
+
+
 def closed_window_leaders(
     feed: DataFrame,
     output: str,
     schedule: Schedule = TO_THE_END,
     windows: SlidingWindows = SlidingWindows(),
     k: int = LEADERS,
-    max_delay: str = "0 seconds",
+    delay_seconds: int = 0,
+    flush: bool = True,
 ) -> DataFrame:
-    """Append each window's leaders once, when a sale ``max_delay`` past its end has been seen.
+    """Publish each window's leaders when a sale ``delay_seconds`` past its end has been seen.
 
-    Rows are never revised: the newest windows wait in Spark's state for the next run, and a sale
-    that comes after its window has closed is ignored. Spark's watermark starts at the epoch, so
-    that includes sales dated before 1970.
+    A window is published again only if a late sale changes it. With ``flush``, the windows that
+    are still open are published when the input ends.
     """
-    leaders = MergeTable(feed.sparkSession, f"{output}/closed_leaders", _LEADERS_SCHEMA)
-    sales = parse_sales(feed).withWatermark("received_at", max_delay)
-    writer = window_totals(sales, windows=windows).writeStream.foreachBatch(
-        lambda closed, number: merge_stateful(leaders, window_leaders(closed, k), number)
-    )
-    run_stream(writer, output, schedule)
-    return leaders.read()
+    spark = feed.sparkSession
+    totals, leaders = window_totals_table(spark, output), leaders_table(spark, output)
+    clock = MergeTable(spark, f"{output}/clock", "batch bigint, closed_to bigint")
+    window_end = F.col("window_end")
+
+    def closed_to(batches: DataFrame) -> int:
+        [latest] = batches.agg(F.max("closed_to")).first()
+        return _NEVER if latest is None else latest
+
+    def publish_closed(sales: DataFrame, number: int) -> None:
+        with computed_once(window_totals(sales, windows=windows)) as additions:
+            totals.merge(additions, number)
+            passed = F.max(window_end) - windows.length - delay_seconds
+            clock.merge(additions.agg(_batch(number), passed.alias("closed_to")), number)
+            before, now = (closed_to(clock.read().where(f"batch < {number + i}")) for i in (0, 1))
+            late = _touched(totals.read(), additions.where(window_end <= before))
+            due = totals.read().where((window_end > before) & (window_end <= now)).union(late)
+            # Batches take the even merge numbers, which leaves room for a flush after each.
+            leaders.merge(window_leaders(due, k).select("*", _batch(number)), 2 * number)
+
+    if run_batches(_timed_prices(feed), publish_closed, output, schedule) and flush:
+        last, end = clock.read().agg(F.max("batch"), F.max("closed_to")).first()
+        if end is not None:
+            still_open = window_leaders(totals.read().where(window_end > end), k)
+            leaders.merge(still_open.select("*", _batch(last)), 2 * last + 1)
+    return leaders.read().drop("batch")
 
 
 def track_gold_by_time_of_sale(
@@ -172,23 +204,23 @@ def track_gold_by_time_of_sale(
 
     A sale whose ``sent_at`` is missing or more than ``max_gap_seconds`` from its ``received_at``
     goes to ``untimely_sales_table`` instead. A replay is an exact copy, so it is recognised
-    among the stored ids of its own time range, however late it comes.
+    among the stored ids of its own few minutes, however late it comes, and no others are read.
     """
     spark = feed.sparkSession
     totals, untimely = window_totals_table(spark, output), untimely_sales_table(spark, output)
-    seen = MergeTable(spark, f"{output}/seen_lines", "line_id bigint, received_second bigint")
+    seen = MergeTable(spark, f"{output}/seen_ids", "line_id bigint, bucket bigint", bucket="bucket")
+    bucket = F.floor(F.unix_seconds("received_at") / ID_BUCKET_SECONDS)
     gap = F.abs(F.unix_micros("received_at") - F.unix_micros("sent_at"))
     timely = F.coalesce(gap <= max_gap_seconds * 1_000_000, F.lit(False))
 
     def count_batch(sales: DataFrame, number: int) -> None:
-        distinct = sales.distinct().withColumn("received_second", F.unix_seconds("received_at"))
-        with computed_once(distinct) as arrived:
-            earlier = _within_range_of(seen.read(), arrived, "received_second")
-            new = arrived.join(earlier, "line_id", "left_anti")
+        with computed_once(sales.distinct().withColumn("bucket", bucket)) as arrived:
+            [buckets] = arrived.agg(F.collect_set("bucket")).first()
+            new = arrived.join(seen.read(buckets), "line_id", "left_anti")
             totals.merge(window_totals(new.where(timely), "sent_at", windows), number)
-            untimely.merge(new.where(~timely).drop("received_second"), number)
+            untimely.merge(new.where(~timely).drop("bucket"), number)
             # Last, so that a batch that is repeated halfway finds the same lines to be new.
-            seen.merge(new.select("line_id", "received_second"), number)
+            seen.merge(new.select("line_id", "bucket"), number)
 
     run_batches(parse_sales(feed).drop("line"), count_batch, output, schedule)
     return totals.read()
@@ -220,7 +252,32 @@ def _timed_prices(feed: DataFrame) -> DataFrame:
     return parse_sales(feed).select("received_at", "material", "price")
 
 
-def _within_range_of(stored: DataFrame, batch: DataFrame, seconds: str) -> DataFrame:
-    """A filter with literal bounds, by which the scan skips the files of other times."""
-    least, greatest = batch.agg(F.min(seconds), F.max(seconds)).first()
-    return stored.where(F.col(seconds).between(least, greatest))
+def _rank_batches(
+    feed: DataFrame,
+    publish: Callable[[DataFrame, int], object],
+    output: str,
+    schedule: Schedule,
+    windows: SlidingWindows,
+    k: int,
+) -> bool:
+    """Pass the leaders of the windows that each batch adds to, and its number, to ``publish``."""
+    totals = window_totals_table(feed.sparkSession, output)
+
+    def rank_batch(sales: DataFrame, number: int) -> None:
+        with computed_once(window_totals(sales, windows=windows)) as additions:
+            totals.merge(additions, number)
+            ranking = window_leaders(_touched(totals.read(), additions), k)
+            publish(ranking.select("*", _batch(number)), number)
+
+    return run_batches(_timed_prices(feed), rank_batch, output, schedule)
+
+
+def _touched(totals: DataFrame, additions: DataFrame) -> DataFrame:
+    """The totals of the windows in ``additions``. Literal bounds let the scan skip other times."""
+    least, greatest = additions.agg(F.min("window_end"), F.max("window_end")).first()
+    in_range = totals.where(F.col("window_end").between(least, greatest))
+    return in_range.join(additions.select("window_end").distinct(), "window_end", "left_semi")
+
+
+def _batch(number: int) -> Column:
+    return F.lit(number).cast("bigint").alias("batch")

@@ -2,17 +2,21 @@
 
 import bz2
 import gzip
+import hashlib
 import io
 import random
+import tracemalloc
 import zlib
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gleaner.sources.framing import CHUNK_BYTES, DamagedArchive, read_frames
-from tests.odd_rows import BROKEN_RECORDS
-from tests.warc import parse_file, record
+from gleaner.sources import framing
+from gleaner.sources.blocks import http_headers, no_blocks, page_heads, whole_blocks
+from gleaner.sources.framing import CHUNK_BYTES, DamagedArchive, RecordTooLarge, read_frames
+from tests.odd_rows import BROKEN_RECORDS, ODD_RECORDS
+from tests.warc import parse_file, parse_records, record, response
 
 PACKERS = {
     "a.warc": b"".join,
@@ -22,11 +26,11 @@ PACKERS = {
 }
 
 
-def read(name, content):
+def read(name, content, keep=whole_blocks):
     blocks = []
     try:
-        for _, block in read_frames(name, io.BytesIO(content)):
-            blocks.append(block)
+        for frame in read_frames(name, io.BytesIO(content), keep):
+            blocks.append(frame.block)
     except DamagedArchive as error:
         return blocks, str(error)
     return blocks, None
@@ -63,8 +67,10 @@ def test_reading_stops_at_the_first_malformed_record(broken):
     assert blocks == [b"good"] and reason
 
 
+@pytest.mark.parametrize("piece_bytes", [700, framing.PIECE_BYTES])
 @pytest.mark.parametrize("n_records", [3, 200])
-def test_records_before_corrupt_compressed_data_are_recovered(n_records):
+def test_records_before_corrupt_compressed_data_are_recovered(monkeypatch, n_records, piece_bytes):
+    monkeypatch.setattr(framing, "PIECE_BYTES", piece_bytes)
     blocks = [random.Random(i).randbytes(500) for i in range(n_records)]
     packer = zlib.compressobj(wbits=31)
     unfinished = packer.compress(b"".join(map(record, blocks[1:])))
@@ -80,3 +86,53 @@ def test_a_failing_disk_is_not_taken_for_a_damaged_archive():
 
     with pytest.raises(OSError, match="device not ready"):
         list(read_frames("a.bz2", FailingFile()))
+
+
+@pytest.mark.parametrize("name", PACKERS)
+def test_a_record_of_many_pieces_and_those_after_it_are_delivered(monkeypatch, name):
+    monkeypatch.setattr(framing, "PIECE_BYTES", 64)
+    blocks = [b"before", random.Random(0).randbytes(50_000), b"after"]
+    assert read(name, PACKERS[name]([record(block) for block in blocks])) == (blocks, None)
+
+
+@pytest.mark.parametrize("name", ["members.gz", "members.bz2"])
+def test_a_block_that_inflates_a_thousandfold_passes_in_little_memory(name):
+    size = 24 * framing.PIECE_BYTES
+    content = PACKERS[name]([record(bytes(size)), record(b"after")])
+    tracemalloc.start()
+    frames = list(read_frames(name, io.BytesIO(content), no_blocks, digests=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [frame.block_bytes for frame in frames] == [size, 5] and peak < size / 2
+    assert frames[0].block_sha1 == hashlib.sha1(bytes(size)).hexdigest()
+
+
+def test_a_record_too_large_for_a_row_fails_only_the_jobs_that_need_it_whole(monkeypatch):
+    monkeypatch.setattr(framing, "ROW_BYTES", 500)
+    content = response("http://a.xa/", "<head><body" + "x" * 900) + record(b"after")
+    with pytest.raises(RecordTooLarge, match="a.warc"):
+        read("a.warc", content)
+    for keep in (no_blocks, http_headers, page_heads):
+        blocks, damage = read("a.warc", content, keep)
+        assert (len(blocks), damage) == (2, None)
+    assert read("a.warc", content[:800]) == ([], "record block is cut short")
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 3, 1000])
+def test_kept_parts_and_digests_do_not_depend_on_the_pieces(monkeypatch, piece_bytes):
+    monkeypatch.setattr(framing, "PIECE_BYTES", piece_bytes)
+    page = "<bod<head><body>text<body"
+    content = b"".join(ODD_RECORDS) + response("a:", page) + response("a:", page, content_type="a/b")
+    records = parse_records(content)
+
+    heads = [
+        r.http_header + b"".join(r.payload.partition(b"<body")[:2])
+        if "text/html" in (r.content_type or "")
+        else b""
+        for r in records
+    ]
+    assert read("a.warc", content, page_heads) == (heads, None)
+    frames = read_frames("a.warc", io.BytesIO(content), http_headers, digests=True)
+    for frame, r in zip(frames, records, strict=True):
+        assert frame.block == r.http_header or not r.http_header
+        assert frame[3:] == (hashlib.sha1(r.block).hexdigest(), hashlib.sha1(r.payload).hexdigest())

@@ -63,3 +63,13 @@ def test_without_a_rule_rows_are_appended_in_few_files(spark, tmp_path):
     table.merge(spark.range(20, numPartitions=20))
     table.merge(spark.range(20, numPartitions=20))
     assert (table.read().count(), len(table.read().inputFiles())) == (40, 2)
+
+
+def test_what_restarts_leave_behind_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "FOLD_WIDTH", 3)
+    for _ in range(4):
+        word_counts_table(spark, str(tmp_path)).merge(words(spark, "a"))
+    table = word_counts_table(spark, str(tmp_path))
+    replaced = sorted(map(str, tmp_path.glob("*/merges-?-[01]-*")))
+    assert table.obsolete_folders() == replaced and len(replaced) == 2
+    assert not any(folder in file for folder in replaced for file in table.read().inputFiles())

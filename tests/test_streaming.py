@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gleaner.operators.registers import address_points, artwork_points
-from gleaner.plans.streams import sql
+from gleaner.plans.streams import queries, sql
 from gleaner.sources.archives import stream_archives
 from gleaner.sources.feeds import stream_lines
 from gleaner.sources.merge_table import MergeTable
@@ -56,11 +56,12 @@ def run_in_pieces(spark, odd_tables, tmp_path):
         (sales, "trade_feed", sql.STREAM_TRANSACTIONS),
         (trades.track_window_totals, "trade_feed", sql.STREAM_SLIDING_SUM),
         (trades.track_leaders, "trade_feed", sql.STREAM_TOP_MATERIALS),
+        (trades.closed_window_leaders, "trade_feed", sql.STREAM_CLOSED_WINDOW_LEADERS),
         (trades.track_gold_by_time_of_sale, "trade_feed", sql.STREAM_EVENT_TIME_GOLD),
         (trades.track_item_totals, "trade_feed", sql.STREAM_ITEM_TOTALS_UPSERT),
         (text.track_word_counts, "corpus_lines", sql.STREAM_WORD_COUNT),
     ],
-    ids=["sales", "window totals", "leaders", "time of sale", "item totals", "words"],
+    ids=["sales", "window totals", "leaders", "closed", "time of sale", "item totals", "words"],
 )
 def test_batches_and_restarts_change_nothing(run_in_pieces, odd_tables, job, table, statement):
     assert_matches_sql(run_in_pieces(job, table), statement, odd_tables)
@@ -102,17 +103,55 @@ def test_a_crash_between_the_tables_of_one_batch(spark, tmp_path, monkeypatch, m
     assert rows_of(untimely) == [(2, at(100), at(69), "rune", "axe", 5)]
 
 
-def test_closed_windows_are_emitted_once_and_open_ones_wait(spark, tmp_path):
-    def run(*sold):
+def test_open_windows_wait_for_the_end_and_late_sales_revise_closed_ones(spark, tmp_path):
+    output = tmp_path / "out"
+
+    def run(*sold, flush=False):
         lines = [{"received_at": at(t), "line": f"{name} axe was sold for 5"} for t, name in sold]
         add_rows(tmp_path, "trade_feed", lines)
         feed = stream_table(spark, str(tmp_path), "trade_feed")
-        return rows_of(trades.closed_window_leaders(feed, str(tmp_path / "out"), BACKFILL, k=1))
+        trades.closed_window_leaders(feed, str(output), BACKFILL, k=1, flush=flush)
+        return rows_of(trades.leaders_table(spark, str(output)).read().drop("rank"))
+
+    assert run((10, "rune"), (15, "iron")) == [(15, "rune", 5, 0)]
+    forget_last_commit(output)
+    assert run((16, "rune"), (20, "iron")) == [(15, "rune", 5, 0), (20, "rune", 10, 1)]
+    revised = [(10, "late", 5, 2), (15, "late", 5, 2), (20, "rune", 10, 1)]
+    assert run((6, "late"), flush=True) == [*revised, (25, "iron", 10, 2), (30, "iron", 5, 2)]
+    assert run((21, "iron"))[-2:] == [(25, "iron", 10, 2), (30, "iron", 5, 2)]
+    assert run(flush=True)[-2:] == [(25, "iron", 15, 4), (30, "iron", 10, 4)]
+
+
+def test_timed_runs_log_what_each_batch_reports(spark, tmp_path):
+    for second, line in [(1, "rune axe was sold for 5"), (6, "iron axe was sold for 9")]:
+        add_rows(tmp_path, "trade_feed", [{"received_at": at(second), "line": line}])
+        time.sleep(0.01)
+    log = queries.stream_leaders_by_batch(spark, str(tmp_path), files_per_batch=1, seconds=1)
+    assert rows_of(log.select("batch", "window_end", "rank", "material")) == [
+        *((0, 5, 1, "rune"), (0, 10, 1, "rune")),
+        *((1, 10, 1, "iron"), (1, 10, 2, "rune"), (1, 15, 1, "iron")),
+    ]
+
+
+def test_an_old_replay_reads_only_the_ids_of_its_own_time(spark, tmp_path, monkeypatch):
+    def run(*days):
+        times = ({"line_id": d, "received_at": at(d * 86400), "sent_at": at(d * 86400)} for d in days)
+        add_rows(tmp_path, "trade_feed", [t | {"line": "rune axe was sold for 5"} for t in times])
+        feed = stream_table(spark, str(tmp_path), "trade_feed")
+        return trades.track_gold_by_time_of_sale(feed, str(tmp_path / "out"), BACKFILL)
+
+    read, ids_read = MergeTable.read, []
+
+    def watched_read(table, buckets=None):
+        rows = read(table, buckets)
+        if "line_id" in rows.columns:
+            ids_read.extend(row.line_id for row in rows.collect())
+        return rows
 
-    assert run((10, "rune"), (15, "iron")) == [(15, 1, "rune", 5)]
-    forget_last_commit(tmp_path / "out")
-    later = run((6, "too-late"), (16, "rune"), (20, "iron"))
-    assert later == [(15, 1, "rune", 5), (20, 1, "rune", 10)]
+    run(*range(30))
+    monkeypatch.setattr(MergeTable, "read", watched_read)
+    assert [row[-1] for row in rows_of(run(0, 29, 30))] == [1] * 2 * 31
+    assert sorted(ids_read) == [0, 29]
 
 
 def test_ratios_are_published_as_archives_arrive(spark, tmp_path):
