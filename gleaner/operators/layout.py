@@ -10,7 +10,7 @@ from gleaner.storage import materialize
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it is so small that most would idle; else leave it.
+    """Deal a scan out over all cores if it has so few splits that most would idle.
 
     Meant for the input of steps that cost much more per byte than a shuffle does.
     """

@@ -1,6 +1,7 @@
 """Breadth-first search from labelled points through chains of near neighbours."""
 
 import heapq
+import math
 from collections import defaultdict
 from itertools import product
 
@@ -9,75 +10,121 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.operators.proximity import finite_points, grid_cell, near_pairs, outline
-from gleaner.storage import materialize_as_table
+from gleaner.operators.ranking import number_rows
+from gleaner.sources.merge_table import MergeTable
+from gleaner.storage import materialize_as_table, scratch_folder
+
+TILE_POINTS = 50_000
 
 _UNREACHED = 2**31 - 1
-# Points are ordered along strips this many margins wide, so that a batch covers a compact area.
-_STRIP_WIDTH = 512
+# Points are ordered by squares this many margins wide, so that a tile covers a compact area.
+_SQUARE_WIDTH = 64
+_SQUARE = ["square_y", "square_x"]
+_BUCKETS = 1024
+_STATE_SCHEMA = "tile bigint, x double, y double, hops int, label string, bucket bigint"
 
 
-def propagate_labels(sources: DataFrame, points: DataFrame, margin: float) -> DataFrame:
+def propagate_labels(
+    sources: DataFrame, points: DataFrame, margin: float, tile_points: int = TILE_POINTS
+) -> DataFrame:
     """Give ``points`` the text ``label`` of the ``sources`` that reach them in the fewest steps.
 
     Returns ``x``, ``y``, ``hops`` and the least such ``label`` for each distinct point that can
     be reached at all.
 
-    Each pass takes one step everywhere, by a join, and then lets every Arrow batch of adjacent
-    points search on within itself. It ends when a step improves nothing. So the number of passes
-    follows how often a path leaves a batch, not how long it is.
+    The points are cut once into tiles of ``tile_points``. A pass reads only the tiles that the
+    frontier touches, takes one step into them by a join, searches on within each, and stores what
+    improved. So the number of passes follows how often a path leaves a tile, not how long it is.
     """
-    unreached = {"hops": F.lit(_UNREACHED), "label": F.lit("")}
-    state = finite_points(points).select("x", "y").distinct().withColumns(unreached)
+    squares = {f"square_{axis}": grid_cell(F.col(axis), _SQUARE_WIDTH * margin) for axis in "xy"}
+    located = finite_points(points).select("x", "y").distinct().withColumns(squares)
+    tiled = number_rows(located, [*_SQUARE, "x", "y"], "place", start=0).selectExpr(
+        f"place div {tile_points} AS tile",
+        "*",
+        f"{_UNREACHED} AS hops",
+        "'' AS label",
+        f"tile % {_BUCKETS} AS bucket",
+    )
+    index = materialize_as_table(tiled.select(*_SQUARE, "tile", "bucket").distinct())
+    spark = points.sparkSession
+    state = MergeTable(spark, scratch_folder(spark, "search"), _STATE_SCHEMA, _best, "bucket")
+    state.merge(tiled.drop("place", *_SQUARE))
+
     frontier = sources.select("x", "y", F.lit(0).alias("hops"), "label")
     while True:
-        stepped = _step(state, frontier, margin).orderBy(
-            grid_cell(F.col("y"), _STRIP_WIDTH * margin), "x", "y"
-        )
-        searched = materialize_as_table(
-            stepped.mapInArrow(
-                lambda batches: (_search_batch(batch, margin) for batch in batches), stepped.schema
-            )
+        frontier = materialize_as_table(outline(frontier, margin, "hops", "label"))
+        touched = index.join(_reached_squares(frontier, margin), _SQUARE, "left_semi")
+        touched = materialize_as_table(touched.select("tile", "bucket").distinct())
+        [buckets] = touched.agg(F.collect_set("bucket")).first()
+        if not buckets:
+            return state.read().where(F.col("hops") < _UNREACHED).drop("tile", "bucket")
+        stepped = _step(state.read(buckets).join(touched, "tile", "left_semi"), frontier, margin)
+        frontier = materialize_as_table(
+            stepped.groupBy("tile").applyInArrow(lambda tile: _search(tile, margin), _STATE_SCHEMA)
         )
-        state, frontier = searched.drop("improved"), searched.where("improved")
-        if frontier.count() == 0:
-            return state.where(F.col("hops") < _UNREACHED)
+        state.merge(frontier)
+
+
+def _best(rows: DataFrame, *more: str) -> DataFrame:
+    best = F.min(F.struct("hops", "label", *more)).alias("best")
+    by_point = rows.groupBy("tile", "x", "y", "bucket")
+    return by_point.agg(best).select("tile", "x", "y", "best.*", "bucket")
+
+
+def _reached_squares(points: DataFrame, margin: float) -> DataFrame:
+    for axis in "xy":
+        ends = (grid_cell(F.col(axis) + side, _SQUARE_WIDTH * margin) for side in (-margin, margin))
+        points = points.withColumn(f"square_{axis}", F.explode(F.array_distinct(F.array(*ends))))
+    return points.select(_SQUARE).distinct()
 
 
 def _step(state: DataFrame, frontier: DataFrame, margin: float) -> DataFrame:
     """One row per point, with the better of what it has and what the frontier offers."""
-    offers = near_pairs(
-        state.select("x", "y"), outline(frontier, margin, "hops", "label"), margin
-    ).select("x", "y", (F.col("hops") + 1).alias("hops"), "label", F.lit(True).alias("improved"))
-    return (
-        state.withColumn("improved", F.lit(False))
-        .unionByName(offers)
-        .groupBy("x", "y")
-        .agg(F.min(F.struct("hops", "label", "improved")).alias("best"))
-        .select("x", "y", "best.*")
-    )
+    offers = near_pairs(state.drop("hops", "label"), frontier, margin).drop("near_x", "near_y")
+    offers = offers.withColumns({"hops": F.col("hops") + 1, "improved": F.lit(True)})
+    return _best(state.withColumn("improved", F.lit(False)).unionByName(offers), "improved")
+
 
+def _search(tile: pa.Table, margin: float) -> pa.Table:
+    """Dijkstra's search from the improved points of a tile. Returns all that are then improved.
 
-def _search_batch(batch: pa.RecordBatch, margin: float) -> pa.RecordBatch:
-    """Dijkstra's search from the improved points of a batch over its other points."""
-    if not batch["improved"].true_count:
-        return batch
-    columns = batch.to_pydict()
-    x, y, hops, label, improved = columns.values()
-    unsettled = defaultdict(list)
-    for i in range(batch.num_rows):
-        unsettled[x[i] // margin, y[i] // margin].append(i)
+    The points with the same hops and label make their offer together, as one wave.
+    """
+    columns = tile.to_pydict()
+    x, y, hops, label, improved = (columns[c] for c in ("x", "y", "hops", "label", "improved"))
+    unsettled, waves = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for i in range(tile.num_rows):
+        cell = (x[i] // margin, y[i] // margin)
+        unsettled[cell].append(i)
+        if improved[i]:
+            waves[hops[i], label[i]][cell].append((x[i], y[i]))
 
-    queue = sorted((hops[i], label[i], i) for i in range(batch.num_rows) if improved[i])
+    queue = sorted(waves)
     while queue:
-        steps, name, i = heapq.heappop(queue)
+        steps, name = heapq.heappop(queue)
         offer = (steps + 1, name)
-        for east, north in product((-1, 0, 1), repeat=2):
-            cell = (x[i] // margin + east, y[i] // margin + north)
-            # Offers only get worse, so a point that this one can't improve is settled.
-            for j in [j for j in unsettled.pop(cell, ()) if offer < (hops[j], label[j])]:
-                if abs(x[i] - x[j]) < margin and abs(y[i] - y[j]) < margin:
+        for (column, row), wave in waves.pop((steps, name)).items():
+            rim = _rim(wave)
+            for cell in product({column - 1, column, column + 1}, {row - 1, row, row + 1}):
+                # Offers only get worse, so a point that this one can't improve is settled.
+                for j in [j for j in unsettled.pop(cell, ()) if offer < (hops[j], label[j])]:
+                    if not any(abs(a - x[j]) < margin and abs(b - y[j]) < margin for a, b in rim):
+                        unsettled[cell].append(j)
+                        continue
                     hops[j], label[j], improved[j] = *offer, True
-                    heapq.heappush(queue, (*offer, j))
-                else:
-                    unsettled[cell].append(j)
-    return pa.RecordBatch.from_pydict(columns, batch.schema)
+                    if offer not in waves:
+                        heapq.heappush(queue, offer)
+                    waves[offer][cell].append((x[j], y[j]))
+    return pa.table(columns, tile.schema).filter(improved).drop("improved")
+
+
+def _rim(points: list[tuple[float, float]]) -> set[tuple[float, float]]:
+    """Of the points of one cell, those that no other hides from one of the four corners."""
+    rim, points = set(), sorted(points)
+    for sweep in (points, reversed(points)):
+        low, high = math.inf, -math.inf
+        for x, y in sweep:
+            if not low <= y <= high:
+                rim.add((x, y))
+                low, high = min(low, y), max(high, y)
+    return rim

@@ -7,13 +7,14 @@ pairs; everything else works on distinct points.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.operators.components import point_clusters
 from gleaner.operators.layout import lookup_join
+from gleaner.operators.neighbour_totals import neighbour_totals
 from gleaner.operators.propagation import propagate_labels
-from gleaner.operators.proximity import axis_distance, near_pairs, near_rows, nearest, outline
+from gleaner.operators.proximity import near_pairs, near_rows, nearest, outline
 from gleaner.operators.ranking import number_rows, top_k
 from gleaner.storage import materialize
 
@@ -148,31 +149,27 @@ def profile_quarters(
 def match_rates(
     artworks: DataFrame, addresses: DataFrame, margins: Sequence[int] = (5, 10, 20, 40)
 ) -> DataFrame:
-    """What each margin matches and how ambiguously, from one join at the widest."""
-    each_margin = F.explode(F.lit(list(margins))).alias("margin")
-    spots = materialize(artworks.groupBy("x", "y").agg(F.count("*").alias("n_artworks")))
-    matches = materialize(
-        near_pairs(spots, _stacks(addresses), max(margins))
-        .select("*", each_margin)
-        .where(axis_distance() < F.col("margin"))
-        .groupBy("margin", "x", "y", "n_artworks", "quarter")
-        .agg(F.sum("n_addresses").alias("n_addresses"))
-    )
-    coverage = (
-        matches.groupBy("margin", "x", "y", "n_artworks")
-        .agg(F.sum("n_addresses").alias("n_addresses"), F.count("quarter").alias("n_named"))
+    """What each margin matches and how ambiguously, without listing the pairs."""
+    spots = materialize(artworks.groupBy("x", "y").agg(F.count("*").alias("n")))
+    stacks = _stacks(addresses).withColumnsRenamed({"quarter": "label", "n_addresses": "n"})
+
+    def of_artworks(counts: Column) -> Column:
+        return F.sum(F.when(F.col("is_left"), counts))
+
+    rates = (
+        neighbour_totals(spots.withColumn("label", F.lit(None).cast("string")), stacks, margins)
         .groupBy("margin")
         .agg(
-            F.sum(F.col("n_artworks") * F.col("n_addresses")).alias("n_pairs"),
-            F.sum("n_artworks").alias("n_matched"),
-            F.sum(F.when(F.col("n_named") > 1, F.col("n_artworks"))).alias("n_ambiguous"),
+            of_artworks(F.expr("n * n_near")).alias("n_pairs"),
+            of_artworks(F.col("n")).alias("n_matched"),
+            of_artworks(F.when(F.col("mixed"), F.col("n"))).alias("n_ambiguous"),
+            F.count_distinct("label").alias("n_quarters"),
         )
     )
-    quarters = matches.groupBy("margin").agg(F.count_distinct("quarter").alias("n_quarters"))
     return (
-        spots.agg(F.sum("n_artworks").alias("n_all"))
-        .select("n_all", each_margin)
-        .join(coverage.join(quarters, "margin"), "margin", "left")
+        spots.agg(F.sum("n").alias("n_all"))
+        .select("n_all", F.explode(F.lit(list(margins))).alias("margin"))
+        .join(rates, "margin", "left")
         .fillna(0)
         .withColumn("n_unmatched", F.col("n_all") - F.col("n_matched"))
         .select("margin", "n_pairs", "n_matched", "n_unmatched", "n_ambiguous", "n_quarters")

@@ -13,14 +13,21 @@ ARTWORK_TEXT_COLUMNS = ("naam", "bouwjaar", "latitude", "longitude")
 
 def load_addresses(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read and clean the address export, every column as text, and name it ``addresses``."""
-    export = _with_id(read_csv(spark, path, multiline=multiline), "address_id")
+    export = read_csv(spark, path, multiline=multiline, id_column="address_id")
     return _named(registers.address_points(export), "addresses")
 
 
-def load_artworks(spark: SparkSession, path: str) -> DataFrame:
+def load_artworks(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read and clean the artwork export, inferring column types, and name it ``artworks``."""
-    export = read_csv(spark, path, infer_types=True, text_columns=ARTWORK_TEXT_COLUMNS)
-    return _named(registers.artwork_points(_with_id(export, "artwork_id")), "artworks")
+    export = read_csv(
+        spark,
+        path,
+        infer_types=True,
+        text_columns=ARTWORK_TEXT_COLUMNS,
+        multiline=multiline,
+        id_column="artwork_id",
+    )
+    return _named(registers.artwork_points(export), "artworks")
 
 
 def register_views(
@@ -59,13 +66,6 @@ def quarantine_rejects(addresses: DataFrame, artworks: DataFrame, output: str) -
     )
 
 
-def _with_id(export: DataFrame, name: str) -> DataFrame:
-    """Identify the rows of an export that has no ids by their place in its files."""
-    if name in map(str.lower, export.columns):
-        return export
-    return export.withColumn(name, F.monotonically_increasing_id())
-
-
 def _named(table: DataFrame, name: str) -> DataFrame:
     table.createOrReplaceTempView(name)
     return table

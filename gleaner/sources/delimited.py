@@ -1,14 +1,25 @@
 """CSV exports, folders of text and the two plain-text report formats."""
 
+import re
+from collections import defaultdict
 from collections.abc import Collection
+from contextlib import closing
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gleaner.operators.layout import spread
+from gleaner.storage import glob_escape, hadoop_path
+
 # A quote is escaped by doubling it. Without the last option, Spark drops NULs in quoted values.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_HEADER_LINE = re.compile(rb'(?:"[^"]*"|[^\r\n])*+(\r\n|\r|\n)')
+_HEADER_BYTES = 1 << 16
+
 
 def read_csv(
     spark: SparkSession,
@@ -16,21 +27,33 @@ def read_csv(
     infer_types: bool = False,
     text_columns: Collection[str] = (),
     multiline: bool = True,
+    id_column: str | None = None,
 ) -> DataFrame:
     """Read RFC 4180 files that have a header. Every column is text unless ``infer_types``.
 
     ``text_columns`` (in lower case) stay text all the same, for values whose spelling matters:
-    inference would turn the name ``007`` into 7. Files whose quoted values may hold line breaks
-    can't be split; pass ``multiline=False`` to read one large file with many tasks.
+    inference would turn the name ``007`` into 7. A file whose quoted values may hold line breaks
+    can't be split, so one task parses it and deals its rows out to the others. Pass
+    ``multiline=False`` to have many tasks parse it too. If the files lack ``id_column``, it is
+    added from each row's place in them.
     """
     options = CSV_DIALECT | {"multiLine": multiline}
-    if not infer_types:
-        return spark.read.csv(path, **options)
-    fields = [
-        StructField(field.name, StringType()) if field.name.lower() in text_columns else field
-        for field in spark.read.csv(path, inferSchema=True, **options).schema
-    ]
-    return spark.read.csv(path, schema=StructType(fields), **options)
+    guessed = spark.read.csv(path, inferSchema=infer_types, **options)
+    options["schema"] = StructType(
+        [
+            StructField(field.name, StringType()) if field.name.lower() in text_columns else field
+            for field in guessed.schema
+        ]
+    )
+    # Left to detect a file's line end itself, Spark would also rewrite those inside quotes.
+    files = defaultdict(list)
+    for file in map(unquote, guessed.inputFiles()):
+        files[_line_end(spark, file) if multiline else None].append(glob_escape(file))
+    scans = (spark.read.csv(alike, lineSep=end, **options) for end, alike in files.items())
+    rows = reduce(DataFrame.union, scans) if files else guessed
+    if id_column and id_column not in map(str.lower, rows.columns):
+        rows = rows.withColumn(id_column, F.monotonically_increasing_id())
+    return spread(rows)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -69,3 +92,13 @@ def read_quoted_ranking(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract("value", fields, 1).alias("country"),
         F.regexp_extract("value", fields, 2).cast("double").alias("ratio"),
     )
+
+
+def _line_end(spark: SparkSession, file: str) -> str:
+    """What ends the header of a CSV file, which may be compressed."""
+    filesystem, path = hadoop_path(spark, file)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(filesystem.getConf())
+    codec, stream = codecs.getCodec(path), filesystem.open(path)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        header = _HEADER_LINE.match(content.readNBytes(_HEADER_BYTES))
+    return header[1].decode() if header else "\n"

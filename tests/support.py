@@ -63,11 +63,9 @@ def folder_lines(folder: Path) -> list[str]:
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``folder``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = f"{path}/*.parquet" if path.is_dir() else str(path)
-            connection.read_parquet(files).to_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        files = f"{path}/*.parquet" if path.is_dir() else str(path)
+        connection.read_parquet(files).to_view(path.stem)
     return connection
 
 

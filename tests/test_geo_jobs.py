@@ -8,7 +8,7 @@ import pytest
 from gleaner.plans.geo import jobs, queries
 from gleaner.plans.geo.inputs import cleaned_registers
 from gleaner.sources.delimited import read_csv
-from tests.support import rows_of, stored_rows
+from tests.support import executed_plan, rows_of, stored_rows
 
 ADDRESS_EXPORT = (
     "STRAAT,WIJK_OMS,X_COORD,Y_COORD\r\n"
@@ -40,7 +40,7 @@ def test_types_are_inferred_only_on_request(spark, exports):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_quoted_text_is_read_back_unchanged(spark, tmp_path, line_end):
     rng = random.Random(0)
-    pieces = ['"', ",", "\\", " ", "\t", "\n", "#", "é", "\0", "a"]
+    pieces = ['"', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "#", "é", "\0", "a"]
     rows = [
         (f"{i:04}", *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2)))
         for i in range(3000)
@@ -50,6 +50,12 @@ def test_any_quoted_text_is_read_back_unchanged(spark, tmp_path, line_end):
     assert rows_of(read_csv(spark, str(tmp_path))) == rows
 
 
+def test_one_export_is_cleaned_by_many_tasks(spark, exports):
+    for cleaned in (jobs.load_addresses(spark, exports[0]), jobs.load_artworks(spark, exports[1])):
+        cleaning, _, reading = executed_plan(cleaned).partition("RoundRobinPartitioning")
+        assert "Generate" in cleaning and "FileScan" in reading and "Generate" not in reading
+
+
 def test_exports_without_ids_are_cleaned_and_named(spark, exports):
     jobs.load_addresses(spark, exports[0], multiline=False)
     jobs.load_artworks(spark, exports[1])

@@ -2,15 +2,19 @@
 
 import math
 import random
+import re
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from gleaner.operators import propagation
 from gleaner.operators.components import connected_components, point_clusters
+from gleaner.operators.neighbour_totals import neighbour_totals
 from gleaner.operators.propagation import propagate_labels
 from gleaner.operators.proximity import near_pairs, near_rows, nearest, outline
-from tests.support import MANY_PARTITIONS, assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 FAR_OFF = [(1e300, -1e300), (1e18, 1e18), (1e18 + 128, 1e18), (math.inf, 0.0), (math.nan, 0.0)]
 
@@ -112,8 +116,37 @@ def test_clusters_of_points(spark, margin):
     assert groups_of(found) == components_of(range(len(points)), links)
 
 
-@pytest.mark.parametrize("layout", [{}, MANY_PARTITIONS], ids=["one batch", "many batches"])
-def test_labels_spread_by_fewest_hops_then_by_name(spark, layout):
+def test_neighbour_totals_in_crowds_and_at_the_margins(spark):
+    left = scatter(1, 300, 4) + scatter(2, 60, 50) + FAR_OFF
+    right = scatter(3, 400, 4) + scatter(4, 90, 50) + FAR_OFF
+    labelled = {"n": F.col("id") + 1, "label": F.expr("if(id % 40 < 2, string(id % 2), NULL)")}
+    expected = []
+    for is_left, own, others in ((True, left, right), (False, right, left)):
+        for (i, point), margin in product(enumerate(own), (2.5, 5.0, 20.0)):
+            if near := [j for j, other in enumerate(others) if is_near(point, other, margin)]:
+                label, mixed = str(i % 2) if i % 40 < 2 else None, {0, 1} <= {j % 40 for j in near}
+                expected.append((is_left, i + 1, label, margin, sum(near) + len(near), mixed))
+    tables = (table(spark, points).withColumns(labelled) for points in (left, right))
+    assert_same_rows(rows_of(neighbour_totals(*tables, [5.0, 2.5, 20.0])), expected)
+
+
+def test_a_pass_reads_only_the_tiles_at_the_frontier(spark, monkeypatch):
+    chain, elsewhere = [(4.0 * i, 0.0) for i in range(1, 200)], scatter(1, 900, 500)
+    points = table(spark, chain + [(x, y + 10_000) for x, y in elsewhere])
+    step, tiles_read = propagation._step, []
+
+    def watched_step(state, *rest):
+        tiles_read.append(set(re.findall(r"in_bucket=\d+", str(state.inputFiles()))))
+        return step(state, *rest)
+
+    monkeypatch.setattr(propagation, "_step", watched_step)
+    source = table(spark, [(0.0, 0.0)]).withColumn("label", F.lit("a"))
+    assert propagate_labels(source, points, 5.0, tile_points=100).count() == len(chain)
+    assert {len(tiles) for tiles in tiles_read} == {1, 2}
+
+
+@pytest.mark.parametrize("tile_points", [10_000, 120], ids=["one tile", "many tiles"])
+def test_labels_spread_by_fewest_hops_then_by_name(spark, tile_points):
     points = scatter(1, 500, 42) + [(42.0 + 4 * i, 0.0) for i in range(200)]
     sources = [(*point, label) for point, label in zip(scatter(2, 6, 42), "fedcba")]
     sources += [(100.0, 1.0, "west"), (500.0, 1.0, "east")]
@@ -126,7 +159,6 @@ def test_labels_spread_by_fewest_hops_then_by_name(spark, layout):
         waiting -= {row[:2] for row in frontier}
 
     labelled = spark.createDataFrame(sources, "x double, y double, label string")
-    with settings(spark, layout):
-        reached = propagate_labels(labelled, table(spark, points), 5.0)
+    reached = propagate_labels(labelled, table(spark, points), 5.0, tile_points)
     assert_same_rows(rows_of(reached), expected)
     assert_estimates_do_not_compound(reached)
