@@ -1,8 +1,12 @@
 """Arithmetic on arrays of numbers, in double precision."""
 
 import json
+import math
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +30,14 @@ def divided(vector: str, divisor: str) -> Column:
 def constant_array(values: Iterable[int]) -> Column:
     """An array literal. ``F.lit`` would make an expression and a JVM call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Within a task: one or more lists of equal length, as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
+
+
+def as_lists(rows: np.ndarray) -> pa.Array:
+    """Within a task: each row of an array, flattened, as a list."""
+    width = math.prod(rows.shape[1:])
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, rows.ravel())

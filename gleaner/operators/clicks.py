@@ -53,9 +53,10 @@ def weigh_actions(clicks: DataFrame) -> DataFrame:
 def pair_ratings(clicks: DataFrame, weights: Mapping[int, float] | None = None) -> DataFrame:
     """Per candidate and vacancy, the summed strength of the usable clicks as ``rating``.
 
-    A click's strength is its recoded action, unless ``weights`` gives one for that action.
+    A click's strength is its recoded action, or what ``weights`` gives for that action. An action
+    that they don't list gets the least of them.
     """
-    strength = F.col("ecom_action")
+    strength = F.lit(min(weights.values())) if weights else F.col("ecom_action")
     for action, weight in (weights or {}).items():
         strength = F.when(F.col("ecom_action") == action, weight).otherwise(strength)
     return (

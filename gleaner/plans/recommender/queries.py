@@ -98,7 +98,7 @@ def recommend_for_new_candidates(spark: SparkSession, data_dir: str) -> DataFram
     """Give candidates who arrived after training ten unseen vacancies, without a new fit."""
     model = _training_set(spark, data_dir).fit()
     arrivals = model.of_unknown_users(_ratings(spark, data_dir, "job_clicks_val"))
-    newcomers = materialize(fold_in_users(arrivals, model.items))
+    newcomers = fold_in_users(arrivals, model.items)
     lists = recommendations.items_for_users(newcomers, model.items, arrivals)
     return lists.withColumnsRenamed(jobs.VACANCY_NAMES)
 
