@@ -29,6 +29,7 @@ from gleaner.storage import materialize_and_release
 
 _TOKEN = np.dtype("<u2")
 _LEAST_COORDINATES = 128
+_DEVIATIONS = 5
 _BRANCHES = 2
 # A set fills one more place in its block for every so many elements, which bounds a block's text.
 _ELEMENTS_PER_PLACE = 20_000
@@ -58,7 +59,8 @@ class Forest(NamedTuple):
         trees = next(n for n in count(1) if missed**n <= 1 - recall)
         coordinates = max(_LEAST_COORDINATES, trees * depth)
         deviation = math.sqrt(coordinates * threshold * (1 - threshold))
-        return cls(trees, depth, coordinates, int(coordinates * threshold - 5 * deviation), leaf_size)
+        least_agreement = int(coordinates * threshold - _DEVIATIONS * deviation)
+        return cls(trees, depth, coordinates, least_agreement, leaf_size)
 
     def signatures(self, elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The minwise tokens of each run of 64-bit hashes, as bytes."""
@@ -84,7 +86,8 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
         F.xxhash64(F.lit(tree), F.substring("signature", tree * width + 1, width))
         for tree in range(forest.trees)
     )
-    members = sets.select("set_id", places.alias("places"), F.explode(F.array(*roots)).alias("node"))
+    node = F.explode(F.array(*roots))
+    members = sets.select("set_id", places.alias("places"), node.alias("node"))
     signatures, groups = sets.select("set_id", "signature"), []
     while not groups or not members.isEmpty():
         visited = materialize_and_release(_visit_nodes(members, signatures, forest))

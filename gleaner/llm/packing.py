@@ -62,7 +62,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its pieces' binary ``ids`` end to end, their ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id``, its pieces' ``ids`` end to end, and their ``doc_ids`` and lengths."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
     return sequences.agg(in_order.alias("pieces")).select(

@@ -47,8 +47,8 @@ def similar_pairs(sets: Sequence[set], threshold: str) -> list[tuple[int, int]]:
         for element in elements:
             holders[element].append(i)
     common = Counter(pair for own in holders.values() for pair in combinations(own, 2))
-    low, high = Fraction(threshold).as_integer_ratio()
-    return [(a, b) for (a, b), n in common.items() if high * n >= low * (len(sets[a]) + len(sets[b]) - n)]
+    (low, high), size = Fraction(threshold).as_integer_ratio(), list(map(len, sets))
+    return [(a, b) for (a, b), n in common.items() if high * n >= low * (size[a] + size[b] - n)]
 
 
 def smallest_ids(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:

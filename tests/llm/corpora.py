@@ -36,14 +36,14 @@ ODD_DOCS = [
     (-4, prose(902, 70)),
     (-5, prose(903, 70)),
     (-5, prose(904, 70)),
-    (-6, "Ünï cödé 😀 \x00 İß﻿ 漢字"),
+    (-6, "Ünï cödé 😀 \x00 İß\N{BOM} 漢字"),
     (2**62, prose(905, 60_000)),
 ]
 
 
 def frame(spark: SparkSession, docs: Iterable[tuple]) -> DataFrame:
     """``(doc_id, text)`` pairs as a DataFrame with extra columns of awkward names."""
-    rows = spark.createDataFrame(spark.sparkContext.parallelize(docs, 3), "doc_id long, text string")
+    rows = spark.sparkContext.parallelize(docs, 3).toDF("doc_id long, text string")
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES)).cache()
 
 

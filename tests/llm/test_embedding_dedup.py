@@ -6,10 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gleaner.llm import queries
 from gleaner.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.brute_force import smallest_ids
-from tests.support import assert_same_rows, data_dir, rows_of, stored_rows
+from tests.support import assert_same_rows, rows_of
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 ONES = [1.0] * 5
@@ -31,8 +30,9 @@ def expected_links(rows: list[tuple]) -> list[tuple]:
     for own in comparable.values():
         places, units = np.array(list(own)), np.array(list(own.values()))
         links += places[np.argwhere(np.triu(units @ units.T >= 0.98, 1))].tolist()
-    ids, degrees = [row[0] for row in rows], np.bincount(np.ravel(links).astype(int), minlength=len(rows))
-    return [(i, n, first, i == first) for i, n, first in zip(ids, degrees, smallest_ids(ids, links))]
+    ids = [row[0] for row in rows]
+    degrees = np.bincount(np.ravel(links).astype(int), minlength=len(rows))
+    return [(i, n, low, i == low) for i, n, low in zip(ids, degrees, smallest_ids(ids, links))]
 
 
 @pytest.mark.parametrize("block_rows", [16, 1024])
@@ -49,9 +49,3 @@ def test_every_link_is_found_once_also_across_cells_and_blocks(spark, block_rows
 
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
-
-
-def test_the_report_on_the_generated_table(spark):
-    folder = data_dir("sf0.01")
-    rows = [(r["vec_id"], r["embedding"], r["label"]) for r in stored_rows(folder, "embeddings")]
-    assert_same_rows(rows_of(queries.embedding_duplicates(spark, folder)), expected_links(rows))

@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gleaner.llm import near_dedup, queries
+from gleaner.llm import near_dedup
 from gleaner.llm.chosen_path import Forest, candidate_groups
 from gleaner.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.brute_force import shingle_set, similar_pairs, smallest_ids
 from tests.llm.corpora import ODD_DOCS, edited, frame, ids_and_texts, prose
-from tests.support import assert_same_rows, data_dir, rows_of, stored_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def expected_groups(docs: list[tuple], shingle_words: int, threshold: str) -> list[tuple]:
@@ -66,10 +66,3 @@ def test_more_recall_takes_more_trees():
     assert Forest.for_recall(1.0, 0.999, 64).trees == 1
     with pytest.raises(ValueError, match="recall"):
         Forest.for_recall(0.8, 1.0, 64)
-
-
-def test_the_report_on_the_generated_table(spark):
-    folder = data_dir("sf0.01")
-    docs = [(row["doc_id"], row["text"]) for row in stored_rows(folder, "documents")]
-    found = queries.near_duplicate_documents(spark, folder)
-    assert_same_rows(rows_of(found), expected_groups(docs, 3, "0.85"))

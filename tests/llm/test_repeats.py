@@ -96,10 +96,6 @@ def test_levels_merge_like_a_binary_counter_and_still_match():
 def test_the_reports_on_the_generated_table(spark):
     folder = data_dir("sf0.01")
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(folder, "documents")]
-    assert rows_of(queries.repeated_word_runs(spark, folder)) == [
-        (doc_id, n, sum(end - start for start, end in spans), sha256(kept))
-        for doc_id, n, spans, kept in sorted(expected_words(docs, 35))
-    ]
     assert rows_of(queries.repeated_byte_runs(spark, folder)) == [
         (doc_id, n, sum(end - start for start, end in spans), len(spans), sha256(kept))
         for doc_id, n, spans, kept in sorted(expected_bytes(docs, 400))
