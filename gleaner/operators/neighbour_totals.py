@@ -54,7 +54,8 @@ def neighbour_totals(left: DataFrame, right: DataFrame, margins: Sequence[float]
         memberships.append(points)
         pairs = undecided.selectExpr("a.box AS in_a", "b.box AS in_b")
         for end in "ab":
-            pairs = pairs.join(boxes.selectExpr(f"parent AS in_{end}", f"facts AS {end}"), f"in_{end}")
+            parts = boxes.selectExpr(f"parent AS in_{end}", f"facts AS {end}")
+            pairs = pairs.join(parts, f"in_{end}")
     return _per_point(reduce(DataFrame.union, memberships), reduce(DataFrame.union, settled))
 
 
@@ -83,11 +84,11 @@ def _split(points: DataFrame, width: float) -> tuple[DataFrame, DataFrame]:
 def _classify(pairs: DataFrame, margins: Sequence[float]) -> DataFrame:
     """The pairs of boxes that any margin reaches, with the ``margins`` that cover them whole."""
 
-    def beyond(distance: str) -> Column:
-        return F.filter(F.lit(margins), lambda margin: F.expr(distance) < margin)
+    def beyond(offsets: str) -> Column:
+        return F.filter(F.lit(margins), lambda margin: F.expr(f"greatest({offsets})") < margin)
 
-    some = beyond("greatest(a.west - b.east, b.west - a.east, a.south - b.north, b.south - a.north)")
-    every = beyond("greatest(a.east - b.west, b.east - a.west, a.north - b.south, b.north - a.south)")
+    some = beyond("a.west - b.east, b.west - a.east, a.south - b.north, b.south - a.north")
+    every = beyond("a.east - b.west, b.east - a.west, a.north - b.south, b.north - a.south")
     return pairs.where(F.size(some) > 0).select(
         "a", "b", every.alias("margins"), (some == every).alias("is_settled")
     )

@@ -51,12 +51,8 @@ def near_pairs(probes: DataFrame, targets: DataFrame, margin: float) -> DataFram
     placed = _with_cells(targets, width).withColumnsRenamed({"x": "near_x", "y": "near_y"})
     # Spark's size estimates overlook the copies, so it would broadcast too much if left to choose.
     pairs = reaching.join(placed.hint("merge"), ["cell_x", "cell_y"])
-    return pairs.where(axis_distance() < margin).drop("cell_x", "cell_y")
-
-
-def axis_distance() -> Column:
-    """For a row of ``near_pairs``, the larger of the two offsets."""
-    return F.expr("greatest(abs(x - near_x), abs(y - near_y))")
+    larger_offset = F.expr("greatest(abs(x - near_x), abs(y - near_y))")
+    return pairs.where(larger_offset < margin).drop("cell_x", "cell_y")
 
 
 def near_rows(
@@ -68,8 +64,10 @@ def near_rows(
     next to nothing. A stack is split by id, so that many tasks write the pairs of two that do.
     """
     probe_key, target_key = ["x", "y", "shard"], ["near_x", "near_y", "near_shard"]
-    probes = probes.withColumn("shard", F.pmod(F.xxhash64(probe_id), F.lit(STACK_SHARDS)))
-    targets = targets.withColumn("near_shard", F.pmod(F.xxhash64(target_id), F.lit(STACK_SHARDS)))
+    probes, targets = (
+        materialize(rows.withColumn(shard, F.pmod(F.xxhash64(row_id), F.lit(STACK_SHARDS))))
+        for rows, shard, row_id in ((probes, "shard", probe_id), (targets, "near_shard", target_id))
+    )
     matches = near_pairs(
         probes.select(probe_key).distinct(),
         targets.select("x", "y", "near_shard").distinct(),

@@ -92,8 +92,9 @@ def quarters_without_art(
     artworks: DataFrame, addresses: DataFrame, margin: float = MARGIN
 ) -> DataFrame:
     """The quarters without a match. A null quarter equals nothing, so it is always one of them."""
-    with_art = art_per_quarter(artworks, addresses, margin=margin)
-    return addresses.select("quarter").distinct().join(with_art, "quarter", "left_anti")
+    outlines = materialize(quarter_outlines(addresses, margin))
+    with_art = art_on_outlines(artworks, outlines, margin=margin)
+    return outlines.select("quarter").distinct().join(with_art, "quarter", "left_anti")
 
 
 def artworks_unmatched_by_name(

@@ -1,8 +1,8 @@
 """How much of each record's block leaves the archive reader.
 
 Catalyst can't push filters or column pruning into a Python reader, so a job says what it needs by
-passing one of these functions as ``keep``. Each takes a record's header and the pieces of its block,
-and yields a prefix of the block. The rest streams by, so its size doesn't matter.
+passing one of these functions as ``keep``. Each takes a record's header and the pieces of its
+block, and yields a prefix of the block. The rest streams by, so its size doesn't matter.
 """
 
 import hashlib

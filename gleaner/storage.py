@@ -19,7 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if current and (shared is None or _lies_inside(spark, current, shared)):
         return current
-    if shared is None and not context.master.startswith("local"):
+    if shared is None and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="gleaner-"))
     return context.getCheckpointDir()

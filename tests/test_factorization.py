@@ -13,12 +13,12 @@ N_USERS, HOT = 300, 0
 RNG = np.random.default_rng(0)
 USERS = RNG.normal(size=(N_USERS, 3))
 CLICKS = [(user, HOT, 2) for user in range(N_USERS)]
-CLICKS += [(int(u), int(i), int(2 * a)) for u, i, a in RNG.integers((0, 1, 1), (40, 9, 4), (300, 3))]
+CLICKS += (RNG.integers((0, 1, 1), (40, 9, 4), (300, 3)) * (1, 1, 2)).tolist()
 
 
 def log(spark, clicks):
-    rows = spark.createDataFrame(clicks, "candidate_number long, vacancy_number long, ecom_action int")
-    return rows.withColumn("clicked_at", F.current_timestamp())
+    schema = "candidate_number long, vacancy_number long, ecom_action int"
+    return spark.createDataFrame(clicks, schema).withColumn("clicked_at", F.current_timestamp())
 
 
 def users(spark):
@@ -55,7 +55,8 @@ def test_no_task_gets_all_users_of_the_hot_item(spark):
     ones = users(spark).withColumn("factors", F.array(F.lit(1.0)))
     counting = AlsSettings(rank=1, regularization=0, implicit=False)
     with settings(spark, MANY_PARTITIONS):
-        per_task = [sums[0] for i, sums in rows_of(training.equations("item", ones, counting)) if i == HOT]
+        equations = rows_of(training.equations("item", ones, counting))
+    per_task = [sums[0] for item, sums in equations if item == HOT]
     assert sum(per_task) == N_USERS and max(per_task) < N_USERS / 2
 
 

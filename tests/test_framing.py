@@ -122,7 +122,8 @@ def test_a_record_too_large_for_a_row_fails_only_the_jobs_that_need_it_whole(mon
 def test_kept_parts_and_digests_do_not_depend_on_the_pieces(monkeypatch, piece_bytes):
     monkeypatch.setattr(framing, "PIECE_BYTES", piece_bytes)
     page = "<bod<head><body>text<body"
-    content = b"".join(ODD_RECORDS) + response("a:", page) + response("a:", page, content_type="a/b")
+    pages = (response("a:", page, content_type=kind) for kind in ("text/html", "text/plain"))
+    content = b"".join([*ODD_RECORDS, *pages])
     records = parse_records(content)
 
     heads = [

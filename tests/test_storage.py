@@ -22,9 +22,10 @@ def test_the_sessions_setting_is_used():
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
-def test_a_cluster_without_the_setting_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_the_setting_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_root(session("yarn", None))
+        checkpoint_root(session(master, None))
 
 
 def test_scratch_folders_are_new_and_lie_under_the_checkpoint_folder(spark):

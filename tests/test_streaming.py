@@ -135,8 +135,9 @@ def test_timed_runs_log_what_each_batch_reports(spark, tmp_path):
 
 def test_an_old_replay_reads_only_the_ids_of_its_own_time(spark, tmp_path, monkeypatch):
     def run(*days):
-        times = ({"line_id": d, "received_at": at(d * 86400), "sent_at": at(d * 86400)} for d in days)
-        add_rows(tmp_path, "trade_feed", [t | {"line": "rune axe was sold for 5"} for t in times])
+        sale, times = {"line": "rune axe was sold for 5"}, {day: at(day * 86400) for day in days}
+        lines = (sale | {"line_id": i, "received_at": t, "sent_at": t} for i, t in times.items())
+        add_rows(tmp_path, "trade_feed", lines)
         feed = stream_table(spark, str(tmp_path), "trade_feed")
         return trades.track_gold_by_time_of_sale(feed, str(tmp_path / "out"), BACKFILL)
 
