@@ -4,8 +4,6 @@ A null or empty text becomes one piece that holds only the end token. Repeated r
 pieces. See the package for other odd rows.
 """
 
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +26,8 @@ from gleaner.operators.layout import spread
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 64 * MEGABYTE
+_REMEMBERED_BYTES = 48 * MEGABYTE
+_WORDS_PER_CALL = 256
 
 
 def token_pieces(
@@ -45,43 +44,50 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    context = docs.sparkSession.sparkContext
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    shared = context.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), []))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def tokenize(batches: Batches) -> Batches:
-        definition, remembered = shared.value
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in text_slices(batches, 8 * MEGABYTE):
+        tokenizer, remembered = shared.value
+        for batch in text_slices(batches, 4 * MEGABYTE):
             if by_word:
                 ids, bounds = _encode_by_word(tokenizer, batch["text"], remembered)
             else:
-                ids, bounds = flat_bytes(_encode(tokenizer, batch["text"]))
-            bounds //= ID_TYPE.itemsize
-            ids = np.insert(ids.view(ID_TYPE), bounds[1:], end_id)
+                ids, bounds = _encode(tokenizer, batch["text"])
+            ids = np.insert(ids, bounds[1:], end_id)
             yield _cut(batch["doc_id"], ids, np.diff(bounds) + 1, max_length)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return spread(keyed(docs).select("doc_id", "text")).mapInArrow(tokenize, schema)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    """The ids of each text, as bytes."""
-    ids, counts = [np.zeros(0, ID_TYPE)], []
-    for part in text_slices([pa.record_batch({"text": texts})], MEGABYTE // 16):
-        encodings = tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
-        lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        ids.append(lists.values.to_numpy())
-        counts.extend(np.diff(lists.offsets).tolist())
-    return binary_array(np.concatenate(ids, dtype=ID_TYPE), bounds_of(counts))
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and their bounds by text."""
+    encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+    ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    return np.concatenate(ids), bounds_of(list(map(len, ids)))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word, as bytes. Many words share a call, which costs more than a word."""
+    ids, word_of_id = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words.slice(first, _WORDS_PER_CALL)
+        encoding = tokenizer.encode(" ".join(some.to_numpy(False)), add_special_tokens=False)
+        word_ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1)
+        ids.append(np.array(encoding.ids, ID_TYPE))
+        word_of_id.append(first + np.searchsorted(word_ends, [end for _, end in encoding.offsets]))
+    counts = np.bincount(np.concatenate(word_of_id), minlength=len(words))
+    return binary_array(np.concatenate(ids), bounds_of(counts))
 
 
 def _encode_by_word(
     tokenizer: Tokenizer, texts: pa.Array, remembered: list[pa.RecordBatch]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all ids and their bounds by text. New words are remembered while there's room."""
+    """Like ``_encode``, from the ids of distinct words, which are remembered while there's room."""
     words = split_words(texts)
     schema = pa.schema({"word": words.vocabulary.type, "ids": pa.binary()})
     known = pa.Table.from_batches(remembered, schema)
@@ -89,14 +95,14 @@ def _encode_by_word(
     known_codes = code.drop_null().to_numpy()
     new_codes = np.delete(np.arange(len(words.vocabulary)), known_codes)
     new_words = words.vocabulary.take(new_codes)
-    new_ids = _encode(tokenizer, new_words)
+    new_ids = _encode_words(tokenizer, new_words)
     if known.nbytes < _REMEMBERED_BYTES:
         remembered.append(pa.record_batch([new_words, new_ids], schema=schema))
 
     ids = pa.concat_arrays([*known["ids"].filter(code.is_valid()).chunks, new_ids])
     place = np.argsort(np.concatenate([known_codes, new_codes]))
     data, bounds = flat_bytes(ids.take(place).take(words.codes))
-    return data, bounds[words.bounds]
+    return data.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, n_ids: np.ndarray, max_length: int) -> pa.RecordBatch:
