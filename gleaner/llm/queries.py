@@ -127,8 +127,7 @@ def document_token_counts(
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
     """The chain that the labelled documents of a folder teach."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    categories = [*toxicity.CATEGORY_WORDS, "toxic"]
-    return toxicity.fit_chain(docs, toxicity.category_labels(docs, labels), categories)
+    return toxicity.fit_chain(docs, labels)
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

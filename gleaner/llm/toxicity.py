@@ -1,9 +1,9 @@
 """Scores toxicity with a classifier chain (Read, Pfahringer, Holmes and Frank, 2009).
 
 Each category has a logistic model over a document's words and the probabilities of the categories
-before it. In training, those probabilities come from models that didn't see the document, so a later
-link trusts them no more than it can on new text. The chain is fitted on a bounded sample, and then
-scores whole texts in one pass without a shuffle.
+before it. In training, those probabilities come from models that didn't see the document, so a
+later link trusts them no more than it can on new text. The chain is fitted on a bounded sample, and
+then scores whole texts in one pass without a shuffle.
 
 A text without words has probability 0 in every category. A category without positive examples is
 never predicted. See ``linear.labelled_sample`` for odd labels, and the package for odd documents.
@@ -41,6 +41,7 @@ CATEGORY_WORDS = {
 _STEM_LETTERS = 5
 _MAX_WORDS = 20_000
 _LEAST_EVIDENCE = 10.83  # Chance exceeds this G statistic once in a thousand times.
+_LEAST_RATIO = 4
 _PENALTY = 0.003
 
 
@@ -141,46 +142,34 @@ class Chain(NamedTuple):
         return np.concatenate(parts)
 
 
-def category_labels(
-    docs: DataFrame, labels: DataFrame, words: Mapping[str, Sequence[str]] = CATEGORY_WORDS
-) -> DataFrame:
-    """Refine ``labels`` that only say ``toxic`` into ``doc_id``, each category, and ``toxic``.
-
-    A toxic document is in the categories whose ``words`` it uses, and a clean one is in none.
-    """
-    labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
-    uses = (
-        F.bool_or(F.col("text").rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, own))})\b")).alias(name)
-        for name, own in words.items()
-    )
-    toxic = keyed(docs).join(labels.where("toxic"), "doc_id", "left_semi")
-    in_category = ((F.col(name) & F.col("toxic")).alias(name) for name in words)
-    return labels.join(toxic.groupBy("doc_id").agg(*uses), "doc_id", "left").select(
-        "doc_id", *in_category, "toxic"
-    )
-
-
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
-    categories: Sequence[str],
+    categories: Sequence[str] = ("toxic",),
+    category_words: Mapping[str, Sequence[str]] = CATEGORY_WORDS,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     folds: int = FOLDS,
 ) -> Chain:
     """Fit a link for each of the 0/1 columns ``categories`` of ``labels``, the deciding one last.
 
-    It learns from at most ``sample_rows`` labelled documents with ``sample_bytes`` of text.
+    Ahead of them come the ``category_words``, for kinds that the labels don't tell apart: a toxic
+    example is of each kind whose words it uses, and a clean one is of none. The chain learns from
+    at most ``sample_rows`` labelled documents with ``sample_bytes`` of text.
     """
-    sized = keyed(docs).select("key", "text", F.octet_length("text").alias("n_bytes"))
-    sample = labelled_sample(sized, labels, categories, sample_rows, sample_bytes)
-    # Copies of a text share a fold, or they would vouch for each other.
-    fold = F.pmod("key.text_hash", F.lit(folds)).alias("fold")
-    sample = sample.select("key.*", "text", "targets", fold).toArrow()
+    texts = keyed(docs).select("key", "text")
+    sample = labelled_sample(texts, labels, categories, sample_rows, sample_bytes)
+    patterns = (rf"(?i)\b(?:{'|'.join(map(re.escape, own))})\b" for own in category_words.values())
+    kinds = (F.element_at("targets", -1) * F.col("text").rlike(p).cast("int") for p in patterns)
+    targets = F.concat(F.array(*kinds), "targets").alias("targets")
+    sample = sample.select("key.*", "text", targets).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-    targets = pc.list_flatten(sample["targets"]).to_numpy().reshape(-1, len(categories))
+
+    names = [*category_words, *categories]
+    targets = pc.list_flatten(sample["targets"]).to_numpy().reshape(-1, len(names))
     bags = Bags.stacked(_bags_in_slices(sample["text"].combine_chunks()))
-    return Chain.fit(bags, dict(zip(categories, targets.T)), sample["fold"].to_numpy())
+    # Copies of a text share a fold, or they would vouch for each other.
+    return Chain.fit(bags, dict(zip(names, targets.T)), sample["text_hash"].to_numpy() % folds)
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
@@ -213,7 +202,7 @@ def _bags_in_slices(texts: pa.Array) -> list[Bags]:
 
 
 def _telling_words(bags: Bags, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that a G-test finds commoner in positive texts, and the log of how much so.
+    """The words that a G-test finds far commoner in positive texts, and the log of how much.
 
     Scaling features by that ratio penalises telling words least (Wang and Manning, ACL 2012).
     """
@@ -222,10 +211,10 @@ def _telling_words(bags: Bags, targets: np.ndarray) -> tuple[np.ndarray, np.ndar
         np.bincount(bags.word[(targets == value)[bags.text]], minlength=len(bags.vocabulary))
         for value in (1, 0)
     )
-    commoner = np.flatnonzero(positive * n_negative > negative * n_positive)
+    commoner = np.flatnonzero(positive * n_negative > _LEAST_RATIO * negative * n_positive)
     positive, negative = positive[commoner], negative[commoner]
     observed = np.array([[positive, negative], [n_positive - positive, n_negative - negative]])
-    expected = observed.sum(0, keepdims=True) * observed.sum(1, keepdims=True) / observed.sum((0, 1))
+    expected = observed.sum(0) * observed.sum(1, keepdims=True) / observed.sum((0, 1))
     evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum((0, 1))
     best = np.sort(np.argsort(-evidence, kind="stable")[:_MAX_WORDS])
     best = best[evidence[best] >= _LEAST_EVIDENCE]
