@@ -6,7 +6,8 @@ nothing. Documents with equal sets are merged first. ``chosen_path`` then propos
 sets, whose links are confirmed on the full sets. No link is ever false; one just at the threshold
 is found with probability ``recall``, and closer ones more surely.
 
-Ties go to the smallest id, and null ids come last. See the package for other odd rows.
+Texts are read whole. The smallest id stands for a group, and null ids come last. Repeated rows are
+each reported, and one of them stays. Other columns play no part; no rows give none.
 """
 
 from fractions import Fraction

@@ -9,7 +9,7 @@ Each superstep does this for the whole corpus at once:
    row's rank, and only rows at the same height can match, so all heights are swept in parallel.
 4. Place the matched pieces and shrink their gaps.
 
-The driver sees only how many pieces and gaps there are of each length.
+All that is ever collected is how many pieces and gaps there are of each length and in each range.
 """
 
 from functools import reduce

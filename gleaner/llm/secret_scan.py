@@ -6,7 +6,8 @@ password or a URL, are everywhere in harmless text. An interval join reports the
 complementary part lies within ``reach`` characters in the same paragraph: a weak secret needs an
 identifier or an endpoint, and those need a secret.
 
-See the package for null, repeated and other odd rows.
+Texts are read whole. Null and empty ones have no findings and stay as they are. Rows with null or
+repeated ids each get their own result. Other columns play no part; no rows give none.
 """
 
 from codecs import BOM_UTF32_BE

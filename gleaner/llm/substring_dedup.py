@@ -7,7 +7,8 @@ against it, never against their own place. Factors of a window or more are dupli
 parse can also cut a repeated window in two, so the windows across each boundary are looked up too.
 The result is exact.
 
-Texts shorter than a window lose nothing. See the package for null, repeated and other odd rows.
+Null texts count as empty, and texts shorter than a window lose nothing. Every row is a document,
+whatever its id, so repeated rows remove each other. Other columns are ignored; no rows give none.
 """
 
 import numpy as np

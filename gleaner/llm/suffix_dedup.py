@@ -7,11 +7,11 @@ becomes a level, and levels of equal size merge like the carries of a binary cou
 Saxe, 1980). The arrays are sparse, so a match is extended to the left of its suffixes as well. The
 result is exact.
 
-Texts shorter than a window lose nothing. See the package for null, repeated and other odd rows.
+Null texts count as empty, and texts shorter than a window lose nothing. Every row is a document,
+whatever its id, so repeated rows remove each other. Other columns are ignored; no rows give none.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,8 @@ from gleaner.operators.layout import evaluate_once
 WINDOW = 400
 SHARD_BYTES = 32 << 20
 
+_BATCH_ROWS = 2_048
+
 BYTES = Unit(symbols=flat_bytes, sequence=lambda text: text.cast("binary"), cut=bytes_in)
 
 
@@ -106,10 +108,11 @@ class SuffixArray(NamedTuple):
 
     def near(self, other: "SuffixArray", depth: int) -> "SuffixArray":
         """The suffixes that share their first ``depth`` bytes with one of ``other``."""
-        own, heads = (array.suffix.astype(f"S{depth}") for array in (self, other))
-        heads = heads[run_bounds(heads)[:-1]]
-        first, stop = (np.searchsorted(own, heads, side) for side in ("left", "right"))
-        return self.take(ranges(first, stop - first))
+        heads = other.suffix[run_bounds(other.suffix.astype(f"S{depth}"))[:-1]]
+        _byte_rows(heads)[:, depth:] = 0x00
+        first = np.searchsorted(self.suffix, heads)
+        _byte_rows(heads)[:, depth:] = 0xFF
+        return self.take(ranges(first, np.searchsorted(self.suffix, heads) - first))
 
     def long_matches(self, window: int) -> pa.RecordBatch:
         """For each suffix that lies in matches of ``window`` bytes, the span that they cover.
@@ -170,10 +173,11 @@ class IndexFamily:
         return matches
 
 
-def _shard_matches(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
+def _shard_matches(batches: Batches, window: int) -> Batches:
     """One span for each stretch with matches: they all cover its anchor, and so join up."""
     family = IndexFamily(window)
-    if found := [matches for batch in batches for matches in family.add(batch)]:
+    parts = (b.slice(i, _BATCH_ROWS) for b in batches for i in range(0, len(b), _BATCH_ROWS))
+    if found := [matches for part in parts for matches in family.add(part)]:
         by_stretch = pa.Table.from_batches(found).group_by(["anchor", "digest"], use_threads=False)
         spans = by_stretch.aggregate([("start", "min"), ("end", "max")])
         yield from spans.rename_columns(found[0].schema.names).to_batches()
@@ -187,10 +191,13 @@ def _strings(data: np.ndarray, start: np.ndarray, length: np.ndarray, width: int
     return rows.view(f"S{width + 4}")[:, 0]
 
 
+def _byte_rows(strings: np.ndarray) -> np.ndarray:
+    return strings.view(np.uint8).reshape(-1, strings.itemsize)
+
+
 def _common_prefix(
     strings: np.ndarray, length: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> np.ndarray:
-    rows = strings.view(np.uint8).reshape(-1, strings.itemsize)
-    differs = rows[first] != rows[second]
+    differs = _byte_rows(strings[first]) != _byte_rows(strings[second])
     differs[:, -1] = True
     return np.minimum(differs.argmax(axis=1), np.minimum(length[first], length[second]))

@@ -6,7 +6,8 @@ distinct pre-tokens of a slice of texts into a trie. The Viterbi forward score o
 depend on what follows, so it is computed once per trie node, and the node at which a pre-token ends
 holds its token count. Nothing is shuffled.
 
-Null and empty texts have no tokens. See the package for other odd rows.
+Texts are read whole, and null and empty ones have no tokens. Rows with null or repeated ids each
+get their own count. Other columns are ignored; no rows give none.
 """
 
 import math

@@ -1,7 +1,7 @@
 """Turns documents into pieces of token ids that each fit a training sequence.
 
-A null or empty text becomes one piece that holds only the end token. Repeated rows give repeated
-pieces. See the package for other odd rows.
+A null or empty text becomes one piece that holds only the end token. Rows with null or repeated ids
+each get their own pieces. Other columns are ignored; no rows give none.
 """
 
 import numpy as np

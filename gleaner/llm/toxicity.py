@@ -5,8 +5,10 @@ before it. In training, those probabilities come from models that didn't see the
 later link trusts them no more than it can on new text. The chain is fitted on a bounded sample, and
 then scores whole texts in one pass without a shuffle.
 
-A text without words has probability 0 in every category. A category without positive examples is
-never predicted. See ``linear.labelled_sample`` for odd labels, and the package for odd documents.
+A null, empty or blank text has probability 0 in every category, and a probability equal to the
+threshold is toxic. Rows with null or repeated ids are each scored. Other columns play no part; no
+rows give none. A category without positive examples is never predicted; see
+``linear.labelled_sample`` for odd labels.
 """
 
 import re
