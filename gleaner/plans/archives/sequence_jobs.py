@@ -73,7 +73,9 @@ def converted_records(spark: SparkSession, output: str) -> DataFrame:
     """The ``sequence_file_records`` of a conversion, each with its archive's ``file_path``."""
     number = F.substring_index("seq_file", "-", -1).cast("bigint")
     records = sequence_file_records(spark, f"{output}/pairs").withColumn("number", number)
-    return records.join(spark.read.parquet(f"{output}/sources"), "number").drop("number")
+    # One row for each file: no more than the listing that Spark holds in memory anyway.
+    sources = F.broadcast(spark.read.parquet(f"{output}/sources"))
+    return records.join(sources, "number").drop("number")
 
 
 class _SetUnion(AccumulatorParam):
