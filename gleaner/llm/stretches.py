@@ -13,6 +13,7 @@ the whole window.
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.llm.batches import MEGABYTE, Batches, run_bounds, text_slices
+from gleaner.llm.batches import MEGABYTE, Batches, ranges, run_bounds, text_slices
 from gleaner.llm.corpus import KEY_TYPE, keyed
 from gleaner.llm.spans import span
 from gleaner.llm.words import scramble
@@ -134,8 +135,9 @@ def _marks(texts: DataFrame, unit: Unit, window: int, slack: int) -> DataFrame:
         marker = _Marker(window, slack)
         for batch in text_slices(batches, 4 * MEGABYTE):
             symbols, bounds = unit.symbols(batch["text"])
-            for first in range(0, len(symbols) - window + 1, _CHUNK_WINDOWS):
-                chunk = symbols[first : first + _CHUNK_WINDOWS + window - 1]
+            for first, stop in pairwise(_chunk_bounds(bounds)):
+                if len(chunk := symbols[first : stop + window - 1]) < window:
+                    break
                 row, *fields = marker.stretches(chunk, bounds - first)
                 columns = [batch["key"].take(row), batch["offset"].take(row), *fields]
                 yield pa.record_batch(columns, ["key", "offset", *_MARK_FIELDS])
@@ -144,13 +146,20 @@ def _marks(texts: DataFrame, unit: Unit, window: int, slack: int) -> DataFrame:
     return texts.drop("tail").mapInArrow(mark, schema)
 
 
+def _chunk_bounds(bounds: np.ndarray) -> np.ndarray:
+    """Chunks that fit the processor's cache. Where a text is cut depends on that text alone."""
+    parts = -(-np.diff(bounds) // _CHUNK_WINDOWS)
+    cuts = np.repeat(bounds[:-1], parts) + ranges(0, parts) * _CHUNK_WINDOWS
+    return np.append(cuts, bounds[-1])[run_bounds(cuts // _CHUNK_WINDOWS)]
+
+
 class _Marker:
     """Finds the stretches in a chunk of symbols with a polynomial hash modulo 2^64."""
 
     def __init__(self, window: int, slack: int):
         self.window, self.slack = window, slack
         self.powers, self.inverse_powers = (
-            np.cumprod(np.full(_CHUNK_WINDOWS + window, base, np.uint64))
+            np.cumprod(np.full(2 * _CHUNK_WINDOWS + window, base, np.uint64))
             for base in (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64))
         )
 
