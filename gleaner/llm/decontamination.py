@@ -24,8 +24,9 @@ from gleaner.storage import materialize_as_table
 WINDOW = 10
 BROADCAST_WINDOWS = 4_000_000
 
-# Every ASCII character that is neither a letter nor a digit.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits. Java tests single characters by one table lookup,
+# and ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _HEAD_WORDS = 3
 
