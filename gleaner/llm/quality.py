@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from gleaner.llm.batches import Batches
 from gleaner.llm.linear import Logistic, labelled_sample, sigmoid
 from gleaner.llm.quality_views import MEASURES, describe, view_matrix
-from gleaner.operators.ranking import top_k
 from gleaner.storage import materialize_as_table
 
 SAMPLE_ROWS = 12_000
@@ -132,30 +131,37 @@ def _surest(
     quotas: tuple[int, int],
     confidence: float,
 ) -> pa.RecordBatch:
-    """For each ``teacher`` and ``target``, its quota of the surest texts that the pupil lacks."""
+    """For each ``teacher`` and ``target``, up to its quota of sure texts that the pupil lacks.
+
+    The texts are dealt into as many pools as the quota, and each pool gives its surest.
+    """
     taught = {teacher: examples[pupil].text_hashes for teacher, pupil in _PUPIL.items()}
 
     def offer(batches: Batches) -> Batches:
         for rows in batches:
-            hashes, distinct = np.unique(rows["text_hash"].to_numpy(), return_index=True)
-            rows = rows.take(distinct)
+            hashes = rows["text_hash"].to_numpy()
             for teacher, log_odds in zip(models, _log_odds(rows, models).T):
                 is_new = ~np.isin(hashes, taught[teacher])
-                for target, margin in enumerate([-log_odds, log_odds]):
+                for target in np.flatnonzero(quotas):
+                    margin = log_odds if target else -log_odds
                     sure = np.flatnonzero(is_new & (sigmoid(margin) >= confidence))
-                    sure = sure[np.argsort(-margin[sure], kind="stable")[: quotas[target]]]
+                    sure = sure[np.argsort(-margin[sure])]
+                    pool, best = np.unique(hashes[sure] % quotas[target], return_index=True)
                     yield (
-                        rows.take(sure)
-                        .append_column("teacher", pa.repeat(teacher, len(sure)))
-                        .append_column("target", pa.repeat(float(target), len(sure)))
-                        .append_column("margin", pa.array(margin[sure]))
+                        rows.take(sure[best])
+                        .append_column("teacher", pa.repeat(teacher, len(pool)))
+                        .append_column("target", pa.repeat(float(target), len(pool)))
+                        .append_column("pool", pa.array(pool))
+                        .append_column("margin", pa.array(margin[sure[best]]))
                     )
 
-    schema = f"{unlabelled.schema.toDDL()}, teacher string, target double, margin double"
-    offers = unlabelled.mapInArrow(offer, schema).distinct()
-    best = top_k(offers, ["teacher", "target"], [F.desc("margin"), "text_hash"], max(quotas))
-    quota = F.when(F.col("target") == 0, quotas[0]).otherwise(quotas[1])
-    return _collect(best.where(F.col("rank") <= quota))
+    schema = f"{unlabelled.schema.toDDL()}, teacher string, target double, pool long, margin double"
+    return _collect(
+        unlabelled.mapInArrow(offer, schema)
+        .groupBy("teacher", "target", "pool")
+        .agg(F.max(F.struct("margin", *unlabelled.columns)).alias("surest"))
+        .select("teacher", "target", "surest.*")
+    )
 
 
 def _log_odds(rows: pa.RecordBatch, models: Mapping[str, ViewModel]) -> np.ndarray:
