@@ -5,8 +5,11 @@ is ``window`` consecutive words of a benchmark item, or all words of a shorter i
 hashes are broadcast and probed at every word of every document, so only hits are shuffled. Each
 hit is then verified against the window's words.
 
+Texts are read whole. Null and empty ones have no words and stay as they are. Rows with null or
+repeated ids each get their own result. Other columns play no part; no rows give none.
+
 Items that are null or have no words match nothing. An item without id marks words but isn't
-listed, and items that share an id are listed once. See the package for odd documents.
+listed, and items that share an id are listed once.
 """
 
 import math

@@ -5,9 +5,9 @@ from a bounded sample of the labelled documents. In each exchange, each scores a
 documents and hands those that it is surest of, with its verdicts, to the other. At the end each is
 calibrated on held-out labels, and a last logistic model weighs the two.
 
-A document without words scores 0. Null metadata is a value like any other. Without any labels, all
-other documents score a half. See ``linear.labelled_sample`` for odd labels, and the package for odd
-documents.
+A null, empty or blank text scores 0. Null metadata is a value like any other. Without any labels,
+all other documents score a half, which is kept. Rows with null or repeated ids are each scored.
+Other columns are ignored; no rows give none. See ``linear.labelled_sample`` for odd labels.
 """
 
 from collections.abc import Mapping, Sequence
