@@ -3,8 +3,11 @@
 Spherical k-means, fitted on a bounded sample, gives every vector a home cell, and blocked matrix
 products compare vectors within cells. A vector also visits each cell whose border is nearer than
 half the linking distance. Of two linked vectors in different cells at least one is that near to
-the border between them, so no link is missed, however poor the cells. Equal vectors are merged
-first, and a large cell is cut into blocks whose pairs are dealt over the tasks.
+the border between them, so no link is missed, however poor the cells. A large cell is cut into
+blocks, whose pairs are dealt over the tasks.
+
+Crowds cost no pairs. Equal vectors are merged first. Those within half the linking angle of their
+centroid, a cell's *core*, are all linked with each other, so they are counted instead of compared.
 
 A vector links with nothing if it or its label is null, if it is empty or zero, or if it has a null
 or non-finite component. Vectors of different lengths never link. Every row counts as a vector, also
@@ -68,8 +71,9 @@ def near_duplicate_vectors(
     )
 
     placed = _assign_cells(points, _fit_centroids(points, sample_values), threshold)
-    tiles = _tiles(materialize_and_release(placed), block_rows)
-    linked = materialize_and_release(_compare(tiles, threshold))
+    placed = materialize_and_release(placed)
+    compared = _compare(_tiles(placed, block_rows), threshold)
+    linked = materialize_and_release(compared.unionByName(_core_links(placed)))
     components = connected_components(linked.selectExpr("point AS a", "root AS b"))
     members = (
         points.join(components.toDF("point", "component"), "point", "left")
@@ -112,8 +116,9 @@ def _fit_centroids(points: DataFrame, sample_values: int) -> np.ndarray:
 
 
 def _assign_cells(points: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
-    """Add each point's ``home`` cell and all the ``cells`` that it enters, that one included."""
+    """Add each point's ``home`` cell, whether it is ``in_core`` there, and all its ``cells``."""
     reach = math.sqrt(2 - 2 * threshold) / 2 + _ROUNDING
+    core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
     shared = points.sparkSession.sparkContext.broadcast(_spaced(centroids, 4 * reach))
 
     def assign(batches: Batches) -> Batches:
@@ -121,14 +126,19 @@ def _assign_cells(points: DataFrame, centroids: np.ndarray, threshold: float) ->
         squares, step = (centres**2).sum(axis=1), max(1, _PRODUCTS_AT_ONCE // len(centres))
         for rows in (b.slice(start, step) for b in batches for start in range(0, len(b), step)):
             closeness = _directions(rows["embedding"], centres.shape[1]) @ centres.T
-            home = closeness.argmax(axis=1)
+            home, closest = closeness.argmax(axis=1), closeness.max(axis=1)
             apart = np.sqrt(np.abs(squares[home, None] + squares - 2 * centres[home] @ centres.T))
-            enters = closeness.max(axis=1, keepdims=True) - closeness <= reach * apart
+            enters = closest[:, None] - closeness <= reach * apart
             cells = pa.ListArray.from_arrays(bounds_of(enters.sum(axis=1)), np.nonzero(enters)[1])
-            yield rows.append_column("home", pa.array(home)).append_column("cells", cells)
+            yield (
+                rows.append_column("home", pa.array(home))
+                .append_column("in_core", pa.array(closest >= core_cosine))
+                .append_column("cells", cells)
+            )
 
     points = points.select("point", "space", "copies", "embedding")
-    return spread(points).mapInArrow(assign, f"{points.schema.toDDL()}, home long, cells array<long>")
+    schema = f"{points.schema.toDDL()}, home long, in_core boolean, cells array<long>"
+    return spread(points).mapInArrow(assign, schema)
 
 
 def _spaced(centroids: np.ndarray, distance: float) -> np.ndarray:
@@ -140,24 +150,43 @@ def _spaced(centroids: np.ndarray, distance: float) -> np.ndarray:
     return centroids[kept]
 
 
+def _core_links(placed: DataFrame) -> DataFrame:
+    """What ``_compare`` would find among the points of each core."""
+    core = placed.where("in_core")
+    totals = core.groupBy("space", "home").agg(
+        F.sum("copies").alias("total"), F.min("point").alias("root")
+    )
+    return lookup_join(core, totals, ["space", "home"]).selectExpr(
+        "point", "total - copies AS n_links", "root"
+    )
+
+
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """A row for each point and ``tile`` that it takes part in.
 
-    A tile sets a block of a cell's residents (``is_left``) against the same or a later block of
-    that cell (``is_right``). Visitors fill the last blocks, and don't meet each other.
+    A cell's blocks hold its core, then its other residents, then its visitors. A tile sets one
+    block (``is_left``) against the same or a later one (``is_right``), unless both are of the core
+    or both of visitors.
     """
     members = placed.withColumn("cell", F.explode("cells"))
-    at_home = F.col("cell") == F.col("home")
+    visits = F.col("cell") != F.col("home")
+    in_core = F.col("in_core") & ~visits
+    kinds = {"core": in_core, "own": ~in_core & ~visits, "visiting": visits}
     sizes = members.groupBy("space", "cell").agg(
-        F.ceil(F.count_if(at_home) / block_rows).alias("own_blocks"),
-        F.ceil(F.count_if(~at_home) / block_rows).alias("visiting_blocks"),
+        *(F.ceil(F.count_if(of_kind) / block_rows).alias(kind) for kind, of_kind in kinds.items())
+    )
+    (core, own, visiting), salt = map(F.col, kinds), F.xxhash64("point")
+    block = (
+        F.when(in_core, F.pmod(salt, core))
+        .when(visits, core + own + F.pmod(salt, visiting))
+        .otherwise(core + F.pmod(salt, own))
     )
-    own, visiting, salt = F.col("own_blocks"), F.col("visiting_blocks"), F.xxhash64("point")
-    block = F.when(at_home, F.pmod(salt, own)).otherwise(own + F.pmod(salt, visiting))
-    partners = F.sequence(F.lit(0), own + F.when(at_home, visiting).otherwise(0) - 1)
+    first = F.when(in_core, core).otherwise(0)
+    last = core + own + F.when(visits, 0).otherwise(visiting) - 1
+    partners = F.when(first <= last, F.sequence(first, last))
     pair = F.least("block", "partner"), F.greatest("block", "partner")
     return (
-        lookup_join(members, sizes.where(own > 0), ["space", "cell"])
+        members.join(materialize_and_release(sizes), ["space", "cell"])
         .withColumns({"block": block, "partner": F.explode(partners)})
         .select(
             *("point", "copies", "embedding", "home", "cells", "cell"),
