@@ -6,8 +6,8 @@ half the linking distance. Of two linked vectors in different cells at least one
 the border between them, so no link is missed, however poor the cells. A large cell is cut into
 blocks, whose pairs are dealt over the tasks.
 
-Crowds cost no pairs. Equal vectors are merged first. Those within half the linking angle of their
-centroid, a cell's *core*, are all linked with each other, so they are counted instead of compared.
+Tight crowds cost no pairs. Equal vectors are merged first. Those within half the linking angle of
+their centroid, a cell's *core*, all link with each other, so they are counted instead of compared.
 
 A vector links with nothing if it or its label is null, if it is empty or zero, or if it has a null
 or non-finite component. Vectors of different lengths never link. Every row counts as a vector, also
@@ -43,6 +43,7 @@ def near_duplicate_vectors(
     within: str | None = None,
     sample_values: int = SAMPLE_VALUES,
     block_rows: int = BLOCK_ROWS,
+    border_share: float = 1.0,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
@@ -50,6 +51,9 @@ def near_duplicate_vectors(
     on the label column ``within``, if one is named. ``component_id`` is the smallest id that links
     lead to, and ``kept`` says whether that is the row's own. The cells are fitted on vectors with
     ``sample_values`` components in all. That and ``block_rows`` change only the cost.
+
+    A ``border_share`` below 1 narrows the strip from which vectors visit other cells. That may
+    miss links, though in many dimensions few pairs lie square to a border, and it saves much.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
@@ -70,8 +74,10 @@ def near_duplicate_vectors(
         .withColumn("point", F.monotonically_increasing_id())
     )
 
-    placed = _assign_cells(points, _fit_centroids(points, sample_values), threshold)
-    placed = materialize_and_release(placed)
+    distance = math.sqrt(2 - 2 * threshold) + _ROUNDING
+    centroids = _fit_centroids(points, sample_values, spacing=2 * distance)
+    reach = border_share * distance / 2
+    placed = materialize_and_release(_assign_cells(points, centroids, threshold, reach))
     compared = _compare(_tiles(placed, block_rows), threshold)
     linked = materialize_and_release(compared.unionByName(_core_links(placed)))
     components = connected_components(linked.selectExpr("point AS a", "root AS b"))
@@ -96,7 +102,7 @@ def near_duplicate_vectors(
     )
 
 
-def _fit_centroids(points: DataFrame, sample_values: int) -> np.ndarray:
+def _fit_centroids(points: DataFrame, sample_values: int, spacing: float) -> np.ndarray:
     """About the square root of the number of points, which balances assigning and comparing."""
     n_points, width = points.agg(F.count("*"), F.ceil(F.avg(F.size("embedding")))).first()
     if not n_points:
@@ -104,9 +110,10 @@ def _fit_centroids(points: DataFrame, sample_values: int) -> np.ndarray:
     n_rows = max(1, min(math.isqrt(n_points) * _SAMPLE_ROWS_PER_CELL, sample_values // width))
     sample = points.orderBy("digest").select("embedding").limit(n_rows).toArrow()
     sample = _directions(sample["embedding"].combine_chunks(), width)
-    centroids = sample[::_SAMPLE_ROWS_PER_CELL].copy()
+    centroids = sample[::_SAMPLE_ROWS_PER_CELL]
     chunks = np.array_split(sample, math.ceil(len(sample) * len(centroids) / _PRODUCTS_AT_ONCE))
     for _ in range(_ITERATIONS):
+        centroids = _spaced(centroids, spacing)
         sums = np.zeros_like(centroids)
         for chunk in chunks:
             np.add.at(sums, (chunk @ centroids.T).argmax(axis=1), chunk)
@@ -115,11 +122,12 @@ def _fit_centroids(points: DataFrame, sample_values: int) -> np.ndarray:
     return centroids
 
 
-def _assign_cells(points: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
+def _assign_cells(
+    points: DataFrame, centroids: np.ndarray, threshold: float, reach: float
+) -> DataFrame:
     """Add each point's ``home`` cell, whether it is ``in_core`` there, and all its ``cells``."""
-    reach = math.sqrt(2 - 2 * threshold) / 2 + _ROUNDING
     core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
-    shared = points.sparkSession.sparkContext.broadcast(_spaced(centroids, 4 * reach))
+    shared = points.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batches: Batches) -> Batches:
         centres = shared.value

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gleaner.llm import embedding_dedup
 from gleaner.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.brute_force import smallest_ids
 from tests.support import assert_same_rows, rows_of
@@ -47,5 +48,28 @@ def test_every_link_is_found_once_also_across_cells_and_blocks(spark, block_rows
     assert_same_rows(rows_of(found), expected_links(rows))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_it(spark, monkeypatch):
+    rng, compare, compared = np.random.default_rng(0), embedding_dedup._compare, []
+    vectors = 1 + rng.normal(size=(3000, 8)) * 0.01
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], SCHEMA)
+
+    def counting_compare(tiles, threshold):
+        compared.append(tiles.count())
+        return compare(tiles, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", counting_compare)
+    assert rows_of(near_duplicate_vectors(table)) == [(i, 2999, 0, i == 0) for i in range(3000)]
+    assert compared == [0]
+
+
+def test_a_narrow_border_still_finds_nearly_all_links_in_many_dimensions(spark):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(1000, 64)).repeat(2, axis=0) + rng.normal(size=(2000, 64)) * 0.13
+    rows = [(i, v, 0) for i, v in enumerate(vectors.astype(np.float32).tolist())]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), border_share=0.3)
+    n_found, n_true = (sum(row[1] for row in r) for r in (rows_of(found), expected_links(rows)))
+    assert 0.99 * n_true <= n_found <= n_true and n_true > 1000
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
