@@ -1,11 +1,10 @@
 """How much lies near each point, without listing pairs (dual trees; Gray and Moore, NIPS 2000).
 
 Points are grouped into boxes. Two boxes whose points are all near each other, or none, are settled
-from their totals. Only the pairs of boxes that a margin runs through are split further, so a crowd
-costs comparisons along that border alone.
+from their totals. A pair that a margin runs through is split further, and only along the axis that
+is in doubt, so the work on a crowd grows with its points and not with their pairs.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 from gleaner.operators.proximity import finite_points, grid_cell, near_pairs
 from gleaner.storage import materialize_as_table
 
-# A box with no more points than this is split straight into its points.
+# A box with no more points than this is split straight into its points, any other into slices.
 LEAF_POINTS = 16
-_SPLIT = 4
+_SLICES = 8
 
 
 def neighbour_totals(left: DataFrame, right: DataFrame, margins: Sequence[float]) -> DataFrame:
@@ -27,89 +26,98 @@ def neighbour_totals(left: DataFrame, right: DataFrame, margins: Sequence[float]
     ``is_left``, ``n`` and ``label``, the neighbours' total weight ``n_near``, and whether their
     labels are ``mixed``, null labels aside.
     """
-    margins, width = sorted(set(margins)), 2.0 ** math.floor(math.log2(max(margins)))
+    margins, width = sorted(set(margins)), max(margins)
     sides = [
         finite_points(rows).select(F.lit(is_left).alias("is_left"), "x", "y", "n", "label")
         for is_left, rows in ((True, left), (False, right))
     ]
     points = sides[0].union(sides[1]).withColumn("point", F.monotonically_increasing_id())
-    points, boxes = _split(points.selectExpr("*", "bigint(is_left) AS box", "NULL AS size"), width)
-    corners = boxes.selectExpr("is_left", "facts.west AS x", "facts.south AS y", "facts")
+    cell = F.struct(*(grid_cell(F.col(axis), width) for axis in "xy"))
+    points, boxes = _into_boxes(points, F.col("is_left").cast("bigint"), cell)
+    corners = boxes.selectExpr("is_left", "facts.x_low AS x", "facts.y_low AS y", "facts")
     pairs = near_pairs(
         corners.where("is_left").selectExpr("x", "y", "facts AS a"),
         corners.where("NOT is_left").selectExpr("x", "y", "facts AS b"),
-        (margins[-1] + width) * 1.001,
+        2.001 * width,
     )
 
     memberships, settled = [points], []
     while True:
         pairs = materialize_as_table(_classify(pairs, margins))
-        settled.append(pairs.where("is_settled"))
-        undecided = pairs.where("NOT is_settled")
-        if undecided.isEmpty():
+        settled.append(pairs.where("axis IS NULL"))
+        in_doubt = pairs.where("axis IS NOT NULL")
+        if in_doubt.isEmpty():
             break
-        width /= _SPLIT
-        to_split = undecided.select(F.inline(F.array("a", "b"))).select("box", "size").distinct()
-        points, boxes = _split(points.join(materialize_as_table(to_split), "box"), width)
+        points, boxes = _split(points, boxes, in_doubt)
         memberships.append(points)
-        pairs = undecided.selectExpr("a.box AS in_a", "b.box AS in_b")
+        pairs = in_doubt.selectExpr("xxhash64(a.box, axis) in_a", "xxhash64(b.box, axis) in_b")
         for end in "ab":
             parts = boxes.selectExpr(f"parent AS in_{end}", f"facts AS {end}")
             pairs = pairs.join(parts, f"in_{end}")
     return _per_point(reduce(DataFrame.union, memberships), reduce(DataFrame.union, settled))
 
 
-def _split(points: DataFrame, width: float) -> tuple[DataFrame, DataFrame]:
-    """Move points from their ``box`` of some ``size`` into smaller ones, and describe those."""
-    is_leaf = F.col("size") <= LEAF_POINTS
-    place = (F.when(is_leaf, F.col(c)).otherwise(grid_cell(F.col(c), width)) for c in "xy")
-    kept = ("point", "is_left", "x", "y", "n", "label", F.col("box").alias("parent"))
-    points = materialize_as_table(points.select(*kept, F.xxhash64("box", *place).alias("box")))
+def _into_boxes(points: DataFrame, parent: Column, part: Column) -> tuple[DataFrame, DataFrame]:
+    """The points, each in the ``box`` for its part of its parent, and the ``facts`` of those."""
+    place = parent.alias("parent"), F.xxhash64(parent, part).alias("box")
+    points = materialize_as_table(points.select("point", "is_left", "x", "y", "n", "label", *place))
     label = F.when(F.col("label").isNotNull(), F.xxhash64("label"))
+    totals = F.struct(
+        "box", F.sum("n").alias("n"), F.min(label).alias("low"), F.max(label).alias("high")
+    )
     facts = F.struct(
-        "box",
+        totals.alias("totals"),
         F.count("*").alias("size"),
-        F.sum("n").alias("n"),
-        F.min(label).alias("low_label"),
-        F.max(label).alias("high_label"),
-        F.min("x").alias("west"),
-        F.max("x").alias("east"),
-        F.min("y").alias("south"),
-        F.max("y").alias("north"),
+        *(F.min(axis).alias(f"{axis}_low") for axis in "xy"),
+        *(F.max(axis).alias(f"{axis}_high") for axis in "xy"),
     )
     boxes = points.groupBy("is_left", "parent", "box").agg(facts.alias("facts"))
     return points, materialize_as_table(boxes)
 
 
+def _split(points: DataFrame, boxes: DataFrame, in_doubt: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split each box along every axis on which a pair with it is in doubt."""
+
+    def slice_number(axis: str) -> Column:
+        low, high = F.col(f"facts.{axis}_low"), F.col(f"facts.{axis}_high")
+        share = F.try_divide(F.col(axis) - low, high - low)
+        return F.when(F.col("axis") == axis, F.floor(share * _SLICES))
+
+    wanted = in_doubt.select(F.explode(F.array("a.box", "b.box")).alias("box"), "axis").distinct()
+    wanted = materialize_as_table(wanted.join(boxes.select("box", "facts"), "box"))
+    part = F.when(F.col("facts.size") <= LEAF_POINTS, F.xxhash64("x", "y"))
+    part = F.coalesce(part, slice_number("x"), slice_number("y"))
+    return _into_boxes(points.join(wanted, "box"), F.xxhash64("box", "axis"), part)
+
+
 def _classify(pairs: DataFrame, margins: Sequence[float]) -> DataFrame:
-    """The pairs of boxes that any margin reaches, with the ``margins`` that cover them whole."""
+    """The totals of the pairs that any ``margins`` reach, and an ``axis`` in doubt or null."""
+    gaps = [F.expr(f"{p}.{axis}_low - {q}.{axis}_high") for p, q in ("ab", "ba") for axis in "xy"]
+    tightest = F.coalesce(*(F.when(F.greatest(*gaps) < margin, margin) for margin in margins))
 
-    def beyond(offsets: str) -> Column:
-        return F.filter(F.lit(margins), lambda margin: F.expr(f"greatest({offsets})") < margin)
+    def in_doubt(axis: str) -> Column:
+        reach = F.expr(f"greatest(a.{axis}_high - b.{axis}_low, b.{axis}_high - a.{axis}_low)")
+        return F.when(reach >= F.col("tightest"), axis)
 
-    some = beyond("a.west - b.east, b.west - a.east, a.south - b.north, b.south - a.north")
-    every = beyond("a.east - b.west, b.east - a.west, a.north - b.south, b.north - a.south")
-    return pairs.where(F.size(some) > 0).select(
-        "a", "b", every.alias("margins"), (some == every).alias("is_settled")
-    )
+    axis = F.coalesce(in_doubt("x"), in_doubt("y")).alias("axis")
+    reaching = F.filter(F.lit(margins), lambda margin: margin >= F.col("tightest")).alias("margins")
+    reached = pairs.withColumn("tightest", tightest).dropna(subset="tightest")
+    return reached.select(F.expr("a.totals AS a"), F.expr("b.totals AS b"), reaching, axis)
 
 
 def _per_point(memberships: DataFrame, settled: DataFrame) -> DataFrame:
     both_ways = F.expr("inline(array(struct(a.box, b AS near), struct(b.box, a AS near)))")
+    totals = F.sum("n_near").alias("n_near"), F.min("low").alias("low"), F.max("high").alias("high")
     per_box = (
-        settled.select(both_ways, "margins")
-        .select("box", "near", F.explode("margins").alias("margin"))
+        settled.select(both_ways, F.explode("margins").alias("margin"))
+        .selectExpr("box", "margin", "near.n AS n_near", "near.low", "near.high")
         .groupBy("box", "margin")
-        .agg(
-            F.sum("near.n").alias("n_near"),
-            F.min("near.low_label").alias("low_label"),
-            F.max("near.high_label").alias("high_label"),
-        )
+        .agg(*totals)
     )
-    mixed = F.coalesce(F.min("low_label") != F.max("high_label"), F.lit(False))
     return (
         memberships.join(materialize_as_table(per_box), "box")
         .groupBy("point", "is_left", "n", "label", "margin")
-        .agg(F.sum("n_near").alias("n_near"), mixed.alias("mixed"))
-        .drop("point")
+        .agg(*totals)
+        .withColumn("mixed", ~F.col("low").eqNullSafe(F.col("high")))
+        .drop("point", "low", "high")
     )
