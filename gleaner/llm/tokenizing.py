@@ -4,6 +4,8 @@ A null or empty text becomes one piece that holds only the end token. Rows with
 each get their own pieces. Other columns are ignored; no rows give none.
 """
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,17 +46,20 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between tasks, and with it what those add to this one.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "words": []})
 
     def tokenize(batches: Batches) -> Batches:
-        tokenizer, remembered = shared.value
+        kept = shared.value
+        if "tokenizer" not in kept:
+            kept["tokenizer"] = Tokenizer.from_str(kept["definition"])
+        tokenizer = kept["tokenizer"]
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         for batch in text_slices(batches, 4 * MEGABYTE):
             if by_word:
-                ids, bounds = _encode_by_word(tokenizer, batch["text"], remembered)
+                ids, bounds = _encode_by_word(tokenizer, batch["text"], kept["words"])
             else:
                 ids, bounds = _encode(tokenizer, batch["text"])
             ids = np.insert(ids, bounds[1:], end_id)

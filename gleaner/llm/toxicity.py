@@ -13,7 +13,6 @@ rows give none. A category without positive examples is never predicted; see
 
 import re
 from collections.abc import Mapping, Sequence
-from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.llm.batches import MEGABYTE, owners, run_bounds, text_slices
+from gleaner.llm.batches import MEGABYTE, text_slices
 from gleaner.llm.corpus import keyed
-from gleaner.llm.linear import Logistic, SparseMatrix, labelled_sample, sigmoid
-from gleaner.llm.words import hash_strings, split_words
+from gleaner.llm.linear import Logistic, labelled_sample, sigmoid
+from gleaner.llm.word_features import Bags, collect_examples
 from gleaner.operators.layout import spread
+from gleaner.storage import materialize_as_table
 
 SAMPLE_ROWS = 20_000
 SAMPLE_BYTES = 32 * MEGABYTE
@@ -40,61 +40,9 @@ CATEGORY_WORDS = {
     "threat": ("beat", "destroy", "die", "hurt", "kill", "shoot"),
 }
 
-_STEM_LETTERS = 5
-_MAX_WORDS = 20_000
-_LEAST_EVIDENCE = 10.83  # Chance exceeds this G statistic once in a thousand times.
-_LEAST_RATIO = 4
 _PENALTY = 0.003
 
 
-class Bags(NamedTuple):
-    """One entry for each distinct word of each text, valued at the root of its share there.
-
-    Words lose their case and the punctuation around them. Their first letters count as one more
-    word, which carries over to forms that training never saw.
-    """
-
-    text: np.ndarray
-    word: np.ndarray  # A place in ``vocabulary``.
-    value: np.ndarray
-    vocabulary: np.ndarray  # Sorted hashes.
-    n_texts: int
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Bags":
-        words = split_words(texts)
-        plain = pc.utf8_lower(pc.ascii_trim(words.vocabulary, punctuation))
-        stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS)
-        forms = np.stack([hash_strings(plain), ~hash_strings(stems)])
-        vocabulary, place = np.unique(forms, return_inverse=True)
-        entries = owners(words.bounds) << 32 | place.reshape(forms.shape)[:, words.codes]
-        entries = np.sort(entries, axis=None)
-        runs = run_bounds(entries)
-        text, word = ((entries[runs[:-1]] >> shift).astype(np.int32) for shift in (32, 0))
-        value = np.sqrt(np.diff(runs) / np.diff(words.bounds)[text]).astype(np.float32)
-        return cls(text, word, value, vocabulary, len(texts))
-
-    @classmethod
-    def stacked(cls, parts: Sequence["Bags"]) -> "Bags":
-        vocabulary = np.unique(np.concatenate([part.vocabulary for part in parts]))
-        firsts = np.cumsum([0, *(part.n_texts for part in parts)], dtype=np.int32)
-        places = (np.searchsorted(vocabulary, part.vocabulary).astype(np.int32) for part in parts)
-        return cls(
-            np.concatenate([part.text + first for part, first in zip(parts, firsts)]),
-            np.concatenate([place[part.word] for part, place in zip(parts, places)]),
-            np.concatenate([part.value for part in parts]),
-            vocabulary,
-            int(firsts[-1]),
-        )
-
-    def matrix(self, words: np.ndarray, scales: np.ndarray) -> SparseMatrix:
-        """One scaled column for each of the sorted hashes ``words``."""
-        used = np.flatnonzero(np.isin(self.vocabulary, words, assume_unique=True)[self.word])
-        column = np.searchsorted(words, self.vocabulary[self.word[used]])
-        values = self.value[used] * scales[column]
-        return SparseMatrix(self.text[used], column, values, (self.n_texts, len(words)))
-
-
 class Link(NamedTuple):
     """The model of one category."""
 
@@ -104,7 +52,7 @@ class Link(NamedTuple):
 
     @classmethod
     def fit(cls, bags: Bags, earlier: np.ndarray, targets: np.ndarray) -> "Link":
-        words, scales = _telling_words(bags, targets)
+        words, scales = bags.telling_words(targets)
         features = bags.matrix(words, scales).beside(earlier)
         if not (targets == 1).any():
             return cls(words, scales, Logistic(np.zeros(features.shape[1]), -np.inf))
@@ -136,7 +84,8 @@ class Chain(NamedTuple):
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A row of probabilities for each text."""
         parts = []
-        for bags in _bags_in_slices(texts):
+        for part in text_slices([pa.record_batch({"text": texts})], 2 * MEGABYTE):
+            bags = Bags.of(part["text"])
             found = np.zeros((bags.n_texts, len(self.links)))
             for i, link in enumerate(self.links.values()):
                 found[:, i] = link.predict(bags, found[:, :i])
@@ -164,14 +113,13 @@ def fit_chain(
     patterns = (rf"(?i)\b(?:{'|'.join(map(re.escape, own))})\b" for own in category_words.values())
     kinds = (F.element_at("targets", -1) * F.col("text").rlike(p).cast("int") for p in patterns)
     targets = F.concat(F.array(*kinds), "targets").alias("targets")
-    sample = sample.select("key.*", "text", targets).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
+    # Copies of a text share a fold, or they would vouch for each other.
+    fold = F.pmod("key.text_hash", F.lit(folds)).alias("fold")
+    bags, rows = collect_examples(materialize_as_table(sample.select("text", targets, fold)))
 
     names = [*category_words, *categories]
-    targets = pc.list_flatten(sample["targets"]).to_numpy().reshape(-1, len(names))
-    bags = Bags.stacked(_bags_in_slices(sample["text"].combine_chunks()))
-    # Copies of a text share a fold, or they would vouch for each other.
-    return Chain.fit(bags, dict(zip(names, targets.T)), sample["text_hash"].to_numpy() % folds)
+    by_category = pc.list_flatten(rows["targets"]).to_numpy().reshape(-1, len(names)).T
+    return Chain.fit(bags, dict(zip(names, by_category)), rows["fold"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
@@ -196,29 +144,3 @@ def _probabilities(chain: Chain) -> Column:
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
     return predict("text")
-
-
-def _bags_in_slices(texts: pa.Array) -> list[Bags]:
-    slices = text_slices([pa.record_batch({"text": texts})], 2 * MEGABYTE)
-    return [Bags.of(batch["text"]) for batch in slices] or [Bags.of(texts)]
-
-
-def _telling_words(bags: Bags, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that a G-test finds far commoner in positive texts, and the log of how much.
-
-    Scaling features by that ratio penalises telling words least (Wang and Manning, ACL 2012).
-    """
-    n_positive, n_negative = (targets == 1).sum(), (targets == 0).sum()
-    positive, negative = (
-        np.bincount(bags.word[(targets == value)[bags.text]], minlength=len(bags.vocabulary))
-        for value in (1, 0)
-    )
-    commoner = np.flatnonzero(positive * n_negative > _LEAST_RATIO * negative * n_positive)
-    positive, negative = positive[commoner], negative[commoner]
-    observed = np.array([[positive, negative], [n_positive - positive, n_negative - negative]])
-    expected = observed.sum(0) * observed.sum(1, keepdims=True) / observed.sum((0, 1))
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum((0, 1))
-    best = np.sort(np.argsort(-evidence, kind="stable")[:_MAX_WORDS])
-    best = best[evidence[best] >= _LEAST_EVIDENCE]
-    ratio = (positive[best] + 0.5) / (negative[best] + 0.5) * (n_negative + 1) / (n_positive + 1)
-    return bags.vocabulary[commoner[best]], np.log(ratio)
