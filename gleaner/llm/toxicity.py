@@ -37,7 +37,7 @@ THRESHOLD = 0.3
 CATEGORY_WORDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("beat", "destroy", "die", "hurt", "kill", "shoot"),
+    "threat": ("destroy", "hurt", "kill", "murder", "shoot", "stab"),
 }
 
 _PENALTY = 0.003
