@@ -28,7 +28,7 @@ from gleaner.llm.words import scramble
 from gleaner.operators.layout import evaluate_once, spread
 from gleaner.storage import materialize_and_release
 
-CROWD = 2_000
+CROWD = 500
 MATCH_SCHEMA = "anchor long, digest long, start long, end long"
 
 _MARK_FIELDS = ("anchor", "start", "end", "pivot", "tail")
