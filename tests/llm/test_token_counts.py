@@ -7,6 +7,7 @@ import pytest
 import sentencepiece
 
 from gleaner.llm import queries
+from gleaner.llm.__main__ import main
 from gleaner.llm.token_counts import count_tokens, read_piece_scores
 from tests.llm.corpora import ODD_DOCS, frame
 from tests.support import assert_same_rows, data_dir, rows_of, stored_rows
@@ -73,7 +74,8 @@ def test_no_documents(spark):
     assert count_tokens(frame(spark, []), {"a": -1.0}).collect() == []
 
 
-def test_the_report_on_the_generated_table(spark, model_file):
+def test_the_report_that_the_command_writes(spark, model_file, tmp_path):
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir("sf0.001"), "documents")]
-    found = rows_of(queries.document_token_counts(spark, data_dir("sf0.001")))
+    main(["document_token_counts", data_dir("sf0.001"), str(tmp_path / "counts")])
+    found = rows_of(spark.read.parquet(str(tmp_path / "counts")))
     assert_same_rows(found, viterbi_counts(docs, read_piece_scores(model_file)))
