@@ -53,6 +53,14 @@ def test_sequence_files_command(spark, run, tmp_path):
     assert run("sequence-files", tmp_path / "seq") == [summary]
 
 
+def test_converted_archives_can_be_audited(run, inbox, tmp_path):
+    (inbox / "a.warc").write_bytes(response("http://a.xa/", b"\xff"))
+    converted = run("convert-archives", inbox, tmp_path / "seq")
+    assert [row[1:] for row in converted] == [("part-r-00000", 0, "http://a.xa/")]
+    audit = run("sequence-files", tmp_path / "seq" / "pairs", "--audit")
+    assert audit == [("part-r-00000", 0, True, None, None, True, True)]
+
+
 def test_art_sql_command(run, inbox):
     (inbox / "a.csv").write_text("STRAAT,WIJK_OMS,X_COORD,Y_COORD\nHof,Centrum,155000,463000\n")
     (inbox / "k.csv").write_text("naam,bouwjaar,latitude,longitude\nZuil,1973,52.15517,5.3872\n")
@@ -67,6 +75,7 @@ def test_text_commands(run, inbox, tmp_path):
     assert run("keyword-totals", tmp_path / "counts") == [("romeo", 1, 2)]
     assert run("keyword-count", inbox, tmp_path / "keywords", "--keywords", "o") == [("o", 3)]
     assert run("follow-words", inbox, tmp_path / "live") == counts
+    assert run("obsolete-folders", tmp_path / "live" / "word_counts") == []
 
 
 def test_trade_commands(run, inbox, tmp_path, capsys):

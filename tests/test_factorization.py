@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gleaner.operators import factorization
 from gleaner.operators.clicks import pair_ratings
 from gleaner.operators.factorization import AlsSettings, TrainingSet
 from gleaner.plans.recommender.jobs import vacancy_ratings
@@ -16,6 +17,11 @@ CLICKS = [(user, HOT, 2) for user in range(N_USERS)]
 CLICKS += (RNG.integers((0, 1, 1), (40, 9, 4), (300, 3)) * (1, 1, 2)).tolist()
 
 
+@pytest.fixture(autouse=True, params=[0, 10_000], ids=["shuffled", "broadcast"])
+def layout(request, monkeypatch):
+    monkeypatch.setattr(factorization, "BROADCAST_VALUES", request.param)
+
+
 def log(spark, clicks):
     schema = "candidate_number long, vacancy_number long, ecom_action int"
     return spark.createDataFrame(clicks, schema).withColumn("clicked_at", F.current_timestamp())
