@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gleaner.llm.batches import MEGABYTE, Batches, owners, run_bounds, text_slices, whole_groups
 from gleaner.llm.chosen_path import Forest, candidate_groups
 from gleaner.llm.corpus import KEY_TYPE, keyed
+from gleaner.llm.key_filter import sparse_join
 from gleaner.llm.words import split_words
 from gleaner.operators.components import connected_components, lowest_reachable
 from gleaner.operators.layout import lookup_join, spread
@@ -91,7 +92,7 @@ def _groups(
 
     candidates = materialize_and_release(candidate_groups(sets, forest))
     wanted = sets.join(candidates, "set_id", "left_semi").select("set_id", "first.key")
-    set_texts = texts.join(wanted, "key").select("set_id", "text").distinct()
+    set_texts = sparse_join(texts, materialize_and_release(wanted)).drop("key").distinct()
     links = _confirmed_links(candidates.join(set_texts, "set_id"), shingle_words, threshold)
     components = connected_components(materialize_and_release(links)).toDF("set_id", "component")
 
