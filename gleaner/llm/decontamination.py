@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm.corpus import keyed, with_text
+from gleaner.llm.key_filter import sparse_join
 from gleaner.llm.spans import elements_in, merged, span, total_length, uncovered
 from gleaner.operators.layout import evaluate_once, spread
 from gleaner.storage import materialize_as_table
@@ -66,8 +67,8 @@ def drop_contaminated(
     broadcast_windows: int = BROADCAST_WINDOWS,
 ) -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs."""
-    hits = _hits(docs, benchmark, window, broadcast_windows)
-    return keyed(docs).join(hits, "key", "left_anti").select("row.*")
+    hits = materialize_as_table(_hits(docs, benchmark, window, broadcast_windows).select("key"))
+    return sparse_join(keyed(docs), hits, "left_anti").select("row.*")
 
 
 def redact_contaminated(
@@ -77,7 +78,8 @@ def redact_contaminated(
     broadcast_windows: int = BROADCAST_WINDOWS,
 ) -> DataFrame:
     """All rows of ``docs``, without the hit words and the separators that follow each of them."""
-    rows = keyed(docs).join(_hits(docs, benchmark, window, broadcast_windows), "key", "left")
+    hits = materialize_as_table(_hits(docs, benchmark, window, broadcast_windows).drop("item_ids"))
+    rows = sparse_join(keyed(docs), hits, "left")
     is_hit = F.col("spans").isNotNull()
     padded_words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     rows = evaluate_once(rows, words=F.when(is_hit, padded_words))

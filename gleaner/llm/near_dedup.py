@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gleaner.llm.batches import MEGABYTE, Batches, owners, run_bounds, text_slices, whole_groups
 from gleaner.llm.chosen_path import Forest, candidate_groups
 from gleaner.llm.corpus import KEY_TYPE, keyed
-from gleaner.llm.key_filter import sparse_join
+from gleaner.llm.key_filter import sparse_join, split_by_keys
 from gleaner.llm.words import split_words
 from gleaner.operators.components import connected_components, lowest_reachable
 from gleaner.operators.layout import lookup_join, spread
@@ -69,9 +69,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each group: one of those with its smallest id."""
     groups = _groups(docs, shingle_words, threshold, recall, leaf_size)
-    dropped = materialize_and_release(groups.where("key != keeper").select("key").distinct())
-    distinct_rows = top_k(keyed(docs), ["key"], ["doc_id"], 1)
-    return distinct_rows.join(dropped, "key", "left_anti").select("row.*")
+    verdicts = groups.groupBy("key", F.expr("key != keeper").alias("dropped")).count()
+    losing_rows = materialize_and_release(verdicts.where("dropped OR count > 1"))
+    suspects, others = split_by_keys(keyed(docs), losing_rows.select("key"))
+    distinct_rows = top_k(suspects, ["key"], ["doc_id"], 1)
+    cleared = distinct_rows.join(losing_rows.where("dropped"), "key", "left_anti")
+    return cleared.select("row.*").union(others.select("row.*"))
 
 
 def _groups(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.llm.corpus import keyed, with_text
+from gleaner.llm.key_filter import sparse_join
 from gleaner.llm.spans import bytes_in, span, uncovered
 from gleaner.operators.layout import evaluate_once, spread
 from gleaner.storage import materialize_as_table
@@ -79,7 +80,7 @@ def redact_secrets(
     docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """All rows of ``docs``, with one ``mask`` in place of each run of findings."""
-    rows = keyed(docs).join(_findings(docs, reach, rules), "key", "left")
+    rows = sparse_join(keyed(docs), materialize_as_table(_findings(docs, reach, rules)), "left")
     found = F.col("findings").isNotNull()
     # Cutting UTF-8 by code points would walk from the start of the text for every piece.
     rows = evaluate_once(rows, wide=F.when(found, F.encode("text", "UTF-32")))
