@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gleaner.operators import factorization
 from gleaner.operators.clicks import pair_ratings
 from gleaner.operators.factorization import AlsSettings, TrainingSet
+from gleaner.operators.least_squares import solve_in_place
 from gleaner.plans.recommender.jobs import vacancy_ratings
 from tests.support import MANY_PARTITIONS, rows_of, settings
 
@@ -61,11 +62,21 @@ def test_no_task_gets_all_users_of_the_hot_item(spark):
     counting = AlsSettings(rank=1, regularization=0, implicit=False)
     with settings(spark, MANY_PARTITIONS):
         training = TrainingSet(vacancy_ratings(log(spark, CLICKS)), share_pairs=20)
-        equations = rows_of(training.equations("item", ones, counting))
-    per_task = [sums[0] for item, sums in equations if item == HOT]
+        results = solve_in_place(training.terms("item", ones, counting), np.eye(1)).collect()
+    per_task = [row.sums[0] for row in results if row.id == HOT]
     assert sum(per_task) == N_USERS and max(per_task) < N_USERS / 2
 
 
+def test_split_and_whole_items_get_the_same_factors(spark):
+    def items(share_pairs):
+        training = TrainingSet(vacancy_ratings(log(spark, CLICKS)), share_pairs)
+        solved, _ = training.half_step("item", users(spark), USERS.T @ USERS, AlsSettings(rank=3))
+        return [factors for _, factors in rows_of(solved)]
+
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert np.allclose(items(share_pairs=2), items(share_pairs=N_USERS), atol=1e-6)
+
+
 def test_an_action_without_a_weight_counts_as_the_weakest(spark):
     ratings = pair_ratings(log(spark, [(0, 0, 9), (0, 1, 6)]), {2: 0.25, 4: 0.5, 6: 1.0})
     assert rows_of(ratings.select("rating")) == [(0.25,), (1.0,)]
