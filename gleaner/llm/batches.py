@@ -18,6 +18,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
         so_far = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
         for start, stop in pairwise(run_bounds(so_far // max_bytes)):
             yield batch.slice(start, stop - start)
+    _release_freed_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Batches:
@@ -31,6 +32,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Batc
                 yield joined.slice(0, last_group)
             held = [joined.slice(last_group)]
     yield from held
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its tasks, and Arrow's allocator and NumPy's would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
