@@ -8,6 +8,9 @@ compared with its most central set and in random blocks, and branches further.
 A crowd of near copies would follow its centre for hundreds of levels, shedding a few sets at each.
 That path is taken in one step: a set goes straight to the nodes at which it first leaves it. So all
 trees together take a few passes, and no task ever holds more than a block.
+
+That connects most of a large node cheaply, but many of its pairs never meet. ``crowds`` therefore
+lists the large nodes whole, for the exact join in ``crowd_join``.
 """
 
 import math
@@ -78,8 +81,40 @@ class Forest(NamedTuple):
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     """Distinct ``group`` and ``set_id`` for ``sets`` with ``set_id``, ``size`` and ``signature``.
 
-    Similar sets share a group with the forest's recall. A group is at most a block and a centre.
+    Similar sets share a group or one of the ``crowds`` with the forest's recall. A group is at
+    most a block and a centre.
+    """
+    members = _root_members(sets, forest)
+    signatures, groups = sets.select("set_id", "signature"), []
+    while not groups or not members.isEmpty():
+        visited = materialize_and_release(_visit_nodes(members, signatures, forest))
+        groups.append(visited.where(F.col("group").isNotNull()).select("group", "set_id"))
+        members = visited.where(F.col("node").isNotNull()).drop("group")
+    return reduce(DataFrame.union, groups).distinct()
+
+
+def crowds(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Distinct ``crowd`` and ``set_id``, such that sets that share a large node share a crowd.
+
+    A crowd is named after its centre, the set of a node that has most company over all trees. So
+    the nodes that hold the same near copies in different trees mostly become one crowd.
     """
+    members = _root_members(sets, forest)
+    sizes = members.groupBy("node").agg(F.sum("places").alias("filled"))
+    large = materialize_and_release(sizes.where(F.col("filled") > forest.leaf_size))
+    crowded = materialize_and_release(
+        members.join(large, "node")
+        .groupBy("set_id")
+        .agg(F.sum("filled").alias("company"), F.collect_list("node").alias("nodes"))
+        .select("set_id", "company", F.explode("nodes").alias("node"))
+    )
+    centre = F.max(F.struct("company", "set_id"))["set_id"]
+    centres = materialize_and_release(crowded.groupBy("node").agg(centre.alias("crowd")))
+    return crowded.join(centres, "node").select("crowd", "set_id").distinct()
+
+
+def _root_members(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Each set's first ``node`` in every tree, and the ``places`` that it fills there."""
     places = F.least(1 + F.floor(F.col("size") / _ELEMENTS_PER_PLACE), F.lit(forest.leaf_size // 2))
     width = forest.root_depth * _TOKEN.itemsize
     roots = (
@@ -87,13 +122,7 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
         for tree in range(forest.trees)
     )
     node = F.explode(F.array(*roots))
-    members = sets.select("set_id", places.alias("places"), node.alias("node"))
-    signatures, groups = sets.select("set_id", "signature"), []
-    while not groups or not members.isEmpty():
-        visited = materialize_and_release(_visit_nodes(members, signatures, forest))
-        groups.append(visited.where(F.col("group").isNotNull()).select("group", "set_id"))
-        members = visited.where(F.col("node").isNotNull()).drop("group")
-    return reduce(DataFrame.union, groups).distinct()
+    return sets.select("set_id", places.alias("places"), node.alias("node"))
 
 
 def _visit_nodes(members: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:

@@ -3,14 +3,16 @@
 Words are separated by ASCII white space, with A-Z lower-cased. A text with fewer words than a
 shingle has them all as its one shingle; a null, empty or blank text has none and is linked with
 nothing. Documents with equal sets are merged first. ``chosen_path`` then proposes small groups of
-sets, whose links are confirmed on the full sets. No link is ever false; one just at the threshold
-is found with probability ``recall``, and closer ones more surely.
+sets, whose links are confirmed on the full sets, and ``crowd_join`` adds those that are still
+missing in large nodes. No link is ever false; one just at the threshold is found with probability
+``recall``, in a crowd or not, and closer ones more surely.
 
 Texts are read whole. The smallest id stands for a group, and null ids come last. Repeated rows are
 each reported, and one of them stays. Other columns play no part; no rows give none.
 """
 
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm.batches import MEGABYTE, Batches, owners, run_bounds, text_slices, whole_groups
-from gleaner.llm.chosen_path import Forest, candidate_groups
+from gleaner.llm.chosen_path import Forest, candidate_groups, crowds
 from gleaner.llm.corpus import KEY_TYPE, keyed
+from gleaner.llm.crowd_join import divided_crowds, remaining_links
 from gleaner.llm.key_filter import sparse_join, split_by_keys
 from gleaner.llm.words import split_words
 from gleaner.operators.components import connected_components, lowest_reachable
@@ -84,6 +87,7 @@ def _groups(
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
     forest = Forest.for_recall(threshold, recall, leaf_size)
+    ratio = Fraction(threshold).limit_denominator()
     texts = keyed(docs).select("key", "text")
     sketches = materialize_and_release(_sketches(spread(texts), shingle_words, forest))
     sets = materialize_and_release(
@@ -93,12 +97,23 @@ def _groups(
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
+    def with_texts(rows: DataFrame) -> DataFrame:
+        wanted = sets.join(rows, "set_id", "left_semi").select("set_id", "first.key")
+        set_texts = sparse_join(texts, materialize_and_release(wanted)).drop("key").distinct()
+        return rows.join(set_texts, "set_id")
+
     candidates = materialize_and_release(candidate_groups(sets, forest))
-    wanted = sets.join(candidates, "set_id", "left_semi").select("set_id", "first.key")
-    set_texts = sparse_join(texts, materialize_and_release(wanted)).drop("key").distinct()
-    links = _confirmed_links(candidates.join(set_texts, "set_id"), shingle_words, threshold)
+    links = _confirmed_links(with_texts(candidates), shingle_words, ratio)
     components = connected_components(materialize_and_release(links)).toDF("set_id", "component")
 
+    members = crowds(sets, forest).join(components, "set_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "set_id"))
+    divided = materialize_and_release(divided_crowds(materialize_and_release(members)))
+    if not divided.isEmpty():
+        shingles = partial(_shingle_sets, shingle_words=shingle_words)
+        links = materialize_and_release(remaining_links(with_texts(divided), shingles, ratio))
+        components = _merged(components, links)
+
     firsts = sets.join(components, "set_id").groupBy("component").agg(F.min("first").alias("best"))
     keepers = sets.join(lookup_join(components, firsts, "component"), "set_id", "left").select(
         "digest", F.coalesce("best.key", "first.key").alias("keeper")
@@ -108,6 +123,19 @@ def _groups(
     )
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after further ``links`` between them. A set that isn't listed is its own."""
+    if links.isEmpty():
+        return components
+    merges = connected_components(links).toDF("component", "merged")
+    return materialize_and_release(
+        components.join(merges, "component", "left")
+        .select("set_id", F.coalesce("merged", "component").alias("component"))
+        .union(merges)
+        .distinct()
+    )
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles, and their bounds by text."""
     hashes, bounds = split_words(pc.ascii_lower(texts)).shingles(shingle_words)
@@ -133,9 +161,9 @@ def _sketches(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame
     return texts.mapInArrow(sketch, f"key {KEY_TYPE}, size long, digest binary, signature binary")
 
 
-def _confirmed_links(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _confirmed_links(candidates: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """At most one link ``(a, b)`` for each row, which together connect what exact links connect."""
-    numerator, denominator = Fraction(threshold).limit_denominator().as_integer_ratio()
+    numerator, denominator = threshold.as_integer_ratio()
 
     def confirm(batches: Batches) -> Batches:
         for groups in whole_groups(batches, "group", _BATCH_TEXTS):

@@ -1,5 +1,7 @@
 """Near-duplicate groups, against a comparison of all pairs."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,38 @@ def test_crowds_far_larger_than_a_leaf_lose_no_link(spark, monkeypatch):
     assert_same_rows(rows_of(found), expected_groups(docs, 5, "0.8"))
 
 
+def test_a_link_to_just_one_member_of_a_crowd_is_found(spark):
+    """The edited copies are 0.860 similar to the page, but 0.848 to each copy with a footer."""
+    page = prose(5, 400)
+    texts = [f"{page} {prose(1000 + seed, 6)}" for seed in range(300)] + [page]
+    for first in range(3, 36, 3):
+        words = enumerate(page.split())
+        texts.append(" ".join(f"new{i}" if i % 40 == first else word for i, word in words))
+    docs = list(enumerate(texts))
+    expected = expected_groups(docs, 3, "0.85")
+    assert {component for _, _, component, _ in expected} == {0}
+    assert_same_rows(rows_of(near_duplicates(frame(spark, docs), 3, 0.85, leaf_size=8)), expected)
+
+
+def test_the_join_within_a_crowd_is_exact_by_itself(spark, monkeypatch):
+    def one_crowd(sets, forest):
+        centre = sets.where("first.key.doc_id = 0").selectExpr("set_id AS crowd")
+        return centre.crossJoin(sets.select("set_id"))
+
+    def no_groups(sets, forest):
+        return sets.selectExpr("set_id AS group", "set_id").limit(0)
+
+    monkeypatch.setattr(near_dedup, "crowds", one_crowd)
+    monkeypatch.setattr(near_dedup, "candidate_groups", no_groups)
+    rng, texts = random.Random(0), [prose(6, 40)]
+    for seed in range(400):
+        words = edited(rng.choice(texts), seed % 5, rng.randrange(3)).split()
+        texts.append(" ".join(words[rng.randrange(3) :] + prose(seed, rng.randrange(3)).split()))
+    docs = list(enumerate(texts))
+    found = near_duplicates(frame(spark, docs), 3)
+    assert_same_rows(rows_of(found), expected_groups(docs, 3, "0.8"))
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = mixed_docs()
     kept = {doc for doc, row in zip(docs, expected_groups(docs, 5, "0.8")) if row[-1]}
