@@ -2,9 +2,9 @@
 
 A credential has up to three parts: an identifier, a secret and the endpoint that they open.
 Strong parts are telling by themselves and always reported. Weak ones, such as a user name, a short
-password or a URL, are everywhere in harmless text. An interval join reports them only where a
-complementary part lies within ``reach`` characters in the same paragraph: a weak secret needs an
-identifier or an endpoint, and those need a secret.
+password or a URL, are everywhere in harmless text. A join reports them only where a
+complementary part lies in the same paragraph: a weak secret needs an identifier or an endpoint, and
+those need a secret. Their distance doesn't matter, unless a ``reach`` in characters is given.
 
 Texts are read whole. Null and empty ones have no findings and stay as they are. Rows with null or
 repeated ids each get their own result. Other columns play no part; no rows give none.
@@ -24,7 +24,6 @@ from gleaner.operators.layout import evaluate_once, spread
 from gleaner.storage import materialize_as_table
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
-REACH = 200
 
 
 class Rule(NamedTuple):
@@ -66,7 +65,9 @@ RULES = (
 _PARAGRAPH_BREAK = Rule("break", "break", "", r"\n[\x20\t\r]*\n", weak_from=0)
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, reach: int | None = None, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Per document ``doc_id`` and ``findings``, by start and then in the order of ``rules``.
 
     A finding has ``start`` and an exclusive ``end`` in code points, its ``role``, ``strong`` and
@@ -77,7 +78,10 @@ def find_secrets(docs: DataFrame, reach: int = REACH, rules: Sequence[Rule] = RU
 
 
 def redact_secrets(
-    docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH, rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    mask: str = "[REDACTED]",
+    reach: int | None = None,
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """All rows of ``docs``, with one ``mask`` in place of each run of findings."""
     rows = sparse_join(keyed(docs), materialize_as_table(_findings(docs, reach, rules)), "left")
@@ -95,12 +99,13 @@ def redact_secrets(
     return with_text(rows, found, F.concat_ws("", pieces, last_mask))
 
 
-def _findings(docs: DataFrame, reach: int, rules: Sequence[Rule]) -> DataFrame:
+def _findings(docs: DataFrame, reach: int | None, rules: Sequence[Rule]) -> DataFrame:
     """``key`` and ``findings`` of the documents that have any."""
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError("reach must be positive")
     parts = materialize_as_table(_parts(spread(keyed(docs).select("key", "text")), rules))
-    linked = _linked(parts, reach).withColumn("kind", F.concat(F.lit("linked_"), "kind"))
+    linked = _linked(parts) if reach is None else _linked_within(parts, reach)
+    linked = linked.withColumn("kind", F.concat(F.lit("linked_"), "kind"))
     finding = F.struct("start", "end", "kind", "role", "strong").alias("finding")
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule", finding)))
     reported = parts.where("strong").unionByName(linked)
@@ -158,7 +163,15 @@ def _matches(rule: Rule, number: int) -> Column:
     return F.when(F.col("text").rlike(pattern), measured).otherwise(F.array())
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
+def _linked(parts: DataFrame) -> DataFrame:
+    """The weak parts with a complement anywhere in their scope. A scope makes no pairs."""
+    is_secret = F.col("role") == SECRET
+    complements = parts.select("key", "scope", (~is_secret).alias("for_secrets")).distinct()
+    weak = parts.where(~F.col("strong")).withColumn("for_secrets", is_secret)
+    return weak.join(complements, complements.columns, "left_semi").select(*parts.columns)
+
+
+def _linked_within(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts with a complement at most ``reach`` away in their scope, some repeatedly.
 
     Parts are joined on buckets of ``reach`` characters. A part's surroundings are wider than a

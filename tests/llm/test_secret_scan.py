@@ -1,5 +1,6 @@
 """Secret scanning, against Python's regular expressions. All credentials here are made up."""
 
+import math
 import random
 import re
 
@@ -54,7 +55,7 @@ def test_weak_parts_are_masked_only_beside_a_complement(spark):
         "user=someone https://a.example": "user=someone https://a.example",
         f"😀 {ACCESS_ID}\n{KEY} é": "😀 #\n# é",
         f"{ACCESS_ID}\n\n{KEY}": f"#\n\n{KEY}",
-        f"{ACCESS_ID}{far}{KEY}": f"#{far}{KEY}",
+        f"{ACCESS_ID}{far}{KEY}": f"#{far}#",
         f"{ACCESS_ID}{far[1:]}{KEY}": f"#{far[1:]}#",
         "host=db.example;pwd=1234;": "host=#;pwd=#;",
         f"\N{BOM}token = '{HEX}'{HEX}\N{BOM}": "\N{BOM}token = '#'#\N{BOM}",
@@ -64,6 +65,26 @@ def test_weak_parts_are_masked_only_beside_a_complement(spark):
     assert_same_rows(ids_and_texts(masked), [*enumerate(cases.values()), *ODD_DOCS])
 
 
+def test_parts_are_linked_across_a_whole_paragraph(spark):
+    # A credential block that is made up for the test.
+    block = '{{"SecretAccessKey": "{}",\n"SessionToken": "{}",\n"AccessKeyId": "{}"}}'
+    rng, texts = random.Random(1), [block.format(KEY, "made-up." * 100, ACCESS_ID)]
+    masked = redact_secrets(frame(spark, enumerate(texts)), mask="#")
+    assert ids_and_texts(masked) == [(0, block.format("#", "#", "#"))]
+
+    texts += ["".join(rng.choices([*FRAGMENTS, " " * 5000], k=25)) for _ in range(200)]
+    found = find_secrets(frame(spark, enumerate(texts))).collect()
+    expected = [(i, expected_findings(text, math.inf)) for i, text in enumerate(texts)]
+    assert_same_rows([(doc_id, list(map(tuple, own))) for doc_id, own in found], expected)
+
+
+def test_a_given_reach_is_kept_to_the_character(spark):
+    far = " " * 201
+    docs = frame(spark, [(0, f"{ACCESS_ID}{far}{KEY}"), (1, f"{ACCESS_ID}{far[1:]}{KEY}")])
+    masked = redact_secrets(docs, mask="#", reach=200)
+    assert_same_rows(ids_and_texts(masked), [(0, f"#{far}{KEY}"), (1, f"#{far[1:]}#")])
+
+
 def test_the_length_column_follows_a_masked_text(spark):
     docs = frame(spark, [(1, HEX), (2, "clean")]).withColumn("n_chars", F.lit(99).cast("long"))
     masked = redact_secrets(docs)
@@ -78,7 +99,7 @@ def test_no_documents(spark):
 def test_the_report_on_the_generated_table(spark):
     expected = []
     for row in stored_rows(data_dir("sf0.01"), "documents"):
-        found = expected_findings(row["text"], 200)
+        found = expected_findings(row["text"], math.inf)
         spans = [f"{kind}:{start}:{end}" for start, end, kind, *_ in found]
         counts = (sum(f[2] == kind for f in found) for kind in ("assign", "access", "hex"))
         strong = ",".join(one for one in spans if not one.startswith("linked"))
