@@ -32,21 +32,25 @@ def propagate_labels(
     Returns ``x``, ``y``, ``hops`` and the least such ``label`` for each distinct point that can
     be reached at all.
 
-    The points are cut once into tiles of ``tile_points``. A pass reads only the tiles that the
-    frontier touches, takes one step into them by a join, searches on within each, and stores what
-    improved. So the number of passes follows how often a path leaves a tile, not how long it is.
+    The points are cut once into tiles of at most ``tile_points``, and at least one for each core.
+    A pass reads only the tiles that the frontier touches, takes one step into them by a join,
+    searches on within each, and stores what improved. So the number of passes follows how often a
+    path leaves a tile, not how long it is.
     """
     squares = {f"square_{axis}": grid_cell(F.col(axis), _SQUARE_WIDTH * margin) for axis in "xy"}
     located = finite_points(points).select("x", "y").distinct().withColumns(squares)
-    tiled = number_rows(located, [*_SQUARE, "x", "y"], "place", start=0).selectExpr(
-        f"place div {tile_points} AS tile",
+    numbered = number_rows(located, [*_SQUARE, "x", "y"], "place", start=0)
+    spark = points.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    per_core = max(1, numbered.count() // cores)
+    tiled = numbered.selectExpr(
+        f"place div {min(tile_points, per_core)} AS tile",
         "*",
         f"{_UNREACHED} AS hops",
         "'' AS label",
         f"tile % {_BUCKETS} AS bucket",
     )
     index = materialize_as_table(tiled.select(*_SQUARE, "tile", "bucket").distinct())
-    spark = points.sparkSession
     state = MergeTable(spark, scratch_folder(spark, "search"), _STATE_SCHEMA, _best, "bucket")
     state.merge(tiled.drop("place", *_SQUARE))
 
@@ -55,12 +59,14 @@ def propagate_labels(
         frontier = materialize_as_table(outline(frontier, margin, "hops", "label"))
         touched = index.join(_reached_squares(frontier, margin), _SQUARE, "left_semi")
         touched = materialize_as_table(touched.select("tile", "bucket").distinct())
-        [buckets] = touched.agg(F.collect_set("bucket")).first()
+        buckets, n_tiles = touched.agg(F.collect_set("bucket"), F.count("*")).first()
         if not buckets:
             return state.read().where(F.col("hops") < _UNREACHED).drop("tile", "bucket")
         stepped = _step(state.read(buckets).join(touched, "tile", "left_semi"), frontier, margin)
+        # Adaptive execution would put small tiles back into one task, unless given a number.
+        tiles = stepped.repartition(max(n_tiles, cores), "tile").groupBy("tile")
         frontier = materialize_as_table(
-            stepped.groupBy("tile").applyInArrow(lambda tile: _search(tile, margin), _STATE_SCHEMA)
+            tiles.applyInArrow(lambda tile: _search(tile, margin), _STATE_SCHEMA)
         )
         state.merge(frontier)
 

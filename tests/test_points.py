@@ -145,7 +145,22 @@ def test_a_pass_reads_only_the_tiles_at_the_frontier(spark, monkeypatch):
     assert {len(tiles) for tiles in tiles_read} == {1, 2}
 
 
-@pytest.mark.parametrize("tile_points", [10_000, 120], ids=["one tile", "many tiles"])
+def test_few_points_still_give_every_core_a_tile(spark, monkeypatch):
+    cores, step, tiles = spark.sparkContext.defaultParallelism, propagation._step, set()
+    starts = [(100.0 * i, 0.0) for i in range(2 * cores + 1)]
+
+    def watched_step(state, *rest):
+        tiles.update(row.tile for row in state.collect())
+        return step(state, *rest)
+
+    monkeypatch.setattr(propagation, "_step", watched_step)
+    sources = table(spark, starts).withColumn("label", F.lit("a"))
+    reached = propagate_labels(sources, table(spark, [(x, 1.0) for x, _ in starts]), 5.0)
+    assert_same_rows(rows_of(reached), [(x, 1.0, 1, "a") for x, _ in starts])
+    assert len(tiles) >= cores
+
+
+@pytest.mark.parametrize("tile_points", [10_000, 120], ids=["loose bound", "tight bound"])
 def test_labels_spread_by_fewest_hops_then_by_name(spark, tile_points):
     points = scatter(1, 500, 42) + [(42.0 + 4 * i, 0.0) for i in range(200)]
     sources = [(*point, label) for point, label in zip(scatter(2, 6, 42), "fedcba")]
