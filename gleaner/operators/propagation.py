@@ -3,7 +3,7 @@
 import heapq
 import math
 from collections import defaultdict
-from itertools import product
+from itertools import count, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gleaner.operators.proximity import finite_points, grid_cell, near_pairs, outline
 from gleaner.operators.ranking import number_rows
-from gleaner.sources.merge_table import MergeTable
+from gleaner.sources.buckets import append_batch, read_buckets
 from gleaner.storage import materialize_as_table, scratch_folder
 
 TILE_POINTS = 50_000
@@ -51,24 +51,27 @@ def propagate_labels(
         f"tile % {_BUCKETS} AS bucket",
     )
     index = materialize_as_table(tiled.select(*_SQUARE, "tile", "bucket").distinct())
-    state = MergeTable(spark, scratch_folder(spark, "search"), _STATE_SCHEMA, _best, "bucket")
-    state.merge(tiled.drop("place", *_SQUARE))
+    folder = scratch_folder(spark, "search")
+    append_batch(tiled.drop("place", *_SQUARE), folder, 0)
 
     frontier = sources.select("x", "y", F.lit(0).alias("hops"), "label")
-    while True:
+    for number in count(1):
         frontier = materialize_as_table(outline(frontier, margin, "hops", "label"))
         touched = index.join(_reached_squares(frontier, margin), _SQUARE, "left_semi")
         touched = materialize_as_table(touched.select("tile", "bucket").distinct())
         buckets, n_tiles = touched.agg(F.collect_set("bucket"), F.count("*")).first()
         if not buckets:
-            return state.read().where(F.col("hops") < _UNREACHED).drop("tile", "bucket")
-        stepped = _step(state.read(buckets).join(touched, "tile", "left_semi"), frontier, margin)
+            break
+        state = _best(read_buckets(spark, folder, _STATE_SCHEMA, buckets))
+        stepped = _step(state.join(touched, "tile", "left_semi"), frontier, margin)
         # Adaptive execution would put small tiles back into one task, unless given a number.
         tiles = stepped.repartition(max(n_tiles, cores), "tile").groupBy("tile")
         frontier = materialize_as_table(
             tiles.applyInArrow(lambda tile: _search(tile, margin), _STATE_SCHEMA)
         )
-        state.merge(frontier)
+        append_batch(frontier, folder, number)
+    reached = read_buckets(spark, folder, _STATE_SCHEMA).where(F.col("hops") < _UNREACHED)
+    return _best(reached).drop("tile", "bucket")
 
 
 def _best(rows: DataFrame, *more: str) -> DataFrame:

@@ -2,16 +2,15 @@
 
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.storage import hadoop_path
 
 FOLD_WIDTH = 8
-_FOLDER = "in_bucket"
 _PART_NAME = re.compile(r"merges-(\d+)-(\d+)-level(\d+)-\w+")
 
 
@@ -34,9 +33,6 @@ class MergeTable:
     stops halfway changes nothing and a merge that is repeated is skipped. Reading combines the
     folders. Every ``FOLD_WIDTH`` folders of one level are folded into one of the next, so a merge
     costs about the size of its batch, not of the table, and few folders are read.
-
-    With ``bucket``, an integer column that the key determines and that comes last in the schema,
-    each of its values gets a subfolder, and a read can be limited to some of them.
     """
 
     def __init__(
@@ -45,23 +41,18 @@ class MergeTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        bucket: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._combine = combine
-        self._bucket = bucket
         self._written_here: set[str] = set()
         self._expiring: set[str] = set()
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table after its last complete merge. Filters on keys reach the Parquet scans.
-
-        Given ``buckets``, the folders of all others aren't even listed.
-        """
+    def read(self) -> DataFrame:
+        """The table after its last complete merge. Filters on keys reach the Parquet scans."""
         parts = self._parts()
-        rows = self._scan(parts, buckets)
+        rows = self._scan(parts)
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def merge(self, rows: DataFrame, number: int | None = None) -> bool:
@@ -80,7 +71,8 @@ class MergeTable:
             rows = self._scan(folded).unionByName(rows)
         first = folded[0].first if folded else number
         path = f"{self._path}/merges-{first}-{number}-level{level}-{uuid.uuid4().hex}"
-        writer = self._writer(self._combine(rows) if self._combine else rows)
+        # A shuffle always comes last, so that adaptive execution picks the number of files.
+        writer = (self._combine(rows) if self._combine else rows.hint("rebalance")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._written_here.add(path)
         if folded:
@@ -97,13 +89,6 @@ class MergeTable:
         written = {f"{self._path}/{name}" for name in names if _PART_NAME.fullmatch(name)}
         return sorted(written - {part.path for part in self._parts()})
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A shuffle always comes last, so that adaptive execution picks the number of files."""
-        if self._bucket:
-            rows = rows.withColumn(_FOLDER, F.col(self._bucket))
-            return rows.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER)
-        return (rows if self._combine else rows.hint("rebalance")).write
-
     def _parts(self) -> list[_Part]:
         """The complete folders that no later fold has replaced, oldest first."""
         filesystem, markers = hadoop_path(self._spark, f"{self._path}/merges-*/_SUCCESS")
@@ -118,13 +103,8 @@ class MergeTable:
                 current.append(part)
         return current
 
-    def _scan(self, parts: list[_Part], buckets: Collection[int] | None = None) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         folders = [part.path for part in parts]
-        if buckets is not None:
-            filesystem, _ = hadoop_path(self._spark, self._path)
-            as_path = self._spark._jvm.org.apache.hadoop.fs.Path
-            wanted = (f"{folder}/{_FOLDER}={bucket}" for folder in folders for bucket in buckets)
-            folders = [folder for folder in wanted if filesystem.exists(as_path(folder))]
         return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def _retire(self, folded: list[_Part]) -> None:

@@ -19,6 +19,7 @@ from gleaner.operators.trades import (
     window_totals,
     with_sale_fields,
 )
+from gleaner.sources.buckets import append_batch, read_buckets
 from gleaner.sources.merge_table import MergeTable, keep_greatest
 from gleaner.streaming.runner import (
     TO_THE_END,
@@ -208,7 +209,7 @@ def track_gold_by_time_of_sale(
     """
     spark = feed.sparkSession
     totals, untimely = window_totals_table(spark, output), untimely_sales_table(spark, output)
-    seen = MergeTable(spark, f"{output}/seen_ids", "line_id bigint, bucket bigint", bucket="bucket")
+    ids_path = f"{output}/seen_ids"
     bucket = F.floor(F.unix_seconds("received_at") / ID_BUCKET_SECONDS)
     gap = F.abs(F.unix_micros("received_at") - F.unix_micros("sent_at"))
     timely = F.coalesce(gap <= max_gap_seconds * 1_000_000, F.lit(False))
@@ -216,11 +217,12 @@ def track_gold_by_time_of_sale(
     def count_batch(sales: DataFrame, number: int) -> None:
         with computed_once(sales.distinct().withColumn("bucket", bucket)) as arrived:
             [buckets] = arrived.agg(F.collect_set("bucket")).first()
-            new = arrived.join(seen.read(buckets), "line_id", "left_anti")
+            append_batch(arrived.select("line_id", "bucket"), ids_path, number)
+            seen = read_buckets(spark, ids_path, "line_id bigint, bucket bigint", buckets)
+            # Only earlier batches count, so that a repeated one finds the same lines to be new.
+            new = arrived.join(seen.where(F.col("batch") < number), "line_id", "left_anti")
             totals.merge(window_totals(new.where(timely), "sent_at", windows), number)
             untimely.merge(new.where(~timely).drop("bucket"), number)
-            # Last, so that a batch that is repeated halfway finds the same lines to be new.
-            seen.merge(new.select("line_id", "bucket"), number)
 
     run_batches(parse_sales(feed).drop("line"), count_batch, output, schedule)
     return totals.read()

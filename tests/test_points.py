@@ -136,7 +136,7 @@ def test_a_pass_reads_only_the_tiles_at_the_frontier(spark, monkeypatch):
     step, tiles_read = propagation._step, []
 
     def watched_step(state, *rest):
-        tiles_read.append(set(re.findall(r"in_bucket=\d+", str(state.inputFiles()))))
+        tiles_read.append(set(re.findall(r"/bucket=\d+", str(state.inputFiles()))))
         return step(state, *rest)
 
     monkeypatch.setattr(propagation, "_step", watched_step)

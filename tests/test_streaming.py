@@ -91,9 +91,15 @@ def test_a_crash_between_the_tables_of_one_batch(spark, tmp_path, monkeypatch, m
     add_rows(tmp_path, "trade_feed", feed * 2)
     stream, output = stream_table(spark, str(tmp_path), "trade_feed"), str(tmp_path / "out")
 
+    merge, merged = MergeTable.merge, []
+
+    def merge_then_crash(*arguments):
+        merged.append(merge(*arguments))
+        if len(merged) == merges_before_crash:
+            raise RuntimeError("stop")
+
     with monkeypatch.context() as patch:
-        merges = iter([MergeTable.merge] * merges_before_crash)
-        patch.setattr(MergeTable, "merge", lambda *arguments: next(merges)(*arguments))
+        patch.setattr(MergeTable, "merge", merge_then_crash)
         with pytest.raises(StreamingQueryException):
             trades.track_gold_by_time_of_sale(stream, output, BACKFILL)
 
@@ -141,18 +147,20 @@ def test_an_old_replay_reads_only_the_ids_of_its_own_time(spark, tmp_path, monke
         feed = stream_table(spark, str(tmp_path), "trade_feed")
         return trades.track_gold_by_time_of_sale(feed, str(tmp_path / "out"), BACKFILL)
 
-    read, ids_read = MergeTable.read, []
+    read, ids_read = trades.read_buckets, []
 
-    def watched_read(table, buckets=None):
-        rows = read(table, buckets)
-        if "line_id" in rows.columns:
-            ids_read.extend(row.line_id for row in rows.collect())
+    def watched_read(*arguments):
+        rows = read(*arguments)
+        ids_read.extend((row.batch, row.line_id) for row in rows.collect())
         return rows
 
     run(*range(30))
-    monkeypatch.setattr(MergeTable, "read", watched_read)
+    monkeypatch.setattr(trades, "read_buckets", watched_read)
     assert [row[-1] for row in rows_of(run(0, 29, 30))] == [1] * 2 * 31
-    assert sorted(ids_read) == [0, 29]
+    assert sorted(ids_read) == [(0, 0), (0, 29), (1, 0), (1, 29), (1, 30)]
+
+    plain = spark.read.parquet(str(tmp_path / "out" / "seen_ids"))
+    assert rows_of(plain.where("batch = 0").select("line_id")) == rows_of(spark.range(30))
 
 
 def test_ratios_are_published_as_archives_arrive(spark, tmp_path):
