@@ -20,7 +20,7 @@ FRAGMENTS = [
 ]
 
 
-def expected_findings(text, reach):
+def expected_findings(text, reach, with_labels=False):
     text, parts = text or "", []
     breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*\n", text)]
     for order, rule in enumerate(RULES):
@@ -28,13 +28,14 @@ def expected_findings(text, reach):
             strong, weak = (n is not None and len(match[1]) >= n for n in rule[-2:])
             if strong or weak:
                 scope = sum(place < match.start(1) for place in breaks)
-                parts.append((match.start(1), order, match.end(1), rule, strong, scope))
+                shown = match.start(0 if strong and with_labels else 1)
+                parts.append((shown, order, *match.span(1), rule, strong, scope))
     findings = []
-    for start, _, end, rule, strong, scope in sorted(parts):
-        near = (r for a, _, b, r, _, s in parts if s == scope and max(a - end, start - b) <= reach)
+    for shown, _, start, end, rule, strong, scope in sorted(parts):
+        near = (r for *_, a, b, r, _, s in parts if s == scope and max(a - end, start - b) <= reach)
         if strong or any((rule.role == SECRET) != (other.role == SECRET) for other in near):
             kind = rule.kind if strong else f"linked_{rule.kind}"
-            findings.append((start, end, kind, rule.role, strong))
+            findings.append((shown, end, kind, rule.role, strong))
     return findings
 
 
@@ -99,9 +100,19 @@ def test_no_documents(spark):
 def test_the_report_on_the_generated_table(spark):
     expected = []
     for row in stored_rows(data_dir("sf0.01"), "documents"):
-        found = expected_findings(row["text"], math.inf)
+        found = expected_findings(row["text"], math.inf, with_labels=True)
         spans = [f"{kind}:{start}:{end}" for start, end, kind, *_ in found]
         counts = (sum(f[2] == kind for f in found) for kind in ("assign", "access", "hex"))
         strong = ",".join(one for one in spans if not one.startswith("linked"))
         expected.append((row["doc_id"], *counts, sha256(strong.encode()), ",".join(spans)))
     assert_same_rows(rows_of(queries.secret_findings(spark, data_dir("sf0.01"))), expected)
+
+
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    docs = [(0, f'😀 Token = "{HEX}"'), (1, "user=someone token=abcd")]
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    strong = "assign:2:43,hex:11:43"
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [
+        (0, 1, 0, 1, sha256(strong.encode()), strong),
+        (1, 0, 0, 0, sha256(b""), "linked_account:5:12,linked_assign:19:23"),
+    ]
