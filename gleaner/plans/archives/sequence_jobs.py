@@ -1,9 +1,12 @@
 """Jobs on archive records that are stored one to a pair in SequenceFiles, which can be split."""
 
+import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import AccumulatorParam
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleaner.operators.ranking import number_rows
@@ -17,6 +20,11 @@ from gleaner.operators.records import (
 from gleaner.sources.archives import list_archives, unpack_archives
 from gleaner.sources.blocks import EMPTY_LINE
 from gleaner.sources.sequence_files import read_sequence_files, stored_pair, write_sequence_files
+from gleaner.storage import materialize
+
+# The bytes of archives that one SequenceFile should hold, and what opening an archive counts as.
+FILE_BYTES = 32 << 20
+_OPENING_BYTES = 16 << 10
 
 
 def sequence_file_records(spark: SparkSession, pattern: str) -> DataFrame:
@@ -37,45 +45,83 @@ def audit_sequence_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def convert_archives(spark: SparkSession, pattern: str, output: str) -> DataFrame:
-    """Store each archive as a SequenceFile in the new folder ``output``, and read them back.
+    """Store archives as SequenceFiles in the new folder ``output``, and read them back.
 
     ``output/pairs`` has every readable record byte for byte, keyed by its offset in the
-    uncompressed archive. ``output/sources`` tells which archive each file's number stands for,
-    and ``output/damaged_files`` lists those that could be read only in part.
+    uncompressed archive. Small archives share a file, in which each begins at a key of 0.
+    ``output/sources`` has each archive's file ``number`` and its ``place`` there, from 1, or null
+    if it has no records. ``output/damaged_files`` lists those that could be read only in part.
     """
-    files = list_archives(spark, pattern)
-    sources = number_rows(files.select("file_path"), ["file_path"], "number", start=0)
-    sources.write.parquet(f"{output}/sources")
-    one_per_task = files.join(sources, "file_path").repartitionById(
-        max(1, sources.count()), F.col("number").cast("int")
-    )
+    files, n_files = _assign_files(list_archives(spark, pattern))
+    in_order = files.repartitionById(n_files, F.col("number").cast("int"))
     record = F.concat("header", "block", F.lit(EMPTY_LINE))
-    entries = unpack_archives(one_per_task).select(
-        *stored_pair(F.col("record_offset"), record), damage_report().alias("damage")
+    entries = unpack_archives(in_order.sortWithinPartitions("file_path")).select(
+        *stored_pair(F.col("record_offset"), record),
+        damage_report().alias("damage"),
+        F.when(F.col("header").isNull() & (F.col("record_offset") == 0), F.col("file_path")),
     )
-    # At most one report for each listed file. As a set, it is the same if tasks run twice.
-    damaged = spark.sparkContext.accumulator(set(), _SetUnion())
+    # At most one entry for each listed file. As sets, they are the same if tasks run twice.
+    damaged, empty = (spark.sparkContext.accumulator(set(), _SetUnion()) for _ in range(2))
 
     def pairs(rows: Iterable[Row]) -> Iterator[tuple[bytes, bytes]]:
-        for key, value, damage in rows:
+        for key, value, damage, empty_archive in rows:
             if value:
                 yield key, value
-            elif damage:
+            if damage:
                 damaged.add({tuple(damage)})
+            if empty_archive:
+                empty.add({(empty_archive, True)})
 
     write_sequence_files(spark, entries.rdd.mapPartitions(pairs), f"{output}/pairs")
     reports = spark.createDataFrame(sorted(damaged.value), entries.schema["damage"].dataType)
     reports.write.json(f"{output}/damaged_files")
+
+    marks = spark.createDataFrame(sorted(empty.value), "file_path string, empty boolean")
+    stored = F.col("empty").isNull()
+    place = F.count_if(stored).over(Window.partitionBy("number").orderBy("file_path"))
+    sources = files.join(marks, "file_path", "left").withColumn("place", F.when(stored, place))
+    sources.select("file_path", "number", "place").write.parquet(f"{output}/sources")
     return converted_records(spark, output)
 
 
 def converted_records(spark: SparkSession, output: str) -> DataFrame:
     """The ``sequence_file_records`` of a conversion, each with its archive's ``file_path``."""
     number = F.substring_index("seq_file", "-", -1).cast("bigint")
-    records = sequence_file_records(spark, f"{output}/pairs").withColumn("number", number)
-    # One row for each file: no more than the listing that Spark holds in memory anyway.
+    pairs = _with_places(read_sequence_files(spark, f"{output}/pairs"))
+    records = with_digests(records_from_values(pairs)).withColumn("number", number)
+    # One row for each archive: no more than the listing that Spark holds in memory anyway.
     sources = F.broadcast(spark.read.parquet(f"{output}/sources"))
-    return records.join(sources, "number").drop("number")
+    return records.join(sources, ["number", "place"]).drop("number", "place")
+
+
+def _assign_files(archives: DataFrame) -> tuple[DataFrame, int]:
+    """The archives with the ``number`` of their SequenceFile, and how many files there are."""
+    tasks = 2 * archives.sparkSession.sparkContext.defaultParallelism
+    numbered = number_rows(materialize(archives.coalesce(tasks)), ["file_path"], "number", start=0)
+    n, size = numbered.agg(F.count("*"), F.sum(F.col("length") + _OPENING_BYTES)).first()
+    n_files = min(n, max(tasks, math.ceil(size / FILE_BYTES))) if n else 1
+    return numbered.withColumn("number", F.col("number") % n_files), n_files
+
+
+def _with_places(pairs: DataFrame) -> DataFrame:
+    """Add to each pair of a scan the number of archives that have begun in its file, as ``place``.
+
+    A first scan counts the beginnings in each split, so that no task needs a whole file.
+    """
+    pairs, split = pairs.withColumn("split", F.input_file_block_start()), ["seq_file", "split"]
+    counts = pairs.groupBy(split).agg(F.count_if(F.col("record_key") == 0).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("seq_file").orderBy("split")) - F.col("n")
+    before_split = materialize(counts.select(*split, earlier.alias("place")))
+    placed = pairs.join(F.broadcast(before_split), split).drop("split")
+
+    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = [0]
+        for batch in batches:
+            begun = begun[-1] + np.cumsum(batch["record_key"].to_numpy() == 0)
+            place = pa.array(batch["place"].to_numpy() + begun)
+            yield batch.drop_columns("place").append_column("place", place)
+
+    return placed.mapInArrow(count_on, placed.schema.toNullable())
 
 
 class _SetUnion(AccumulatorParam):

@@ -66,7 +66,7 @@ def stream_archives(
 
 
 def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
-    """A row for each file, packed into tasks by size, for ``unpack_archives``.
+    """A row for each file with its ``length``, packed into tasks by size, for ``unpack_archives``.
 
     As always, Spark skips empty files and those named ``_*`` or ``.*``, which mark unfinished
     work. Archives so named that lie beside others are logged.
@@ -111,8 +111,8 @@ def _to_open(listing: DataFrame, pattern: str) -> DataFrame:
     """
     spark, file_path = listing.sparkSession, F.col("_metadata.file_path").alias("file_path")
     if arrow_reaches(hadoop_path(spark, pattern)[1].toString(), store_settings(spark)):
-        return listing.select(file_path)
-    return listing.select(file_path, "content")
+        return listing.select(file_path, "length")
+    return listing.select(file_path, "length", "content")
 
 
 def _open(files: pa.RecordBatch, row: int, settings: Mapping[str, str]) -> BinaryIO:
