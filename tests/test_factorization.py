@@ -77,6 +77,22 @@ def test_split_and_whole_items_get_the_same_factors(spark):
         assert np.allclose(items(share_pairs=2), items(share_pairs=N_USERS), atol=1e-6)
 
 
+def test_a_vector_is_shuffled_once_to_a_block_and_not_once_for_each_pair(spark):
+    n_pairs, rank = 400 * 500, 20
+    ratings = spark.range(n_pairs).selectExpr("id % 400 user", "id div 400 item", "2 rating", "1 n")
+    fixed = spark.range(400).select("id", F.array(*map(F.rand, range(rank))))
+    training = TrainingSet(ratings, share_pairs=n_pairs // 4)
+    shuffled = training.terms("item", fixed, AlsSettings(rank=rank)).rows
+    assert shuffled.toArrow().nbytes < n_pairs * rank * 8 / 20
+
+
+def test_blocks_stay_bounded_however_few_cores_a_fit_has(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "BLOCK_PAIRS", 100)
+    training = TrainingSet(vacancy_ratings(log(spark, CLICKS)), parallel_fits=1000)
+    blocks = training.terms("item", users(spark), AlsSettings(rank=3)).rows
+    assert blocks.rdd.getNumPartitions() >= training.pairs.count() / 100
+
+
 def test_an_action_without_a_weight_counts_as_the_weakest(spark):
     ratings = pair_ratings(log(spark, [(0, 0, 9), (0, 1, 6)]), {2: 0.25, 4: 0.5, 6: 1.0})
     assert rows_of(ratings.select("rating")) == [(0.25,), (1.0,)]
