@@ -96,3 +96,13 @@ def test_blocks_stay_bounded_however_few_cores_a_fit_has(spark, monkeypatch):
 def test_an_action_without_a_weight_counts_as_the_weakest(spark):
     ratings = pair_ratings(log(spark, [(0, 0, 9), (0, 1, 6)]), {2: 0.25, 4: 0.5, 6: 1.0})
     assert rows_of(ratings.select("rating")) == [(0.25,), (1.0,)]
+
+
+def test_a_vector_with_its_id_is_sent_in_little_more_than_the_bytes_of_its_factors(spark):
+    n_users, rank = 50_000, 10
+    ratings = spark.range(n_users).selectExpr("id user", "0 item", "2 rating", "1 n")
+    factors = F.array(*map(F.randn, range(0, 1000 * rank, 1000))).cast("array<float>")
+    fixed = spark.range(n_users).select("id", factors)
+    rows = TrainingSet(ratings).terms("item", fixed, AlsSettings(rank=rank)).rows
+    [sent] = rows.where("part IS NULL").agg(F.sum(F.length("data"))).first()
+    assert sent < 1.1 * n_users * rank * 4
