@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.operators import recommendations
-from gleaner.operators.factorization import TrainingSet, fold_in_users
+from gleaner.operators.factorization import FactorModel, TrainingSet, fold_in_users
 from gleaner.plans.clicks.inputs import click_sets
 from gleaner.plans.clicks.jobs import load_function_index
 from gleaner.plans.recommender import jobs, tuning
 from gleaner.sources.tables import read_table
-from gleaner.storage import materialize, scratch_folder
+from gleaner.storage import materialize, materialize_as_table, scratch_folder
 
 
 def als_vacancies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def score_validation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_candidate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give candidates who arrived after training their own factors, beside the vacancies' own."""
     model = _training_set(spark, data_dir).fit()
-    arrivals = model.of_unknown_users(_ratings(spark, data_dir, "job_clicks_val"))
+    arrivals = _arrivals(spark, data_dir, model)
     return model.items.select(F.lit("vacancy").alias("side"), "*").union(
         fold_in_users(arrivals, model.items).select(F.lit("candidate"), "*")
     )
@@ -125,5 +125,10 @@ def _ratings(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return jobs.vacancy_ratings(read_table(spark, data_dir, table))
 
 
+def _arrivals(spark: SparkSession, data_dir: str, model: FactorModel) -> DataFrame:
+    """The ratings of new candidates, stored because finding them shuffles all validation pairs."""
+    return materialize_as_table(model.of_unknown_users(_ratings(spark, data_dir, "job_clicks_val")))
+
+
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet(_ratings(spark, data_dir, "job_clicks_train"))
