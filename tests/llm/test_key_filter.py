@@ -17,6 +17,15 @@ def test_the_rows_are_those_of_a_plain_join(spark, how, max_words):
     assert_same_rows(rows_of(joined), rows_of(plain))
 
 
+def test_an_inner_join_can_merge_copies(spark):
+    rows = spark.range(900).selectExpr("nullif(id % 600, 7) AS key", "string(id % 600) AS own")
+    found = spark.range(150).selectExpr("nullif(id % 100 * 7, 14) AS key", "id AS finding")
+    joined = sparse_join(rows, found, merge_copies=True)
+    assert_same_rows(rows_of(joined), rows_of(rows.distinct().join(found, "key")))
+    with pytest.raises(ValueError, match="inner"):
+        sparse_join(rows, found, "left", merge_copies=True)
+
+
 def test_few_other_rows_get_through(spark):
     rows = spark.range(20_000).toDF("key")
     suspects, others = split_by_keys(rows, rows.where("key % 10 = 0"))

@@ -10,7 +10,9 @@ from gleaner.llm.chosen_path import Forest, candidate_groups
 from gleaner.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm.brute_force import shingle_set, similar_pairs, smallest_ids
 from tests.llm.corpora import ODD_DOCS, edited, frame, ids_and_texts, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings, shuffled_bytes
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def expected_groups(docs: list[tuple], shingle_words: int, threshold: str) -> list[tuple]:
@@ -85,6 +87,39 @@ def test_the_join_within_a_crowd_is_exact_by_itself(spark, monkeypatch):
     assert_same_rows(rows_of(found), expected_groups(docs, 3, "0.8"))
 
 
+def test_a_text_takes_one_shuffle_to_its_groups_however_often_its_row_repeats(spark, monkeypatch):
+    texts = [edited(prose(seed, 2000), seed, n) for seed in range(20) for n in (0, 3)]
+    docs = [*enumerate(texts), (0, texts[2]), (None, None), (40, "")]
+    docs += [(1, texts[1]), (None, edited(texts[4], 1, 2))] * 3
+    confirmed_links, shuffled = near_dedup._confirmed_links, []
+
+    def watched_links(candidates, *rest):
+        rows = []
+        shuffled.append(shuffled_bytes(spark, lambda: rows.extend(candidates.collect())))
+        assert len(rows) == len({(row.group, row.set_id) for row in rows})
+        return confirmed_links(candidates, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", watched_links)
+    with settings(spark, NO_BROADCASTS):
+        found = rows_of(near_duplicates(frame(spark, docs)))
+    assert_same_rows(found, expected_groups(docs, 5, "0.8"))
+    assert shuffled[0] < 1.5 * shuffled_bytes(spark, frame(spark, docs).repartition("text").collect)
+
+
+def test_deeper_levels_do_not_shuffle_the_sets_outside_their_crowds(spark):
+    rng, forest = random.Random(0), Forest.for_recall(0.8, 0.9, 8)
+    loners = [rng.randbytes(2 * forest.coordinates) for _ in range(5000)]
+    crowd = [bytes(2 * forest.coordinates - 8) + rng.randbytes(8) for _ in range(20)]
+
+    def cost(signatures):
+        rows = [(i, 100, signature) for i, signature in enumerate(signatures)]
+        sets = spark.createDataFrame(rows, "set_id long, size long, signature binary")
+        return shuffled_bytes(spark, lambda: candidate_groups(sets, forest).collect())
+
+    with settings(spark, NO_BROADCASTS):
+        assert cost(loners + crowd) < 1.2 * cost(loners)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = mixed_docs()
     kept = {doc for doc, row in zip(docs, expected_groups(docs, 5, "0.8")) if row[-1]}
