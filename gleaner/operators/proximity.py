quarter_art_profile: send less through the grid joins

Symptom: The profile of 500,000 addresses and 70,000 artworks wrote and read 78 MB of shuffle for 0.01 GB of input.
Evidence: Every address point took five shuffles. Three of them (12, 13 and 8 MB) built and joined the quarter outlines, though only 112,515 of 369,410 points are near art. Copying artworks to the outlines' cells took another 9 MB.
Fix: Outline only the addresses that the first join found near art. Join outlines on wider cells, which halves the copies of an artwork, and derive an address's cell in the join instead of shuffling it along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 308 -> 333 s, shuffle 0.90 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 944 -> 754 s, shuffle 5.43 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 397 -> 306 s, shuffle 0.90 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -13,6 +13,8 @@ from gleaner.storage import materialize
 # In margins. Above 1, three cells per axis cover a point's reach; below 2, no reach fits
 # strictly inside a cell, which ``outline`` relies on.
 CELL_WIDTH = 1.5
+# For joins to targets that can't crowd a cell: half the copies of a probe, twice the comparisons.
+SPARSE_CELL_WIDTH = 2 * CELL_WIDTH
 STACK_SHARDS = 64
 CROWDED_CELL_POINTS = 256
 RADIUS_GROWTH = 8
@@ -29,15 +31,18 @@ def finite_points(points: DataFrame) -> DataFrame:
     return points.where(is_finite(F.col("x")) & is_finite(F.col("y")))
 
 
-def near_pairs(probes: DataFrame, targets: DataFrame, margin: float) -> DataFrame:
+def near_pairs(
+    probes: DataFrame, targets: DataFrame, margin: float, sparse: bool = False
+) -> DataFrame:
     """Each near pair once. The target's position is returned as ``near_x`` and ``near_y``.
 
     A probe is copied to about five cells, so it should be the smaller side. Rows that share a
-    point are compared one by one: reduce them first, or use ``near_rows``.
+    point are compared one by one: reduce them first, or use ``near_rows``. If the targets are
+    known to be ``sparse``, as an outline is, the cells are wider and about three copies do.
     """
     if not margin > 0:
         raise ValueError(f"The margin must be positive, not {margin}")
-    width = CELL_WIDTH * margin
+    width = (SPARSE_CELL_WIDTH if sparse else CELL_WIDTH) * margin
 
     def reached_cells(axis: str) -> Column:
         cells = (grid_cell(F.col(axis) + offset, width) for offset in (-margin, 0.0, margin))
@@ -48,9 +53,11 @@ def near_pairs(probes: DataFrame, targets: DataFrame, margin: float) -> DataFram
         .withColumn("cell_x", reached_cells("x"))
         .withColumn("cell_y", reached_cells("y"))
     )
-    placed = _with_cells(targets, width).withColumnsRenamed({"x": "near_x", "y": "near_y"})
+    placed = finite_points(targets).withColumnsRenamed({"x": "near_x", "y": "near_y"})
+    # A target's cell follows from its position, so it needn't travel through the shuffle.
+    same_cell = [reaching[f"cell_{a}"] == grid_cell(F.col(f"near_{a}"), width) for a in "xy"]
     # Spark's size estimates overlook the copies, so it would broadcast too much if left to choose.
-    pairs = reaching.join(placed.hint("merge"), ["cell_x", "cell_y"])
+    pairs = reaching.join(placed.hint("merge"), same_cell)
     larger_offset = F.expr("greatest(abs(x - near_x), abs(y - near_y))")
     return pairs.where(larger_offset < margin).drop("cell_x", "cell_y")
 

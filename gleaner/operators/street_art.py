@@ -123,8 +123,10 @@ def profile_quarters(
 ) -> DataFrame:
     """Per quarter, its addresses, those near art, its artworks and their years."""
     stacks = materialize(_stacks(addresses))
-    near_art = near_pairs(outline(artworks, margin), stacks, margin).drop("x", "y").distinct()
-    years = art_per_quarter(artworks, stacks, "bouwjaar", margin=margin)
+    matched = near_pairs(outline(artworks, margin), stacks, margin).drop("x", "y").distinct()
+    near_art = materialize(matched.withColumnsRenamed({"near_x": "x", "near_y": "y"}))
+    # No other address can place an artwork in a quarter.
+    years = art_per_quarter(artworks, near_art, "bouwjaar", margin=margin)
     facts = (
         stacks.groupBy("quarter")
         .agg(F.sum("n_addresses").alias("n_addresses"))
@@ -211,7 +213,7 @@ def fill_quarters(addresses: DataFrame, margin: float = WIDE_MARGIN) -> DataFram
 
 def _in_quarters(spots: DataFrame, outlines: DataFrame, margin: float) -> DataFrame:
     """Each of the distinct ``spots`` once for every quarter that it matches."""
-    return near_pairs(spots, outlines, margin).drop("near_x", "near_y").distinct()
+    return near_pairs(spots, outlines, margin, sparse=True).drop("near_x", "near_y").distinct()
 
 
 def _stacks(addresses: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from gleaner.operators import street_art
 from gleaner.operators.layout import lookup_join, spread, thin_duplicates
 from gleaner.operators.proximity import near_pairs
 from gleaner.plans.catalog import all_queries
-from tests.support import data_dir, executed_plan, rows_of, settings
+from tests.support import data_dir, executed_plan, rows_of, settings, shuffled_bytes
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a few kilobytes count as a partition that is too large for one task.
@@ -91,6 +91,16 @@ def test_stacks_that_would_give_billions_of_pairs(spark):
         assert rows_of(result.select(column).distinct()) == [(value,)]
 
 
+def test_a_profile_shuffles_addresses_far_from_art_only_twice(spark):
+    addresses = spark.range(20_000).selectExpr(
+        "rand(1) * 1e4 AS x", "rand(100) * 1e4 AS y", "string(id % 5) AS quarter"
+    )
+    artworks = spark.range(10).selectExpr("id * 1e3 AS x", "id * 1e3 AS y", "1900 AS bouwjaar")
+    once = shuffled_bytes(spark, addresses.groupBy(addresses.columns).count().collect)
+    used = shuffled_bytes(spark, lambda: street_art.profile_quarters(artworks, addresses).collect())
+    assert used < 2.5 * once
+
+
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores

@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from gleaner.operators import propagation
+from gleaner.operators import propagation, street_art
 from gleaner.operators.components import connected_components, point_clusters
 from gleaner.operators.neighbour_totals import neighbour_totals
 from gleaner.operators.propagation import propagate_labels
@@ -68,6 +68,7 @@ def test_grid_join_finds_each_near_pair_once(spark, margin):
     probes, targets = table(spark, left, "a"), table(spark, right, "b")
     expected = all_near_pairs(left, right, margin)
     assert rows_of(near_pairs(probes, targets, margin).select("a", "b")) == expected
+    assert rows_of(near_pairs(probes, targets, margin, sparse=True).select("a", "b")) == expected
     assert rows_of(near_rows(probes, "a", targets, "b", margin).select("a", "b")) == expected
 
 
@@ -84,6 +85,20 @@ def test_an_outline_is_small_and_near_to_the_same_positions(spark):
     assert set(rows_of(found)) == {(i, j % 3) for i, j in all_near_pairs(positions, crowd, 10.0)}
 
 
+def test_a_profile_counts_repeated_rows_null_quarters_and_points_without_a_place(spark):
+    homes = [(0.0, 0.0, "a")] * 2 + [(-0.0, 0.0, None), (11.0, 0.0, "b"), (90.0, 0.0, None)]
+    homes += [(None, 0.0, "a"), (math.nan, 0.0, "c")]
+    works = [(1.0, 0.0, 1900)] * 2 + [(-9.0, 9.0, 2000), (0.0, 1.0, None), (None, 0.0, 1800)]
+    addresses = spark.createDataFrame(homes, "x double, y double, quarter string")
+    artworks = spark.createDataFrame(works, "x double, y double, bouwjaar int")
+    art, no_art = (4, 1900, 1900.0, 2000), (0, None, None, None)
+    expected = [(None, 2, 1, *art), ("a", 3, 2, *art), ("b", 1, 0, *no_art), ("c", 1, 0, *no_art)]
+    assert rows_of(street_art.profile_quarters(artworks, addresses)) == expected
+    without_art = [(quarter, n, 0, *no_art) for quarter, n, *_ in expected]
+    assert rows_of(street_art.profile_quarters(artworks.limit(0), addresses)) == without_art
+    assert rows_of(street_art.profile_quarters(artworks, addresses.limit(0))) == []
+
+
 def test_nearest_point_in_crowds_and_in_open_country(spark):
     targets = scatter(1, 900, 4) + scatter(2, 30, 600) + [(5250.0, 0.0)]
     probes = set(scatter(3, 100, 6) + scatter(4, 100, 900) + [(1.25, 1.25), (5000.0, 0.0)])
