@@ -4,6 +4,8 @@ Two points are *near* if their ``x`` and their ``y`` each differ by less than a
 joins here are equi-joins on grid cells followed by that exact test.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,27 +131,36 @@ def nearest(probes: DataFrame, targets: DataFrame, limit: float) -> DataFrame:
     for the points that have found nothing yet.
     """
     details = [name for name in targets.columns if name not in ("x", "y")]
-    targets = materialize(targets.groupBy("x", "y").agg(F.min(F.struct(*details)).alias("target")))
+    targets = materialize(_first_per_point(targets, *details))
     radii = [limit / RADIUS_GROWTH, limit]
     while len(radii) < MAX_RADII and _has_crowded_cell(targets, radii[0]):
         radii.insert(0, radii[0] / RADIUS_GROWTH)
 
     def search(points: DataFrame, radius: float) -> DataFrame:
+        """Each of the ``points`` with its nearest target within the radius, or with nulls."""
         distance = F.expr("sqrt((x - near_x) * (x - near_x) + (y - near_y) * (y - near_y))")
-        return (
-            near_pairs(points, targets, radius)
+        offers = (
+            near_pairs(points, targets, radius, sparse=radius == radii[0])
             .where(distance < radius)
-            .groupBy("x", "y")
-            .agg(F.min(F.struct(distance.alias("distance"), "target")).alias("best"))
-            .select("x", "y", "best.distance", "best.target.*")
+            .select("x", "y", distance.alias("distance"), *details)
+            .unionByName(points, allowMissingColumns=True)
         )
-
-    points = probes.select("x", "y").distinct()
-    found = search(points, radii[0])
-    for radius in radii[1:]:
-        found = materialize(found)
-        found = found.unionByName(search(points.join(found, ["x", "y"], "left_anti"), radius))
-    return found
+        return _first_per_point(offers, F.asc_nulls_last("distance"), *details)
+
+    points, found = materialize(probes.select("x", "y").distinct()), []
+    for radius in radii:
+        if found and points.isEmpty():
+            break
+        searched = materialize(search(points, radius))
+        found.append(searched.where("distance IS NOT NULL"))
+        points = searched.where("distance IS NULL").select("x", "y")
+    return reduce(DataFrame.union, found)
+
+
+def _first_per_point(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Spark takes each task's first before the shuffle, in narrower rows than a least struct."""
+    place = F.row_number().over(Window.partitionBy("x", "y").orderBy(*order))
+    return rows.withColumn("point_rank", place).where("point_rank = 1").drop("point_rank")
 
 
 def _with_cells(points: DataFrame, width: float) -> DataFrame:

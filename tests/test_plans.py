@@ -6,7 +6,7 @@ import pytest
 
 from gleaner.operators import street_art
 from gleaner.operators.layout import lookup_join, spread, thin_duplicates
-from gleaner.operators.proximity import near_pairs
+from gleaner.operators.proximity import near_pairs, nearest
 from gleaner.plans.catalog import all_queries
 from tests.support import data_dir, executed_plan, rows_of, settings, shuffled_bytes
 
@@ -101,6 +101,19 @@ def test_a_profile_shuffles_addresses_far_from_art_only_twice(spark):
     assert used < 2.5 * once
 
 
+@pytest.mark.parametrize(("n_probes", "n_targets", "most"), [(5000, 3, 11.5), (3, 5000, 2)])
+def test_a_nearest_search_widens_without_needless_shuffles(spark, n_probes, n_targets, most):
+    """Probes that found nothing go on without a join, and without any the search ends."""
+
+    def scattered(n):
+        return spark.range(0, n, numPartitions=1).selectExpr("rand(1) * 2e3 x", "rand(9) * 2e3 y")
+
+    probes, targets = scattered(n_probes), scattered(n_targets).selectExpr("*", "1 AS id")
+    once = shuffled_bytes(spark, scattered(5000).repartition("x").collect)
+    used = shuffled_bytes(spark, lambda: nearest(probes, targets, 250.0).collect())
+    assert used < most * once
+
+
 def test_only_small_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores

@@ -110,6 +110,25 @@ def test_nearest_point_in_crowds_and_in_open_country(spark):
     assert_same_rows(rows_of(nearest(table(spark, probes), table(spark, targets), 250.0)), expected)
 
 
+def test_nearest_addresses_with_ties_nulls_and_repeated_ids(spark):
+    homes = [(1, "b", "q", -3.0, 0.0), (1, "a", None, 3.0, 0.0), (2, "a", "q", 3.0, 0.0)]
+    homes += [(None, None, None, 1000.0, 0.0), (3, "c", "q", 1000.0, 0.0), (4, "d", "q", None, 0.0)]
+    homes += [(5, "e", "q", 2100.0, 0.0)] * 2
+    works = [(1, 0.0, 0.0), (1, -0.0, 0.0), (2, 1001.0, 0.0), (None, 2000.0, 0.0)]
+    works += [(3, 2350.0, 0.0), (4, None, 0.0), (5, math.nan, 0.0)]
+    schema = "address_id long, street string, quarter string, x double, y double"
+    addresses = spark.createDataFrame(homes, schema)
+    artworks = spark.createDataFrame(works, "artwork_id long, x double, y double")
+    unplaced = [(artwork_id, None, None, None, None) for artwork_id, _, _ in works]
+    placed = [(1, 1, "a", None, 3.0)] * 2 + [(2, None, None, None, 1.0), (None, 5, "e", "q", 100.0)]
+    for tables, expected in [
+        ((artworks, addresses), placed + unplaced[4:]),
+        ((artworks, addresses.limit(0)), unplaced),
+        ((artworks.limit(0), addresses), []),
+    ]:
+        assert_same_rows(rows_of(street_art.nearest_addresses(*tables)), expected)
+
+
 @pytest.mark.parametrize("chunk_edges", [40, 10_000])
 def test_components_of_chains_stars_and_loops(spark, chunk_edges):
     rng = random.Random(0)
